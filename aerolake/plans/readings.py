@@ -24,3 +24,48 @@ def flatten_readings(spark: SparkSession, folder: str, output: str | None = None
     path = output or run_folder(spark, "readings")
     write_readings(flatten(key_value(messages(spark, folder))), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the readings of the landed topic, one row per
+# element of current.values; the other reports' reference SQL builds on it.
+# Besides the reading columns it keeps each message's broker position.
+READINGS_SQL = r"""
+WITH src AS (
+  SELECT decode(key) AS k, CASE WHEN value IS NOT NULL THEN decode(value) END AS body,
+         "partition", "offset", "timestamp"
+  FROM sensor_messages
+), docs AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+                 THEN body::JSON END AS doc
+  FROM src
+), cur AS (
+  SELECT *, CASE WHEN json_type(doc -> 'current') = 'OBJECT' THEN doc -> 'current' END AS c FROM docs
+), elems AS (
+  SELECT k, "partition", "offset", "timestamp", c ->> 'fromDateTime' AS f, c ->> 'tillDateTime' AS u,
+         unnest(CASE WHEN json_type(c -> 'values') = 'ARRAY' THEN (c -> 'values')::JSON[] END) AS e
+  FROM cur WHERE c IS NOT NULL
+)
+SELECT
+  CASE WHEN regexp_matches(k, '^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$')
+       THEN TRY_CAST(regexp_extract(k, '^\s*([+-]?[0-9]+)', 1) AS INTEGER) END AS sensor_id,
+  CASE WHEN strpos(f, 'T') > 0 THEN try_strptime(split_part(f, 'T', 1) || ' ' || left(substr(f, strpos(f, 'T') + 1), 8),
+                                                 '%Y-%m-%d %H:%M:%S') END AS from_time,
+  CASE WHEN strpos(u, 'T') > 0 THEN try_strptime(split_part(u, 'T', 1) || ' ' || left(substr(u, strpos(u, 'T') + 1), 8),
+                                                 '%Y-%m-%d %H:%M:%S') END AS until_time,
+  e ->> 'name' AS metric,
+  TRY_CAST(e ->> 'value' AS FLOAT) AS value,
+  "partition", "offset", "timestamp"
+FROM elems
+"""
+
+# The readings columns only.
+FLATTEN_READINGS_SQL = f"""
+SELECT sensor_id, from_time, until_time, metric, value FROM ({READINGS_SQL})
+"""
+
+# Distinct readings with identity and a finite value: the input of the statistics.
+CLEAN_READINGS_SQL = f"""
+SELECT DISTINCT sensor_id, from_time, until_time, metric, value FROM ({READINGS_SQL})
+WHERE sensor_id IS NOT NULL AND from_time IS NOT NULL AND metric IS NOT NULL
+  AND value IS NOT NULL AND isfinite(value)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import sites as S
 from aerolake.plans.common import readings, table
+from aerolake.plans.readings import FLATTEN_READINGS_SQL
 
 
 def compare(spark: SparkSession, folder: str, metric: str = "PM25", start: str = S.DAY_START,
@@ -78,3 +79,74 @@ def ordered_series(spark: SparkSession, folder: str, metric: str = "PM25", start
 def report_time_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Axis labels of the PM2.5 report's buckets."""
     return S.report_time_labels(compare_pm25(spark, folder))
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def site_comparison_sql(metric: str, start: str = S.DAY_START, end: str = S.DAY_END,
+                        report_sites=S.REPORT_SITES, catch_all: str = S.CATCH_ALL, floor_to_day: bool = False) -> str:
+    """Reference SQL (DuckDB) of a site comparison over the landed topic."""
+    bucket = ("date_trunc('day', from_time)" if floor_to_day
+              else "make_timestamp(CAST(round_even(epoch(from_time) / 60, 0) AS BIGINT) * 60000000)")
+    layout = list(dict.fromkeys([*report_sites, catch_all]))
+    return f"""
+WITH r AS (
+  SELECT * FROM ({FLATTEN_READINGS_SQL})
+  WHERE metric = '{metric}' AND value IS NOT NULL AND isfinite(value)
+    AND from_time > TIMESTAMP '{start}' AND from_time < TIMESTAMP '{end}'
+), l AS (
+  SELECT r.*, CASE WHEN s.site IN ({_sql_list(report_sites)}) THEN s.site ELSE '{catch_all}' END AS site
+  FROM r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT) = s.sensor_id
+), b AS (
+  SELECT {bucket} AS bucket, site, CAST(round_even(CAST(value AS DOUBLE), 2) AS DECIMAL(18,2)) AS v FROM l
+), m AS (
+  SELECT bucket, site, CAST(sum(v) AS DOUBLE) / count(v) AS value FROM b GROUP BY bucket, site
+), c AS (
+  SELECT bucket FROM m GROUP BY bucket HAVING count(DISTINCT site) = {len(layout)}
+)
+SELECT m.bucket, m.site, m.value FROM m JOIN c USING (bucket) ORDER BY bucket, site
+"""
+
+
+def site_pivot_sql(metric: str = "PM25", start: str = S.DAY_START, end: str = S.DAY_END,
+                   catch_all: str = S.CATCH_ALL) -> str:
+    """Reference SQL (DuckDB) of the long-form site matrix, incomplete buckets kept."""
+    return f"""
+WITH r AS (
+  SELECT * FROM ({FLATTEN_READINGS_SQL})
+  WHERE metric = '{metric}' AND value IS NOT NULL AND isfinite(value)
+    AND from_time > TIMESTAMP '{start}' AND from_time < TIMESTAMP '{end}'
+), l AS (
+  SELECT r.*, coalesce(s.site, '{catch_all}') AS site
+  FROM r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT) = s.sensor_id
+)
+SELECT make_timestamp(CAST(round_even(epoch(from_time) / 60, 0) AS BIGINT) * 60000000) AS bucket, site,
+       CAST(sum(CAST(round_even(CAST(value AS DOUBLE), 2) AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS value
+FROM l GROUP BY 1, 2
+"""
+
+
+# Reference SQL (DuckDB) of the five one-day comparisons and the daily form.
+COMPARE_PM25_SQL = site_comparison_sql("PM25")
+COMPARE_PM1_SQL = site_comparison_sql("PM1")
+COMPARE_PRESSURE_SQL = site_comparison_sql("PRESSURE")
+COMPARE_TEMPERATURE_SQL = site_comparison_sql("TEMPERATURE")
+COMPARE_HUMIDITY_SQL = site_comparison_sql("HUMIDITY")
+COMPARE_SITES_DAILY_SQL = site_comparison_sql("PM25", S.SPAN_START, S.SPAN_END, floor_to_day=True)
+PIVOT_SITES_SQL = site_pivot_sql()
+
+# Reference SQL (DuckDB): every reading with its site as stored (no catch-all).
+LABEL_SITES_SQL = f"""
+SELECT r.sensor_id, r.from_time, r.until_time, r.metric, r.value, s.site
+FROM ({FLATTEN_READINGS_SQL}) r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT) = s.sensor_id
+"""
+
+# Reference SQL (DuckDB): the day's PM2.5 series with sites, by start time.
+ORDERED_SERIES_SQL = f"""
+SELECT r.from_time, CAST(r.value AS DOUBLE) AS value, coalesce(s.site, 'other') AS site
+FROM ({FLATTEN_READINGS_SQL}) r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT) = s.sensor_id
+WHERE r.metric = 'PM25' AND r.from_time > TIMESTAMP '{S.DAY_START}' AND r.from_time < TIMESTAMP '{S.DAY_END}'
+ORDER BY r.from_time
+"""
