@@ -140,13 +140,15 @@ def upsert_latest_readings(target: DataFrame | None, batch: DataFrame) -> DataFr
     rows = batch.where(F.col("sensor_id").isNotNull() & F.col("from_time").isNotNull() & F.col("metric").isNotNull())
     staged = rows.select(
         *IDENTITY, "until_time", "value", F.col("timestamp").alias("version"), "partition", "offset",
-        F.col("value").isNotNull().alias("_has_value"),
     )
     if target is not None:
-        staged = target.select(
-            *IDENTITY, "until_time", "value", "version", "partition", "offset",
-            F.col("value").isNotNull().alias("_has_value"),
-        ).unionByName(staged)
+        staged = target.select(*IDENTITY, "until_time", "value", "version", "partition", "offset").unionByName(staged)
+    return merge_upserted(staged)
+
+
+def merge_upserted(rows: DataFrame) -> DataFrame:
+    """Reduce merged readings rows (with version, partition, offset) to one per identity."""
+    staged = rows.withColumn("_has_value", F.col("value").isNotNull())
     merged = latest_by_version(
         staged, IDENTITY, ["version", "partition", "offset", "_has_value", "value"], ["until_time"]
     )
