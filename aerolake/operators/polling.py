@@ -21,7 +21,7 @@ RESPONSE_REASONS = ("transport_error", "http_error", "not_json", "no_current", "
 
 def response_ok(status: Column, body: Column) -> Column:
     """A usable response: HTTP 200 with a JSON object body."""
-    return (status == F.lit(200)) & body.isNotNull() & is_json_object(body)
+    return F.coalesce((status == F.lit(200)) & body.isNotNull() & is_json_object(body), F.lit(False))
 
 
 def polled_requests(installations: DataFrame, responses: DataFrame) -> DataFrame:

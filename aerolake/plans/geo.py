@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import geo as G
 from aerolake.operators.sequences import day_chunk, with_run_start
 from aerolake.plans.common import clean, table
+from aerolake.plans.readings import CLEAN_READINGS_SQL
 from aerolake.session import checkpoint_root
 
 
@@ -92,3 +93,78 @@ def grid_daily_pm25(spark: SparkSession, folder: str) -> DataFrame:
     """Daily PM2.5 per 0.1-degree cell from the sensors located in it."""
     pm = clean(spark, folder).where(F.col("metric") == "PM25")
     return G.grid_daily(pm, table(spark, folder, "installations"))
+
+
+# Reference SQL (DuckDB) of the location jobs, by brute force over all
+# point-installation pairs.
+_CANDIDATES = """
+SELECT sensor_id, lat, lon FROM installations
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+"""
+_VALID_POINTS = """
+SELECT point_id, lat, lon, requested_at FROM points
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+"""
+
+
+def _haversine_sql(a: str, b: str) -> str:
+    return (f"2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians({b}.lat - {a}.lat) / 2), 2) + "
+            f"cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2))))")
+
+
+_RANKED_SQL = f"""
+SELECT p.point_id, c.sensor_id, {_haversine_sql("p", "c")} AS distance_m,
+       row_number() OVER (PARTITION BY p.point_id ORDER BY {_haversine_sql("p", "c")}, c.sensor_id) AS rank
+FROM ({_VALID_POINTS}) p CROSS JOIN ({_CANDIDATES}) c
+"""
+
+NEAREST_SENSOR_SQL = f"""
+SELECT p.point_id, r.sensor_id, r.distance_m
+FROM points p LEFT JOIN ({_RANKED_SQL}) r ON r.point_id = p.point_id AND r.rank = 1
+"""
+
+NEAREST_K_SENSORS_SQL = f"""
+SELECT point_id, CAST(rank AS INTEGER) AS rank, sensor_id, distance_m FROM ({_RANKED_SQL}) WHERE rank <= 3
+"""
+
+NEAREST_SENSOR_WITHIN_RADIUS_SQL = f"""
+SELECT p.point_id, r.sensor_id, r.distance_m
+FROM points p LEFT JOIN ({_RANKED_SQL}) r ON r.point_id = p.point_id AND r.rank = 1 AND r.distance_m <= 10000
+"""
+
+SENSOR_NEIGHBOURS_SQL = f"""
+SELECT a.sensor_id AS sensor_a, b.sensor_id AS sensor_b, {_haversine_sql("a", "b")} AS distance_m
+FROM ({_CANDIDATES}) a JOIN ({_CANDIDATES}) b ON a.sensor_id < b.sensor_id
+WHERE {_haversine_sql("a", "b")} <= 5000
+"""
+
+GRID_DAILY_PM25_SQL = f"""
+SELECT floor(c.lat * 10) / 10.0 AS cell_lat, floor(c.lon * 10) / 10.0 AS cell_lon, CAST(r.from_time AS DATE) AS day,
+       count(DISTINCT r.sensor_id) AS sensors, count(*) AS readings, avg(CAST(r.value AS DOUBLE)) AS mean
+FROM ({CLEAN_READINGS_SQL}) r JOIN ({_CANDIDATES}) c ON c.sensor_id = r.sensor_id
+WHERE r.metric = 'PM25' GROUP BY 1, 2, 3
+"""
+
+POINT_PM25_ESTIMATE_SQL = f"""
+WITH m AS (SELECT sensor_id, avg(CAST(value AS DOUBLE)) AS m FROM ({CLEAN_READINGS_SQL})
+           WHERE metric = 'PM25' AND CAST(from_time AS DATE) = DATE '2021-05-22' GROUP BY 1),
+u AS (SELECT p.point_id, m.m, {_haversine_sql("p", "c")} AS d
+      FROM ({_VALID_POINTS}) p CROSS JOIN ({_CANDIDATES}) c JOIN m ON m.sensor_id = c.sensor_id
+      WHERE {_haversine_sql("p", "c")} <= 25000)
+SELECT point_id, CAST(count(*) AS INTEGER) AS sensors,
+       CASE WHEN count(*) FILTER (d = 0) > 0 THEN avg(m) FILTER (d = 0)
+            ELSE sum(m / (d * d)) / sum(1 / (d * d)) END AS estimate
+FROM u GROUP BY 1
+"""
+
+POINT_LATEST_AIR_SQL = f"""
+WITH n AS (SELECT r.point_id, r.sensor_id, p.requested_at FROM ({_RANKED_SQL}) r
+           JOIN points p USING (point_id) WHERE r.rank = 1),
+pm AS (SELECT sensor_id, from_time, max(value) AS value FROM ({CLEAN_READINGS_SQL}) WHERE metric = 'PM25' GROUP BY 1, 2),
+best AS (SELECT n.point_id, max(pm.from_time) AS from_time FROM n JOIN pm
+           ON pm.sensor_id = n.sensor_id AND pm.from_time <= n.requested_at GROUP BY 1)
+SELECT n.point_id, n.sensor_id, best.from_time, pm.value
+FROM n LEFT JOIN best USING (point_id) LEFT JOIN pm ON pm.sensor_id = n.sensor_id AND pm.from_time = best.from_time
+"""

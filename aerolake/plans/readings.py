@@ -69,3 +69,29 @@ SELECT DISTINCT sensor_id, from_time, until_time, metric, value FROM ({READINGS_
 WHERE sensor_id IS NOT NULL AND from_time IS NOT NULL AND metric IS NOT NULL
   AND value IS NOT NULL AND isfinite(value)
 """
+
+# Reference SQL (DuckDB) pieces shared by the other jobs' reference SQL: the
+# sensor-id rule on a text column, the wall-clock rule on an ISO text, and
+# messages with their parsed document.
+def sensor_id_sql(text: str) -> str:
+    return (rf"CASE WHEN regexp_matches({text}, '^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$') "
+            rf"THEN TRY_CAST(regexp_extract({text}, '^\s*([+-]?[0-9]+)', 1) AS INTEGER) END")
+
+
+def wall_clock_sql(iso: str) -> str:
+    return (f"CASE WHEN strpos({iso}, 'T') > 0 THEN try_strptime(split_part({iso}, 'T', 1) || ' ' || "
+            f"left(substr({iso}, strpos({iso}, 'T') + 1), 8), '%Y-%m-%d %H:%M:%S') END")
+
+
+DOCUMENTS_SQL = """
+SELECT *, CASE WHEN json_type(doc -> 'current') = 'OBJECT' THEN doc -> 'current' END AS cur FROM (
+  SELECT key, value, "partition", "offset", "timestamp", decode(key) AS k,
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT'
+              THEN decode(value)::JSON END AS doc
+  FROM sensor_messages)
+"""
+
+DEDUPE_READINGS_SQL = f"""
+SELECT sensor_id, from_time, until_time, metric, value, count(*) AS copies
+FROM ({FLATTEN_READINGS_SQL}) GROUP BY ALL
+"""

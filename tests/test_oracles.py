@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerolake.plans import reports, stats
+from aerolake.plans import documents, geo, ingest, legacy, polling, quality, reports, stats
 from aerolake.plans import readings as readings_plan
 from tests.compare import assert_same_rows, duck, spark_rows, sql_rows
 from tests.conftest import data_dir
@@ -38,12 +38,45 @@ CASES = {
     "sensor_latest_values": (stats.sensor_latest_values, stats.SENSOR_LATEST_VALUES_SQL),
     "top_sensors_by_messages": (stats.top_sensors_by_messages, stats.TOP_SENSORS_BY_MESSAGES_SQL),
     "sensor_sessions": (stats.sensor_sessions, stats.SENSOR_SESSIONS_SQL),
+    "dedupe_readings": (quality.dedupe_readings, readings_plan.DEDUPE_READINGS_SQL),
+    "message_quarantine": (quality.message_quarantine, quality.MESSAGE_QUARANTINE_SQL),
+    "message_quality_daily": (quality.message_quality_daily, quality.MESSAGE_QUALITY_DAILY_SQL),
+    "duplicate_messages": (quality.duplicate_messages, quality.DUPLICATE_MESSAGES_SQL),
+    "unknown_sensor_messages": (quality.unknown_sensor_messages, quality.UNKNOWN_SENSOR_MESSAGES_SQL),
+    "silent_installations": (quality.silent_installations, quality.SILENT_INSTALLATIONS_SQL),
+    "late_arrivals": (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    "offset_gaps": (quality.offset_gaps, quality.OFFSET_GAPS_SQL),
+    "invalid_locations": (quality.invalid_locations, quality.INVALID_LOCATIONS_SQL),
+    "metric_catalog": (quality.metric_catalog, quality.METRIC_CATALOG_SQL),
+    "history_readings": (documents.history_readings, documents.HISTORY_READINGS_SQL),
+    "forecast_readings": (documents.forecast_readings, documents.FORECAST_READINGS_SQL),
+    "current_indexes": (documents.current_indexes, documents.CURRENT_INDEXES_SQL),
+    "standard_exceedances": (documents.standard_exceedances, documents.STANDARD_EXCEEDANCES_SQL),
+    "index_level_daily": (documents.index_level_daily, documents.INDEX_LEVEL_DAILY_SQL),
+    "backfill_from_history": (documents.backfill_from_history, documents.BACKFILL_FROM_HISTORY_SQL),
+    "forecast_vs_actual": (documents.forecast_vs_actual, documents.FORECAST_VS_ACTUAL_SQL),
+    "import_legacy_archive": (legacy.import_legacy_archive, legacy.IMPORT_LEGACY_ARCHIVE_SQL),
+    "legacy_archive_dedupe": (legacy.legacy_archive_dedupe, legacy.LEGACY_ARCHIVE_DEDUPE_SQL),
+    "merge_archive_and_topic": (legacy.merge_archive_and_topic, legacy.MERGE_ARCHIVE_AND_TOPIC_SQL),
+    "reconcile_archive_vs_topic": (legacy.reconcile_archive_vs_topic, legacy.RECONCILE_ARCHIVE_VS_TOPIC_SQL),
+    "poll_error_summary": (polling.poll_error_summary, polling.POLL_ERROR_SUMMARY_SQL),
+    "response_quarantine": (polling.response_quarantine, polling.RESPONSE_QUARANTINE_SQL),
+    "poll_and_publish": (ingest.poll_and_publish, ingest.POLL_AND_PUBLISH_SQL),
+    "nearest_sensor": (geo.nearest_sensor, geo.NEAREST_SENSOR_SQL),
+    "nearest_k_sensors": (geo.nearest_k_sensors, geo.NEAREST_K_SENSORS_SQL),
+    "nearest_sensor_within_radius": (geo.nearest_sensor_within_radius, geo.NEAREST_SENSOR_WITHIN_RADIUS_SQL),
+    "sensor_neighbours": (geo.sensor_neighbours, geo.SENSOR_NEIGHBOURS_SQL),
+    "grid_daily_pm25": (geo.grid_daily_pm25, geo.GRID_DAILY_PM25_SQL),
+    "point_pm25_estimate": (geo.point_pm25_estimate, geo.POINT_PM25_ESTIMATE_SQL),
+    "point_latest_air": (geo.point_latest_air, geo.POINT_LATEST_AIR_SQL),
 }
 
 ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity",
            "top_sensors_by_messages"}
 # Correlations are compared to fewer digits: the two engines sum in different orders.
-DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8}
+DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8,
+          "nearest_sensor": 9, "nearest_k_sensors": 9, "nearest_sensor_within_radius": 9, "sensor_neighbours": 9,
+          "point_pm25_estimate": 9}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
