@@ -26,7 +26,7 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 _RESPONSES = """
 SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS doc FROM api_responses
 """
-_OK = "(http_status = 200 AND coalesce(json_type(doc) = 'OBJECT', false))"
+_OK = "coalesce(http_status = 200 AND json_type(doc) = 'OBJECT', false)"
 
 # Reference SQL (DuckDB) of the polling jobs.
 POLL_ERROR_SUMMARY_SQL = f"""
