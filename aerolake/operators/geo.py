@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import chord_of, haversine_m, unit_vector, valid_position
-from aerolake.sources.tables import broadcast_if_small
+from aerolake.session import checkpoint_root
+from aerolake.sources.tables import BROADCAST_MAX_ROWS, broadcast_if_small
 
-# Cell sizes (unit-sphere chord) of the nearest-neighbour ladder: about 1.3,
-# 13, 127 and 1,270 km, then the whole sphere.
-LEVELS = (0.0002, 0.002, 0.02, 0.2, 2.0)
+# Cell sizes (unit-sphere chord) of the nearest-neighbour ladder: about 3,
+# 32 and 320 km, then the whole sphere.
+LEVELS = (0.0005, 0.005, 0.05, 2.0)
 _SETTLE_MARGIN = 1e-9
 
 
@@ -61,12 +62,23 @@ def replicated_cells(cands: DataFrame, size: float) -> DataFrame:
     )
 
 
-def pairs_within_cell(pts: DataFrame, cands: DataFrame, size: float) -> DataFrame:
-    """Every (point, candidate) whose chord is below ``size``'s block guarantee.
+def catalogue_fits(cands: DataFrame) -> bool:
+    """Whether the catalogue, replicated 27 times, is small enough to broadcast."""
+    limit = BROADCAST_MAX_ROWS // 27
+    return cands.limit(limit + 1).count() <= limit
 
-    Returns the point columns plus ``s_id``, ``distance_m`` and ``chord``.
+
+def pairs_within_cell(pts: DataFrame, cands: DataFrame, size: float, broadcast: bool | None = None) -> DataFrame:
+    """Every (point, candidate) sharing a grid block of cell size ``size``.
+
+    Returns the point columns plus ``s_id``, ``distance_m`` and ``chord``; all
+    pairs with a chord below ``size`` are among them.
     """
-    cells = broadcast_if_small(replicated_cells(cands, size))
+    if broadcast is None:
+        broadcast = catalogue_fits(cands)
+    cells = replicated_cells(cands, size)
+    if broadcast:
+        cells = F.broadcast(cells)
     keyed = pts.select("*", *_cell(size))
     joined = keyed.join(cells, ["cx", "cy", "cz"])
     chord = F.sqrt(F.pow(F.col("x") - F.col("sx"), 2) + F.pow(F.col("y") - F.col("sy"), 2)
@@ -77,27 +89,42 @@ def pairs_within_cell(pts: DataFrame, cands: DataFrame, size: float) -> DataFram
     )
 
 
+def _top_k(pairs: DataFrame, id_col: str, k: int, limit: float) -> DataFrame:
+    """Per point: its ``k`` best pairs and whether they are provably the global best."""
+    if k == 1:
+        best = pairs.groupBy(id_col).agg(F.min(F.struct("distance_m", "s_id", "chord")).alias("b"))
+        return best.select(
+            id_col, F.lit(1).alias("rank"), F.col("b.s_id").alias("s_id"), F.col("b.distance_m").alias("distance_m"),
+            (F.col("b.chord") < F.lit(limit)).alias("settled"),
+        )
+    w = Window.partitionBy(id_col).orderBy("distance_m", "s_id")
+    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    inside = F.count(F.when(F.col("chord") < F.lit(limit), F.lit(1))).over(Window.partitionBy(id_col))
+    return ranked.select(id_col, "rank", "s_id", "distance_m", (inside >= k).alias("settled"))
+
+
 def nearest_k(points: DataFrame, installations: DataFrame, k: int = 1, id_col: str = "point_id") -> DataFrame:
     """The ``k`` nearest candidates of each valid point: ``(id, rank, sensor_id, distance_m)``.
 
     Equal distances rank by lower sensor id.  Exact: each level settles only
-    points whose k-th candidate is provably nearer than anything unsearched.
+    points whose k-th candidate is provably nearer than anything unsearched;
+    each level's result is checkpointed so later levels do not recompute it.
     """
+    checkpoint_root(points.sparkSession)
     cands = candidates(installations)
+    broadcast = catalogue_fits(cands)
     pending = located(points, id_col)
     settled = []
     for i, size in enumerate(LEVELS):
         last = i == len(LEVELS) - 1
-        pairs = pairs_within_cell(pending, cands, size)
-        w = Window.partitionBy(id_col).orderBy("distance_m", "s_id")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        top = _top_k(pairs_within_cell(pending, cands, size, broadcast), id_col, k, size * (1 - _SETTLE_MARGIN))
         if last:
-            settled.append(ranked)
+            settled.append(top)
             break
-        inside = ranked.where(F.col("chord") < F.lit(size * (1 - _SETTLE_MARGIN)))
-        done = inside.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(id_col)
-        settled.append(ranked.join(done, id_col, "left_semi"))
-        pending = pending.join(done, id_col, "left_anti")
+        top = top.checkpoint()
+        done = top.where("settled")
+        settled.append(done)
+        pending = pending.join(done.select(id_col).distinct(), id_col, "left_anti").checkpoint()
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.operators.readings import is_json_object
+from aerolake.operators.readings import is_json_object, with_document
 from aerolake.sources.tables import broadcast_if_small
 
 RESPONSE_REASONS = ("transport_error", "http_error", "not_json", "no_current", "no_values")
@@ -85,7 +85,9 @@ def poll_latency_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataF
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """Responses that cannot yield a measurement, with the first failed check."""
-    cur = F.from_json(F.col("body"), schemas.document(current=("values",)))["current"]
+    parsed = with_document(responses, F.col("body"), schemas.document(current=("values",)),
+                           keep=("response_id", "sensor_id", "http_status", "body"))
+    cur = F.col("doc.current")
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("transport_error"))
         .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
@@ -93,4 +95,4 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
         .when(cur.isNull(), F.lit("no_current"))
         .when(F.coalesce(F.size(cur["values"]), F.lit(-1)) <= 0, F.lit("no_values"))
     )
-    return responses.select("response_id", "sensor_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return parsed.select("response_id", "sensor_id", reason.alias("reason")).where(F.col("reason").isNotNull())

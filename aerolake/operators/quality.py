@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from aerolake import schemas
 from aerolake.functions import sensor_id_from_key, to_float, wall_clock_time
-from aerolake.operators.readings import body_text, is_json_object, parse_document
+from aerolake.operators.readings import body_text, is_json_object, parse_document, with_document
 from aerolake.operators.sequences import range_chunk, with_previous
 from aerolake.sources.tables import broadcast_if_small
 
@@ -16,17 +16,20 @@ from aerolake.sources.tables import broadcast_if_small
 QUARANTINE_REASONS = ("null_body", "not_json", "no_current", "no_values", "bad_key", "bad_time", "bad_value")
 
 
-def quarantine_reason(value: Column, key: Column) -> Column:
-    """The first failed check of a message, or null when it gives clean readings."""
-    text = body_text(value)
-    cur = parse_document(value, schemas.document())["current"]
+def quarantine_reason(doc: Column, is_object: Column, value: Column, key: Column) -> Column:
+    """The first failed check of a message, or null when it gives clean readings.
+
+    ``doc`` is the parsed document and ``is_object`` whether the body is a
+    JSON object; both are computed once per message by the caller.
+    """
+    cur = doc["current"]
     values = cur["values"]
     bad_element = F.exists(
         values, lambda e: e.isNull() | e["name"].isNull() | to_float(e["value"]).isNull()
     )
     return (
         F.when(value.isNull(), F.lit("null_body"))
-        .when(~is_json_object(text), F.lit("not_json"))
+        .when(~is_object, F.lit("not_json"))
         .when(cur.isNull(), F.lit("no_current"))
         .when(F.coalesce(F.size(values), F.lit(-1)) <= 0, F.lit("no_values"))
         .when(sensor_id_from_key(key).isNull(), F.lit("bad_key"))
@@ -37,8 +40,21 @@ def quarantine_reason(value: Column, key: Column) -> Column:
 
 
 def with_quarantine_reason(messages: DataFrame) -> DataFrame:
-    """Messages with a ``reason`` column, null for clean messages."""
-    return messages.withColumn("reason", quarantine_reason(F.col("value"), F.col("key")))
+    """Messages with a ``reason`` column, null for clean messages.
+
+    The parsed document passes through a one-element generator, which
+    Catalyst cannot inline into the checks: each body is parsed once, not
+    once per check.
+    """
+    parsed = messages.select(
+        "*",
+        F.inline(F.array(F.struct(
+            parse_document(F.col("value"), schemas.document()).alias("_doc"),
+            is_json_object(body_text(F.col("value"))).alias("_is_object"),
+        ))),
+    )
+    reason = quarantine_reason(F.col("_doc"), F.col("_is_object"), F.col("value"), F.col("key"))
+    return parsed.withColumn("reason", reason).drop("_doc", "_is_object")
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
@@ -102,10 +118,11 @@ def silent_installations(installations: DataFrame, readings: DataFrame,
 
 def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Messages that reached the topic more than ``threshold_seconds`` after their period ended."""
-    cur = parse_document(F.col("value"), schemas.document(current=("tillDateTime",)))["current"]
-    rows = messages.select(
+    parsed = with_document(messages, body_text(F.col("value")), schemas.document(current=("tillDateTime",)),
+                           keep=("partition", "offset", "key", "timestamp"))
+    rows = parsed.select(
         "partition", "offset", sensor_id_from_key(F.col("key")).alias("sensor_id"),
-        wall_clock_time(cur["tillDateTime"]).alias("until_time"), "timestamp",
+        wall_clock_time(F.col("doc.current.tillDateTime")).alias("until_time"), "timestamp",
     ).where(F.col("until_time").isNotNull())
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("until_time")) / F.lit(1_000_000))
     return rows.withColumn("delay_seconds", delay.cast("long")).where(F.col("delay_seconds") > F.lit(threshold_seconds))

@@ -33,6 +33,16 @@ def parse_document(value: Column, schema=None) -> Column:
     return F.from_json(body_text(value), schema or schemas.document())
 
 
+def with_document(df: DataFrame, text: Column, schema, keep: Sequence[str] = (), name: str = "doc") -> DataFrame:
+    """``keep`` columns plus the document parsed from ``text`` as column ``name``.
+
+    The parsed struct passes through a one-element generator, so Catalyst
+    cannot copy the parse into every expression that reads one of its
+    fields: each body is parsed exactly once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(F.from_json(text, schema).alias(name)))))
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(key, value)`` bytes to ``(sensor_id, body)``, keeping ``keep`` columns."""
     return messages.select(
@@ -103,17 +113,16 @@ def forecast_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFram
     ``issued_time`` is the message's current ``tillDateTime`` by the
     wall-clock rule, null when ``current`` is missing.
     """
-    doc = parse_document(
-        F.col("value"),
-        schemas.document(current=("tillDateTime",), forecast=("fromDateTime", "tillDateTime", "values")),
-    )
-    parsed = messages.select(
+    schema = schemas.document(current=("tillDateTime",), forecast=("fromDateTime", "tillDateTime", "values"))
+    parsed = with_document(messages.withColumn("sensor_id", sensor_id_from_key(F.col("key"))),
+                           body_text(F.col("value")), schema, keep=(*keep, "sensor_id"))
+    periods = parsed.select(
         *keep,
-        sensor_id_from_key(F.col("key")).alias("sensor_id"),
-        wall_clock_time(doc["current"]["tillDateTime"]).alias("issued_time"),
-        F.explode(doc["forecast"]).alias("p"),
+        "sensor_id",
+        wall_clock_time(F.col("doc.current.tillDateTime")).alias("issued_time"),
+        F.explode(F.col("doc.forecast")).alias("p"),
     )
-    periods = parsed.select(
+    periods = periods.select(
         *_readings_of_period(F.col("p"), F.col("sensor_id"), keep),
         "issued_time",
         F.explode(F.col("p.values")).alias("e"),
@@ -121,14 +130,19 @@ def forecast_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return _values_to_readings(periods, keep, extra=("issued_time",))
 
 
+def _current_section(messages: DataFrame, field: str, alias: str) -> DataFrame:
+    schema = schemas.document(current=("fromDateTime", "tillDateTime", field))
+    parsed = with_document(messages.withColumn("sensor_id", sensor_id_from_key(F.col("key"))),
+                           body_text(F.col("value")), schema, keep=("sensor_id",))
+    return parsed.select(
+        *_readings_of_period(F.col("doc.current"), F.col("sensor_id"), ()),
+        F.explode(F.col(f"doc.current.{field}")).alias(alias),
+    )
+
+
 def current_indexes(messages: DataFrame) -> DataFrame:
     """One row per air-quality index element of each message's current period."""
-    doc = parse_document(F.col("value"), schemas.document(current=("fromDateTime", "tillDateTime", "indexes")))
-    parsed = messages.select(sensor_id_from_key(F.col("key")).alias("sensor_id"), doc["current"].alias("c"))
-    return parsed.select(
-        *_readings_of_period(F.col("c"), F.col("sensor_id"), ()),
-        F.explode(F.col("c.indexes")).alias("i"),
-    ).select(
+    return _current_section(messages, "indexes", "i").select(
         "sensor_id",
         "from_time",
         "until_time",
@@ -143,12 +157,7 @@ def current_indexes(messages: DataFrame) -> DataFrame:
 
 def current_standards(messages: DataFrame) -> DataFrame:
     """One row per standard element of each message's current period."""
-    doc = parse_document(F.col("value"), schemas.document(current=("fromDateTime", "tillDateTime", "standards")))
-    parsed = messages.select(sensor_id_from_key(F.col("key")).alias("sensor_id"), doc["current"].alias("c"))
-    return parsed.select(
-        *_readings_of_period(F.col("c"), F.col("sensor_id"), ()),
-        F.explode(F.col("c.standards")).alias("s"),
-    ).select(
+    return _current_section(messages, "standards", "s").select(
         "sensor_id",
         "from_time",
         "until_time",

@@ -40,7 +40,7 @@ def read_landed(spark: SparkSession, path: str, streaming: bool = False,
     fixed message schema is applied and each new file is read once.
     """
     if not streaming:
-        return spark.read.schema(schemas.MESSAGES).parquet(path)
+        return spread(spark.read.schema(schemas.MESSAGES).parquet(path))
     reader = spark.readStream.schema(schemas.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -50,6 +50,19 @@ def read_landed(spark: SparkSession, path: str, streaming: bool = False,
     return reader.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer splits than cores.
+
+    Parsing documents is the costly step; a landed copy held in a few
+    unsplittable files would otherwise be parsed by a few tasks.  Inputs that
+    already have enough splits are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def key_value(messages: DataFrame) -> DataFrame:
     """The two-column message frame every parser consumes."""
     return messages.select("key", "value")
