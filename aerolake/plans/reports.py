@@ -42,6 +42,11 @@ def compare_humidity(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return compare(spark, folder, "HUMIDITY", **kw)
 
 
+def compare_pm10(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """PM10 (no unit given) by site, per minute, over one day."""
+    return compare(spark, folder, "PM10", **kw)
+
+
 def compare_sites_daily(spark: SparkSession, folder: str, metric: str = "PM25", start: str = S.SPAN_START,
                         end: str = S.SPAN_END, **kw) -> DataFrame:
     """The comparison for sparse data: times floored to days over the whole span."""
@@ -134,6 +139,7 @@ COMPARE_PM1_SQL = site_comparison_sql("PM1")
 COMPARE_PRESSURE_SQL = site_comparison_sql("PRESSURE")
 COMPARE_TEMPERATURE_SQL = site_comparison_sql("TEMPERATURE")
 COMPARE_HUMIDITY_SQL = site_comparison_sql("HUMIDITY")
+COMPARE_PM10_SQL = site_comparison_sql("PM10")
 COMPARE_SITES_DAILY_SQL = site_comparison_sql("PM25", S.SPAN_START, S.SPAN_END, floor_to_day=True)
 PIVOT_SITES_SQL = site_pivot_sql()
 

@@ -16,6 +16,7 @@ CASES = {
     "compare_pressure": (reports.compare_pressure, reports.COMPARE_PRESSURE_SQL),
     "compare_temperature": (reports.compare_temperature, reports.COMPARE_TEMPERATURE_SQL),
     "compare_humidity": (reports.compare_humidity, reports.COMPARE_HUMIDITY_SQL),
+    "compare_pm10": (reports.compare_pm10, reports.COMPARE_PM10_SQL),
     "compare_sites_daily": (reports.compare_sites_daily, reports.COMPARE_SITES_DAILY_SQL),
     "pivot_sites": (reports.pivot_sites, reports.PIVOT_SITES_SQL),
     "label_sites": (reports.label_sites, reports.LABEL_SITES_SQL),
@@ -71,7 +72,7 @@ CASES = {
     "point_latest_air": (geo.point_latest_air, geo.POINT_LATEST_AIR_SQL),
 }
 
-ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity",
+ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity", "compare_pm10",
            "top_sensors_by_messages"}
 # Correlations are compared to fewer digits: the two engines sum in different orders.
 DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8,
@@ -89,7 +90,7 @@ def test_matches_reference_sql(spark, name, folder):
     assert_same_rows(actual, expected, digits=DIGITS.get(name, 10), ordered=name in ORDERED)
 
 
-REPORTS = ["compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity",
+REPORTS = ["compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity", "compare_pm10",
            "pivot_sites", "ordered_series"]
 
 
