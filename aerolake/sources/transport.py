@@ -58,9 +58,18 @@ def http_fetcher(url_template: str, headers: Mapping[str, str] | None = None,
 
 def fetch_measurements(sensors: DataFrame, fetch: Callable[[int], dict], concurrency: int = 8) -> DataFrame:
     """One response row per sensor id, fetched inside Spark tasks."""
+    def guarded(sensor_id: int) -> dict:
+        started = time.monotonic()
+        try:
+            return fetch(sensor_id)
+        except Exception as e:  # a transport failure becomes an error row
+            return {"sensor_id": sensor_id, "requested_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
+                    "http_status": None, "content_type": None, "body": None,
+                    "error": str(e) or type(e).__name__, "elapsed_ms": int((time.monotonic() - started) * 1000)}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [fetch(int(s)) for s in batch["sensor_id"]]
+            rows = [guarded(int(s)) for s in batch["sensor_id"]]
             yield pd.DataFrame(rows, columns=["sensor_id", "requested_at", "http_status", "content_type", "body",
                                               "error", "elapsed_ms"])
 
