@@ -58,16 +58,26 @@ def label_sites(readings: DataFrame, sites: DataFrame, catch_all: str | None = N
     return joined.withColumn("site", site).drop("_site_sensor", "_site")
 
 
+def in_period(readings: DataFrame, start: str, end: str) -> Column:
+    """``start < from_time < end``; on a day-partitioned dataset also a ``day`` range.
+
+    The ``day`` predicate lets a report over the compacted archive read only
+    the partitions of its period.
+    """
+    cond = (F.col("from_time") > F.to_timestamp(F.lit(start))) & (F.col("from_time") < F.to_timestamp(F.lit(end)))
+    if "day" in readings.columns:
+        cond = cond & (F.col("day") >= F.to_date(F.to_timestamp(F.lit(start)))) & (
+            F.col("day") <= F.to_date(F.to_timestamp(F.lit(end))))
+    return cond
+
+
 def report_readings(readings: DataFrame, metric: str, start: str, end: str) -> DataFrame:
     """Readings of one metric (exact name) with a finite value in ``(start, end)``.
 
     Both bounds are exclusive and apply to the unrounded start time.
     """
     return readings.where(
-        (F.col("metric") == F.lit(metric))
-        & finite(F.col("value"))
-        & (F.col("from_time") > F.to_timestamp(F.lit(start)))
-        & (F.col("from_time") < F.to_timestamp(F.lit(end)))
+        (F.col("metric") == F.lit(metric)) & finite(F.col("value")) & in_period(readings, start, end)
     )
 
 
@@ -207,11 +217,7 @@ def site_matrix_wide(matrix: DataFrame) -> DataFrame:
 def ordered_series(readings: DataFrame, sites: DataFrame, metric: str = "PM25",
                    start: str = DAY_START, end: str = DAY_END, catch_all: str = CATCH_ALL) -> DataFrame:
     """One metric's readings in ``(start, end)`` with their site, by start time."""
-    picked = readings.where(
-        (F.col("metric") == F.lit(metric))
-        & (F.col("from_time") > F.to_timestamp(F.lit(start)))
-        & (F.col("from_time") < F.to_timestamp(F.lit(end)))
-    )
+    picked = readings.where((F.col("metric") == F.lit(metric)) & in_period(readings, start, end))
     labelled = label_sites(picked, sites, catch_all)
     return labelled.select("from_time", F.col("value").cast("double").alias("value"), "site").orderBy("from_time")
 

@@ -17,6 +17,16 @@ def compare(spark: SparkSession, folder: str, metric: str = "PM25", start: str =
                            report_sites, catch_all, bucket_seconds, floor)
 
 
+def compare_from_archive(spark: SparkSession, dataset: str, sites_folder: str, metric: str = "PM25",
+                         start: str = S.DAY_START, end: str = S.DAY_END, **kw) -> DataFrame:
+    """The comparison over a day-partitioned readings dataset (see ``compact_archive_by_day``).
+
+    Only the partitions of the period are read.
+    """
+    readings_by_day = spark.read.parquet(dataset)
+    return S.compare_sites(readings_by_day, table(spark, sites_folder, "sites"), metric, start, end, **kw)
+
+
 def compare_pm25(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """PM2.5 (no unit given) by site, per minute, over one day."""
     return compare(spark, folder, "PM25", **kw)

@@ -84,3 +84,19 @@ def test_report_plan_parses_once_and_shuffles_once(spark, sf001):
     # fewer splits than cores, as a single small file does.
     shuffles = re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan)
     assert len(shuffles) <= 2
+
+
+def test_report_over_day_partitions_reads_only_its_days(spark, scratch):
+    import os
+
+    from aerolake.plans import common, reports, streams
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    out = os.path.join(scratch, "by_day")
+    streams.compact_by_day(common.readings(spark, folder), out)
+    report = reports.compare_from_archive(spark, out, folder)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert_same_rows(spark_rows(report), spark_rows(reports.compare_pm25(spark, folder)), ordered=True)
+    assert len(spark_rows(report)) > 0
