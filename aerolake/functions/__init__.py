@@ -3,6 +3,8 @@
 from aerolake.functions.keys import sensor_id_from_key, sensor_id_from_text
 from aerolake.functions.times import (
     wall_clock_time,
+    wall_clock_text,
+    parse_time,
     exact_time,
     round_time,
     floor_time,
@@ -14,6 +16,8 @@ __all__ = [
     "sensor_id_from_key",
     "sensor_id_from_text",
     "wall_clock_time",
+    "wall_clock_text",
+    "parse_time",
     "exact_time",
     "round_time",
     "floor_time",

@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
 
 
+def wall_clock_text(iso: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of an ISO time: the date before the first ``T``
+    and the first eight characters after it (fraction cut, offset dropped)."""
+    date_part = F.substring_index(iso, "T", 1)
+    time_part = F.substring(F.substring(iso, F.instr(iso, "T") + 1, 1 << 30), 1, 8)
+    return F.when(F.instr(iso, "T") > 0, F.concat(date_part, F.lit(" "), time_part))
+
+
+def parse_time(text: Column) -> Column:
+    """Wall-clock text to TIMESTAMP; an impossible date or time gives null."""
+    return F.try_to_timestamp(text, F.lit(WALL_CLOCK))
+
+
 def wall_clock_time(iso: Column) -> Column:
     """ISO text to TIMESTAMP by the wall-clock rule; null when unreadable.
 
     No ``T``, an impossible date or time, or a null gives null.
     """
-    has_t = F.instr(iso, "T") > 0
-    date_part = F.substring_index(iso, "T", 1)
-    time_part = F.substring(F.substring(iso, F.instr(iso, "T") + 1, 1 << 30), 1, 8)
-    text = F.concat(date_part, F.lit(" "), time_part)
-    return F.when(has_t, F.try_to_timestamp(text, F.lit(WALL_CLOCK)))
+    return parse_time(wall_clock_text(iso))
 
 
 def exact_time(text: Column) -> Column:

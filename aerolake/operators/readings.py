@@ -73,6 +73,32 @@ def _values_to_readings(df: DataFrame, keep: Sequence[str], extra: Sequence[str]
     )
 
 
+def parse_documents(messages: DataFrame, schema=None, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., sensor_id, doc)``: the key decoded and the body parsed once.
+
+    ``schema`` defaults to the current period's times and values.
+    """
+    keyed = messages.withColumn("sensor_id", sensor_id_from_key(F.col("key")))
+    return with_document(keyed, body_text(F.col("value")), schema or schemas.document(), keep=(*keep, "sensor_id"))
+
+
+def select_current(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., sensor_id, from_time, until_time, values)`` of each current period."""
+    return parsed.select(
+        *_readings_of_period(F.col("doc.current"), F.col("sensor_id"), keep),
+        F.col("doc.current.values").alias("values"),
+    )
+
+
+def explode_values(periods: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``values``: its name as ``metric``, its value as FLOAT.
+
+    A null or empty array gives no row; a null element gives nulls.
+    """
+    exploded = periods.select(*keep, "sensor_id", "from_time", "until_time", F.explode("values").alias("e"))
+    return _values_to_readings(exploded, keep)
+
+
 def flatten_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One reading per element of ``current.values`` of every message row.
 
@@ -80,20 +106,10 @@ def flatten_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     non-JSON bodies, a missing ``current`` and null, empty or non-array
     ``values`` give no row; a null element gives a row with null metric and
     value.  ``keep`` names message columns (such as ``timestamp``,
-    ``partition`` and ``offset``) to carry along.
+    ``partition`` and ``offset``) to carry along.  The document is parsed
+    once per message however the readings are filtered afterwards.
     """
-    doc = parse_document(F.col("value"), schemas.document())
-    # Expanding the parsed period through a one-element array makes it a
-    # generator output: later filters on its times cannot be pushed below it,
-    # so the document is parsed once per message however the readings are
-    # filtered.
-    parsed = messages.select(*keep, sensor_id_from_key(F.col("key")).alias("sensor_id"),
-                             F.explode(F.array(doc["current"])).alias("c"))
-    periods = parsed.select(
-        *_readings_of_period(F.col("c"), F.col("sensor_id"), keep),
-        F.explode(F.col("c.values")).alias("e"),
-    )
-    return _values_to_readings(periods, keep)
+    return explode_values(select_current(parse_documents(messages, keep=keep), keep), keep)
 
 
 def history_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -71,6 +71,16 @@ def in_period(readings: DataFrame, start: str, end: str) -> Column:
     return cond
 
 
+def filter_metric(readings: DataFrame, metric: str) -> DataFrame:
+    """Readings of one metric, matched exactly (case-sensitive)."""
+    return readings.where(F.col("metric") == F.lit(metric))
+
+
+def filter_period(readings: DataFrame, start: str, end: str) -> DataFrame:
+    """Readings with ``start < from_time < end`` (both bounds exclusive)."""
+    return readings.where(in_period(readings, start, end))
+
+
 def report_readings(readings: DataFrame, metric: str, start: str, end: str) -> DataFrame:
     """Readings of one metric (exact name) with a finite value in ``(start, end)``.
 

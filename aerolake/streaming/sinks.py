@@ -23,6 +23,21 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def run_stream(rows: DataFrame, fmt: str, checkpoint: str, trigger: dict | None = None,
+               options: dict | None = None, output_mode: str = "append") -> StreamingQuery:
+    """Start a checkpointed stream into sink format ``fmt``.
+
+    ``trigger`` takes DataStreamWriter.trigger arguments, such as
+    ``{"processingTime": "30 minutes"}``; by default the stream processes all
+    available input and stops.  A restart on the same checkpoint resumes
+    after the last committed batch.
+    """
+    writer = rows.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return _trigger(writer, trigger).start()
+
+
 def write_console(readings: DataFrame, checkpoint: str, trigger: dict | None = None,
                   rows: int = 20) -> StreamingQuery:
     """Print every micro-batch to the console in append mode."""
@@ -95,9 +110,15 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
 
 
-def read_archive(spark: SparkSession, path: str, schema=schemas.READINGS) -> DataFrame:
-    """Read a JSON Lines archive back as typed readings."""
-    return spark.read.schema(schema).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
+def read_archive(spark: SparkSession, table_or_path: str, schema=schemas.READINGS) -> DataFrame:
+    """Typed readings of an archive: a registered table name, or a JSON Lines folder.
+
+    ``schema`` may follow another layout, such as the older archiver's
+    text columns.
+    """
+    if "/" not in table_or_path and ":" not in table_or_path and spark.catalog.tableExists(table_or_path):
+        return spark.table(table_or_path)
+    return spark.read.schema(schema).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(table_or_path)
 
 
 def register_archive(spark: SparkSession, database: str, table: str, path: str,
