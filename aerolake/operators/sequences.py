@@ -70,3 +70,59 @@ def with_run_start(df: DataFrame, keys: Sequence[str], order: str, is_start: str
     return joined.withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry"))).drop(
         _CHUNK, "_in_chunk", "_carry"
     )
+
+
+def with_runs(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], breaks, chunk: Column,
+              out: str = "run_start") -> DataFrame:
+    """Add ``out``: the ``order`` value of the first row of the row's run.
+
+    A row starts a new run when it is a group's first row or when
+    ``breaks(prev, cur)`` is true, where both are structs of ``order`` and
+    ``cols`` for the previous and the current row.  One chunked pass: inside
+    a chunk the predecessor comes from ``lag``; for a chunk's first row it
+    comes from the previous chunk's last row in a per-chunk summary, which
+    is aggregated from the already partitioned window output and also carries
+    the latest run start into later chunks.  ``order`` must be unique within
+    a group.
+    """
+    keys = list(keys)
+    fields = [order, *cols]
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(order)
+    row = F.struct(*[F.col(c) for c in fields])
+    inner = df.withColumn(_CHUNK, chunk).withColumn("_row", row).withColumn("_rn", F.row_number().over(w))
+    inner = inner.withColumn(
+        "_inner_start", F.when((F.col("_rn") > 1) & breaks(F.lag("_row").over(w), F.col("_row")), F.col(order))
+    ).withColumn("_in_chunk", F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = inner.groupBy(*keys, _CHUNK).agg(
+        F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.max("_inner_start").alias("_inner_max")
+    )
+    ws = Window.partitionBy(*keys).orderBy(_CHUNK)
+    before = F.lag("_last").over(ws)
+    first_start = F.when(before.isNull() | breaks(before, F.col("_first")), F.col("_first")[order])
+    summary = summary.withColumn("_first_start", first_start)
+    latest = F.coalesce(F.col("_inner_max"), F.col("_first_start"))
+    summary = summary.select(
+        *keys, _CHUNK, "_first_start", F.max(latest).over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
+    joined = inner.join(summary, [*keys, _CHUNK])
+    run = F.coalesce(F.col("_in_chunk"), F.col("_first_start"), F.col("_carry"))
+    return joined.withColumn(out, run).drop(
+        _CHUNK, "_row", "_rn", "_inner_start", "_in_chunk", "_first_start", "_carry"
+    )
+
+
+def with_value_runs(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column,
+                    out: str = "run_start") -> DataFrame:
+    """Runs of equal ``value``: a row starts a run when its value differs from its predecessor's."""
+    return with_runs(df, keys, order, [value], lambda prev, cur: prev[value] != cur[value], chunk, out)
+
+
+def with_gap_runs(df: DataFrame, keys: Sequence[str], order: str, gap: Column, chunk: Column,
+                  out: str = "run_start", step=None) -> DataFrame:
+    """Sessions: a row starts a run when it follows its predecessor by more than ``gap``.
+
+    ``step(prev, cur)`` gives the distance between two ``order`` values; by
+    default the difference in microseconds of two timestamps.
+    """
+    step = step or (lambda a, b: F.unix_micros(b) - F.unix_micros(a))
+    return with_runs(df, keys, order, [], lambda prev, cur: step(prev[order], cur[order]) > gap, chunk, out)

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.operators.sequences import day_chunk, with_previous, with_run_start
+from aerolake.operators.sequences import day_chunk, with_gap_runs, with_previous, with_value_runs
 from aerolake.operators.sites import label_sites
 from aerolake.sources.tables import broadcast_if_small
 
@@ -234,9 +234,7 @@ def stuck_values(clean: DataFrame, min_points: int = 6) -> DataFrame:
     """
     keys = ["sensor_id", "metric"]
     series = clean.groupBy(*keys, "from_time").agg(F.max("value").alias("value"))
-    prev = with_previous(series, keys, "from_time", ["value"], day_chunk(F.col("from_time")))
-    flagged = prev.withColumn("_start", F.col("prev_value").isNull() | (F.col("prev_value") != F.col("value")))
-    runs = with_run_start(flagged, keys, "from_time", "_start", day_chunk(F.col("from_time")), "run_start")
+    runs = with_value_runs(series, keys, "from_time", "value", day_chunk(F.col("from_time")), "run_start")
     agg = runs.groupBy(*keys, "run_start").agg(
         F.max("from_time").alias("run_end"), F.count(F.lit(1)).cast("int").alias("points"), F.max("value").alias("value")
     )
@@ -262,12 +260,8 @@ def sensor_sessions(keyed: DataFrame, timeout_seconds: int = 7200) -> DataFrame:
     stamps = keyed.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id", "timestamp").agg(
         F.count(F.lit(1)).alias("n")
     )
-    prev = with_previous(stamps, ["sensor_id"], "timestamp", [], day_chunk(F.col("timestamp")))
-    step = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    flagged = prev.withColumn(
-        "_start", F.col("prev_timestamp").isNull() | (step > F.lit(int(timeout_seconds) * 1_000_000))
-    )
-    runs = with_run_start(flagged, ["sensor_id"], "timestamp", "_start", day_chunk(F.col("timestamp")), "session_start")
+    runs = with_gap_runs(stamps, ["sensor_id"], "timestamp", F.lit(int(timeout_seconds) * 1_000_000),
+                         day_chunk(F.col("timestamp")), "session_start")
     return runs.groupBy("sensor_id", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.sum("n").alias("messages")
     )
