@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.plans.common import table
+from aerolake.schemas import READINGS
 from aerolake.session import prepare, run_folder
 from aerolake.sources.messages import read_landed
 from aerolake.sources.tables import table_path
@@ -37,7 +38,7 @@ def console_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Print every micro-batch of readings; return the union of what was printed."""
     root = run_folder(spark, "console")
     _run(jobs.console_readings_kept(message_stream(spark, folder), f"{root}/printed", f"{root}/checkpoint"))
-    return sinks.read_batch_log(spark, f"{root}/printed").drop("batch_id")
+    return sinks.read_batch_log(spark, f"{root}/printed", READINGS).drop("batch_id")
 
 
 def archive_readings_stream(spark: SparkSession, folder: str, archive: str | None = None,
@@ -123,7 +124,7 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "quarantine")
     _run(jobs.quarantine_split(message_stream(spark, folder), f"{root}/readings", f"{root}/quarantine",
                                f"{root}/checkpoint"))
-    return sinks.read_batch_log(spark, f"{root}/quarantine").drop("batch_id")
+    return sinks.read_batch_log(spark, f"{root}/quarantine", jobs.QUARANTINE_LOG).drop("batch_id")
 
 
 def upsert_latest_readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators import sites as S
@@ -71,10 +72,38 @@ def hourly_means(messages: DataFrame, table: str, checkpoint: str, trigger: dict
 
 
 HOURLY_KEYS = ("sensor_id", "metric", "hour")
+HOURLY_LOG = T.StructType([
+    T.StructField("sensor_id", T.IntegerType()), T.StructField("metric", T.StringType()),
+    T.StructField("hour", T.TimestampType()), T.StructField("readings", T.LongType()),
+    T.StructField("total", T.DoubleType()),
+])
+LATEST_LOG = T.StructType([
+    T.StructField("sensor_id", T.IntegerType()), T.StructField("metric", T.StringType()),
+    T.StructField("from_time", T.TimestampType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("value", T.FloatType()), T.StructField("until_time", T.TimestampType()),
+])
+UPSERT_LOG = T.StructType([
+    T.StructField("sensor_id", T.IntegerType()), T.StructField("from_time", T.TimestampType()),
+    T.StructField("metric", T.StringType()), T.StructField("until_time", T.TimestampType()),
+    T.StructField("value", T.FloatType()), T.StructField("version", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+])
+QUARANTINE_LOG = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()), T.StructField("reason", T.StringType()),
+])
+
+
+def report_log_schema(sites_count: int) -> T.StructType:
+    fields = [T.StructField("bucket", T.TimestampType())]
+    for i in range(sites_count):
+        fields += [T.StructField(f"t{i}", T.DecimalType(28, 2)), T.StructField(f"n{i}", T.LongType())]
+    return T.StructType(fields)
 
 
 def read_hourly_means(spark, table: str) -> DataFrame:
-    latest = sinks.latest_per_key(sinks.read_batch_log(spark, table), HOURLY_KEYS)
+    latest = sinks.latest_per_key(sinks.read_batch_log(spark, table, HOURLY_LOG), HOURLY_KEYS)
     return latest.select(*HOURLY_KEYS, "readings", (F.col("total") / F.col("readings")).alias("mean"))
 
 
@@ -112,7 +141,7 @@ def latest_state(messages: DataFrame, table: str, checkpoint: str, trigger: dict
 
 
 def read_latest_state(spark, table: str) -> DataFrame:
-    log = sinks.read_batch_log(spark, table).drop("batch_id")
+    log = sinks.read_batch_log(spark, table, LATEST_LOG).drop("batch_id")
     merged = latest_by_version(log, ["sensor_id", "metric"], list(LATEST_ORDER), ["until_time"])
     return merged.select("sensor_id", "metric", "from_time", "until_time", "value")
 
@@ -144,8 +173,9 @@ def site_report(messages: DataFrame, sites, table: str, checkpoint: str, metric:
 def read_site_report(spark, table: str, report_sites: Sequence[str] = S.REPORT_SITES,
                      catch_all: str = S.CATCH_ALL) -> DataFrame:
     """The finished report from the stream's table: complete buckets, ordered."""
-    latest = sinks.latest_per_key(sinks.read_batch_log(spark, table), ["bucket"])
-    return S.complete_rows(latest, S.report_layout(report_sites, catch_all)).orderBy("bucket", "site")
+    layout = S.report_layout(report_sites, catch_all)
+    log = sinks.read_batch_log(spark, table, report_log_schema(len(layout)))
+    return S.complete_rows(sinks.latest_per_key(log, ["bucket"]), layout).orderBy("bucket", "site")
 
 
 def quarantine_split(messages: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
@@ -183,5 +213,5 @@ def upsert_readings(messages: DataFrame, table: str, checkpoint: str, trigger: d
 
 def read_upserted(spark, table: str) -> DataFrame:
     """The merged readings table: one row per sensor, start time and metric."""
-    log = sinks.read_batch_log(spark, table).drop("batch_id")
+    log = sinks.read_batch_log(spark, table, UPSERT_LOG).drop("batch_id")
     return merge_upserted(log).select("sensor_id", "from_time", "metric", "until_time", "value", "version")

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake import schemas
@@ -95,12 +97,18 @@ def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows of a per-batch log, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_batch_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows of a per-batch log, with their ``batch_id``.
+
+    A stream that saw no input wrote no batch; with ``schema`` given, its
+    log then reads as an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -145,3 +145,20 @@ def test_memory_table_and_console(spark, capsys):
     expected = spark_rows(common.readings(spark, folder))
     run(jobs.live_readings(read_landed(spark, f"{folder}/sensor_messages.parquet", streaming=True), "test_live"))
     assert_same_rows(spark_rows(spark.table("test_live")), expected)
+
+
+def test_streams_over_an_empty_topic_give_empty_tables(spark, scratch):
+    from aerolake import schemas
+
+    empty = os.path.join(scratch, "empty")
+    spark.createDataFrame([], schemas.MESSAGES).write.parquet(empty)
+    for start, read in (
+        (lambda s, ck: jobs.hourly_means(s, os.path.join(scratch, "h"), ck),
+         lambda: jobs.read_hourly_means(spark, os.path.join(scratch, "h"))),
+        (lambda s, ck: jobs.latest_state(s, os.path.join(scratch, "l"), ck),
+         lambda: jobs.read_latest_state(spark, os.path.join(scratch, "l"))),
+        (lambda s, ck: jobs.upsert_readings(s, os.path.join(scratch, "u"), ck),
+         lambda: jobs.read_upserted(spark, os.path.join(scratch, "u"))),
+    ):
+        run(start(stream(spark, empty), os.path.join(scratch, "ck", str(id(start)))))
+        assert read().count() == 0
