@@ -59,4 +59,14 @@ def poll_stream(spark: SparkSession, installations: DataFrame, fetch: Callable[[
             .trigger(processingTime=every).start())
 
 
-POLL_AND_PUBLISH_SQL = _polling.POLL_AND_PUBLISH_SQL
+# Reference SQL (DuckDB) of one poll round over the recorded responses.
+POLL_AND_PUBLISH_SQL = f"""
+SELECT r.response_id, r.sensor_id, {_polling.OK_SQL} AS ok,
+       CASE WHEN {_polling.OK_SQL} THEN encode(CAST(r.sensor_id AS VARCHAR)) END AS key,
+       CASE WHEN {_polling.OK_SQL} THEN encode(r.body) END AS value,
+       CASE WHEN {_polling.OK_SQL} THEN NULL
+            WHEN r.http_status IS NULL THEN 'transport error: ' || coalesce(r.error, 'no response')
+            WHEN r.http_status <> 200 THEN 'http status ' || CAST(r.http_status AS VARCHAR)
+            ELSE 'response body is not a JSON object' END AS error
+FROM ({_polling.RESPONSES_SQL}) r JOIN installations i ON i.sensor_id = r.sensor_id AND i.active
+"""

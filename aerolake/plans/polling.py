@@ -23,18 +23,18 @@ def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return P.response_quarantine(table(spark, folder, "api_responses"))
 
 
-_RESPONSES = """
+RESPONSES_SQL = """
 SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS doc FROM api_responses
 """
-_OK = "coalesce(http_status = 200 AND json_type(doc) = 'OBJECT', false)"
+OK_SQL = "coalesce(http_status = 200 AND json_type(doc) = 'OBJECT', false)"
 
 # Reference SQL (DuckDB) of the polling jobs.
 POLL_ERROR_SUMMARY_SQL = f"""
 SELECT sensor_id, CAST(requested_at AS DATE) AS day, count(*) AS requests,
-       count(*) FILTER ({_OK}) AS ok, count(*) FILTER (http_status = 200 AND NOT {_OK}) AS bad_body,
+       count(*) FILTER ({OK_SQL}) AS ok, count(*) FILTER (http_status = 200 AND NOT {OK_SQL}) AS bad_body,
        count(*) FILTER (http_status IS NOT NULL AND http_status <> 200) AS http_error,
        count(*) FILTER (http_status IS NULL) AS transport_error, avg(elapsed_ms) AS mean_elapsed_ms
-FROM ({_RESPONSES}) GROUP BY 1, 2
+FROM ({RESPONSES_SQL}) GROUP BY 1, 2
 """
 
 RESPONSE_QUARANTINE_SQL = f"""
@@ -42,22 +42,11 @@ SELECT * FROM (
   SELECT response_id, sensor_id, CASE
     WHEN http_status IS NULL THEN 'transport_error'
     WHEN http_status <> 200 THEN 'http_error'
-    WHEN NOT {_OK} THEN 'not_json'
+    WHEN NOT {OK_SQL} THEN 'not_json'
     WHEN json_type(doc -> 'current') IS DISTINCT FROM 'OBJECT' THEN 'no_current'
     WHEN json_type(doc -> 'current' -> 'values') IS DISTINCT FROM 'ARRAY'
          OR json_array_length(doc -> 'current' -> 'values') = 0 THEN 'no_values'
   END AS reason
-  FROM ({_RESPONSES}))
+  FROM ({RESPONSES_SQL}))
 WHERE reason IS NOT NULL
 """
-
-POLL_AND_PUBLISH_SQL = f"""
-SELECT r.response_id, r.sensor_id, {_OK} AS ok,
-       CASE WHEN {_OK} THEN encode(CAST(r.sensor_id AS VARCHAR)) END AS key,
-       CASE WHEN {_OK} THEN encode(r.body) END AS value,
-       CASE WHEN {_OK} THEN NULL
-            WHEN r.http_status IS NULL THEN 'transport error: ' || coalesce(r.error, 'no response')
-            WHEN r.http_status <> 200 THEN 'http status ' || CAST(r.http_status AS VARCHAR)
-            ELSE 'response body is not a JSON object' END AS error
-FROM ({_RESPONSES}) r JOIN installations i ON i.sensor_id = r.sensor_id AND i.active
-"""

@@ -90,8 +90,3 @@ SELECT *, CASE WHEN json_type(doc -> 'current') = 'OBJECT' THEN doc -> 'current'
               THEN decode(value)::JSON END AS doc
   FROM sensor_messages)
 """
-
-DEDUPE_READINGS_SQL = f"""
-SELECT sensor_id, from_time, until_time, metric, value, count(*) AS copies
-FROM ({FLATTEN_READINGS_SQL}) GROUP BY ALL
-"""

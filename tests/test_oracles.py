@@ -39,7 +39,7 @@ CASES = {
     "sensor_latest_values": (stats.sensor_latest_values, stats.SENSOR_LATEST_VALUES_SQL),
     "top_sensors_by_messages": (stats.top_sensors_by_messages, stats.TOP_SENSORS_BY_MESSAGES_SQL),
     "sensor_sessions": (stats.sensor_sessions, stats.SENSOR_SESSIONS_SQL),
-    "dedupe_readings": (quality.dedupe_readings, readings_plan.DEDUPE_READINGS_SQL),
+    "dedupe_readings": (quality.dedupe_readings, quality.DEDUPE_READINGS_SQL),
     "message_quarantine": (quality.message_quarantine, quality.MESSAGE_QUARANTINE_SQL),
     "message_quality_daily": (quality.message_quality_daily, quality.MESSAGE_QUALITY_DAILY_SQL),
     "duplicate_messages": (quality.duplicate_messages, quality.DUPLICATE_MESSAGES_SQL),
