@@ -43,7 +43,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
     for c in carried:
         inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
     last = F.max(F.struct(*[F.col(c) for c in carried])).alias("_last")
-    summary = chunked.groupBy(*keys, _CHUNK).agg(last)
+    # Aggregated from the window output, which is already partitioned by
+    # group and chunk, so the summary needs no shuffle of its own.
+    summary = inner.groupBy(*keys, _CHUNK).agg(last)
     ws = Window.partitionBy(*keys).orderBy(_CHUNK)
     summary = summary.select(*keys, _CHUNK, F.lag("_last").over(ws).alias("_prev_last"))
     joined = inner.join(summary, [*keys, _CHUNK], "left")
@@ -63,7 +65,7 @@ def with_run_start(df: DataFrame, keys: Sequence[str], order: str, is_start: str
     start_value = F.when(F.col(is_start), F.col(order))
     w = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = chunked.withColumn("_in_chunk", F.max(start_value).over(w))
-    summary = chunked.groupBy(*keys, _CHUNK).agg(F.max(start_value).alias("_chunk_start"))
+    summary = inner.groupBy(*keys, _CHUNK).agg(F.max(start_value).alias("_chunk_start"))
     ws = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, _CHUNK, F.max("_chunk_start").over(ws).alias("_carry"))
     joined = inner.join(summary, [*keys, _CHUNK], "left")
