@@ -166,3 +166,18 @@ FROM ({FLATTEN_READINGS_SQL}) r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT)
 WHERE r.metric = 'PM25' AND r.from_time > TIMESTAMP '{S.DAY_START}' AND r.from_time < TIMESTAMP '{S.DAY_END}'
 ORDER BY r.from_time
 """
+
+# Reference SQL (DuckDB): the PM2.5 report's buckets with their minute labels.
+REPORT_TIME_LABELS_SQL = f"""
+SELECT DISTINCT bucket, strftime(bucket, '%Y-%m-%d %H:%M') AS label FROM ({COMPARE_PM25_SQL}) ORDER BY bucket
+"""
+
+# Reference SQL (DuckDB): buckets of the long-form matrix that lack an observed site.
+INCOMPLETE_BUCKETS_SQL = f"""
+WITH m AS ({PIVOT_SITES_SQL}),
+s AS (SELECT list_sort(list(DISTINCT site)) AS all_sites FROM m),
+b AS (SELECT bucket, list(DISTINCT site) AS present FROM m GROUP BY bucket)
+SELECT bucket, CAST(len(present) AS INTEGER) AS present_sites,
+       list_sort(list_filter(all_sites, lambda x: NOT list_contains(present, x))) AS missing_sites
+FROM b CROSS JOIN s WHERE len(present) < len(all_sites)
+"""

@@ -21,6 +21,8 @@ CASES = {
     "pivot_sites": (reports.pivot_sites, reports.PIVOT_SITES_SQL),
     "label_sites": (reports.label_sites, reports.LABEL_SITES_SQL),
     "ordered_series": (reports.ordered_series, reports.ORDERED_SERIES_SQL),
+    "report_time_labels": (reports.report_time_labels, reports.REPORT_TIME_LABELS_SQL),
+    "incomplete_buckets": (reports.incomplete_buckets, reports.INCOMPLETE_BUCKETS_SQL),
     "hourly_sensor_stats": (stats.hourly_sensor_stats, stats.HOURLY_SENSOR_STATS_SQL),
     "daily_site_stats": (stats.daily_site_stats, stats.DAILY_SITE_STATS_SQL),
     "diurnal_site_profile": (stats.diurnal_site_profile, stats.DIURNAL_SITE_PROFILE_SQL),
@@ -91,7 +93,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 REPORTS = ["compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity", "compare_pm10",
-           "pivot_sites", "ordered_series"]
+           "pivot_sites", "ordered_series", "report_time_labels", "incomplete_buckets"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
