@@ -35,23 +35,25 @@ def test_compaction_partitions_by_day_and_replaces_on_rerun(spark, scratch):
 def test_watermark_drops_rows_older_than_the_watermark(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
-    # Periods invented for the test: the third file is far behind the watermark.
+    # Periods invented for the test: the third file's 10:30 period is behind the watermark.
     batches = [
         [("1", one_value(1.0, since="2021-05-22T10:10:00Z")), ("1", one_value(3.0, since="2021-05-22T10:20:00Z"))],
         [("1", one_value(5.0, since="2021-05-22T16:00:00Z"))],
         [("1", one_value(7.0, since="2021-05-22T10:30:00Z")), ("1", one_value(9.0, since="2021-05-22T20:00:00Z"))],
     ]
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for i, items in enumerate(batches):
         spark.createDataFrame(message_rows(items), schemas.MESSAGES).coalesce(1).write.parquet(
             os.path.join(src, f"b{i}"))
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    for i in range(3):
-        stream = read_landed(spark, os.path.join(src, f"b{i}"), streaming=True)
-        q = jobs.watermarked_windows(stream, out, os.path.join(ck, str(i)))
+        stream = read_landed(spark, os.path.join(src, "*"), streaming=True)
+        q = jobs.watermarked_windows(stream, out, ck)
         q.awaitTermination()
-    rows = spark.read.parquet(out).collect()
-    ten = [r for r in rows if r.window_start == dt.datetime(2021, 5, 22, 10)]
-    assert len(ten) <= 1
+        assert q.exception() is None
+    rows = sorted((r.window_start, r.sensor_id, r.metric, r.readings, r.mean) for r in spark.read.parquet(out).collect())
+    assert rows == [
+        (dt.datetime(2021, 5, 22, 10), 1, "PM25", 2, 2.0),
+        (dt.datetime(2021, 5, 22, 16), 1, "PM25", 1, 5.0),
+    ]
 
 
 def test_console_stream_prints_every_batch(spark, capsys):
