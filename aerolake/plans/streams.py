@@ -77,9 +77,17 @@ def compact_archive_by_day(spark: SparkSession, folder: str, output: str | None
 
 
 def compact_by_day(readings: DataFrame, output: str) -> None:
-    """Write readings as Parquet partitioned by the date of ``from_time``; a rerun replaces it."""
+    """Write readings as Parquet partitioned by the date of ``from_time``; a rerun replaces it.
+
+    Range partitioning on (day, sensor, time) gives each task a contiguous
+    slice: a day is written by few tasks, a very busy day is split over
+    several, and rows sorted by sensor and time give tight Parquet min/max
+    statistics for filter pushdown.
+    """
+    order = ["day", "sensor_id", "from_time"]
     (readings.withColumn("day", F.to_date("from_time"))
-     .repartition("day")
+     .repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("day").parquet(output))
 
 
