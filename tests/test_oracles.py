@@ -93,7 +93,8 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 REPORTS = ["compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity", "compare_pm10",
-           "pivot_sites", "ordered_series", "report_time_labels", "incomplete_buckets"]
+           "pivot_sites", "ordered_series", "report_time_labels", "incomplete_buckets",
+           "nearest_sensor", "nearest_k_sensors", "sensor_neighbours", "point_latest_air"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -102,4 +103,5 @@ def test_reports_match_reference_sql_at_larger_scale(spark, name):
     path = data_dir("sf0.1")
     actual = spark_rows(job(spark, path))
     expected = sql_rows(duck(path), sql)
-    assert_same_rows(actual, expected, ordered=name in ORDERED and name != "ordered_series")
+    assert_same_rows(actual, expected, digits=DIGITS.get(name, 10),
+                     ordered=name in ORDERED and name != "ordered_series")
