@@ -129,18 +129,24 @@ def read_archive(spark: SparkSession, table_or_path: str, schema=schemas.READING
     return spark.read.schema(schema).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(table_or_path)
 
 
+# Column layout of archives written by this package.
+READINGS_COLUMNS_DDL = "sensor_id INT, from_time TIMESTAMP, until_time TIMESTAMP, metric STRING, value FLOAT"
+# Column layout of archives written with the older names, id and value kept as text.
+LEGACY_COLUMNS_DDL = "key STRING, fromTime TIMESTAMP, untilTime TIMESTAMP, name STRING, value STRING"
+
+
 def register_archive(spark: SparkSession, database: str, table: str, path: str,
-                     database_location: str | None = None) -> DataFrame:
-    """Declare a typed readings table over a JSON archive folder; files are not moved.
+                     database_location: str | None = None, columns: str = READINGS_COLUMNS_DDL) -> DataFrame:
+    """Declare a typed table over a JSON archive folder; files are not moved.
 
-    Creates the database when absent; a rerun changes nothing.  New files in
-    the folder become visible after the table is refreshed.
+    ``columns`` is the table's column list (DDL); the default is the readings
+    layout.  Creates the database when absent; a rerun changes nothing.  New
+    files in the folder become visible after the table is refreshed.
     """
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` "
-        "(sensor_id INT, from_time TIMESTAMP, until_time TIMESTAMP, metric STRING, value FLOAT) "
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
         f"USING json OPTIONS (timestampFormat '{ARCHIVE_TIME_FORMAT}') LOCATION '{path}'"
     )
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")

@@ -51,3 +51,21 @@ def test_fetch_failures_become_rows(spark, scratch):
     assert sorted(r.sensor_id for r in rows) == [1, 2]
     assert all(r.http_status is None and r.error for r in rows)
     assert all(isinstance(r.requested_at, dt.datetime) for r in rows)
+
+
+def test_register_archive_with_older_column_names(spark, scratch):
+    import json
+
+    folder = os.path.join(scratch, "older")
+    os.makedirs(folder)
+    # Lines in the older layout, invented for the test.
+    lines = [{"key": "9941", "fromTime": "2021-05-22 10:00:29", "untilTime": "2021-05-22 11:00:29",
+              "name": "PM25", "value": "12.5"},
+             {"key": "9002", "fromTime": "2021-05-22 10:00:00", "untilTime": "2021-05-22 11:00:00", "name": "PM1"}]
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    t = sinks.register_archive(spark, "tests_older", "current_data", folder, os.path.join(scratch, "db"),
+                               columns=sinks.LEGACY_COLUMNS_DDL)
+    rows = sorted(tuple(r) for r in t.collect())
+    assert rows == [("9002", dt.datetime(2021, 5, 22, 10), dt.datetime(2021, 5, 22, 11), "PM1", None),
+                    ("9941", dt.datetime(2021, 5, 22, 10, 0, 29), dt.datetime(2021, 5, 22, 11, 0, 29), "PM25", "12.5")]
