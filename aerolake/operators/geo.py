@@ -214,7 +214,9 @@ def point_pm25_estimate(points: DataFrame, installations: DataFrame, daily_means
     over: the estimate is then the mean of the zero-distance sensors.
     """
     near = within_radius(points, installations, radius_m)
-    means = broadcast_if_small(daily_means.select(F.col("sensor_id").cast("long").alias("sensor_id"), "m"))
+    # Derived per-sensor means: adaptive execution measures them after their
+    # shuffle and broadcasts them when they fit, without a separate count.
+    means = daily_means.select(F.col("sensor_id").cast("long").alias("sensor_id"), "m")
     used = near.join(means, "sensor_id")
     w = F.lit(1.0) / F.pow(F.col("distance_m"), 2)
     agg = used.groupBy("point_id").agg(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from aerolake.operators.sequences import day_chunk, with_gap_runs, with_previous, with_value_runs
 from aerolake.operators.sites import label_sites
-from aerolake.sources.tables import broadcast_if_small
 
 STANDARD_METRICS = ("PM1", "PM25", "PM10", "PRESSURE", "HUMIDITY", "TEMPERATURE")
 # Daily limits per metric, as the documents' 24-hour standards carry them.
@@ -220,7 +219,10 @@ def spike_outliers(clean: DataFrame, threshold: float = 4.0) -> DataFrame:
     stats = clean.groupBy("sensor_id", "metric").agg(
         F.avg(_dbl()).alias("mean"), F.stddev_pop(_dbl()).alias("stddev")
     ).where(F.col("stddev") > 0)
-    joined = clean.join(broadcast_if_small(stats), ["sensor_id", "metric"])
+    # The statistics are derived, so counting them would rerun the whole
+    # pipeline; adaptive execution measures them after their shuffle and
+    # broadcasts them when they fit.
+    joined = clean.join(stats, ["sensor_id", "metric"])
     z = (_dbl() - F.col("mean")) / F.col("stddev")
     return joined.select(
         "sensor_id", "from_time", "until_time", "metric", "value", "mean", "stddev", z.alias("z")
