@@ -34,8 +34,10 @@ CATCH_ALL = "other"
 # summation order.
 _CENTS = "decimal(18,2)"
 
-# Upper bound on the distinct site labels a report may lay out side by side.
+# Upper bounds on the distinct site labels a report collects, and on those it
+# lays out as columns of a wide table (one aggregate per column).
 MAX_SITES = 10_000
+MAX_WIDE_SITES = 1_000
 
 
 def site_table(sites: DataFrame) -> DataFrame:
@@ -181,15 +183,15 @@ def pivot_sites(readings: DataFrame, sites: DataFrame, metric: str = "PM25",
     return sums.select("bucket", "site", _mean(F.col("total"), F.col("n")).alias("value"))
 
 
-def observed_sites(matrix: DataFrame) -> list[str]:
+def observed_sites(matrix: DataFrame, limit: int = MAX_SITES) -> list[str]:
     """Distinct site labels of a report, sorted by code point.
 
     The label set is bounded by the sites table; it is collected like the
-    column values of a pivot, and refused above ``MAX_SITES``.
+    column values of a pivot, and refused above ``limit``.
     """
-    labels = [r[0] for r in matrix.select("site").distinct().limit(MAX_SITES + 1).collect()]
-    if len(labels) > MAX_SITES:
-        raise ValueError(f"more than {MAX_SITES} site labels; too many to lay out")
+    labels = [r[0] for r in matrix.select("site").distinct().limit(limit + 1).collect()]
+    if len(labels) > limit:
+        raise ValueError(f"more than {limit} site labels; too many to lay out")
     return sorted(labels, key=lambda s: s.encode("utf-8"))
 
 
@@ -214,7 +216,7 @@ def site_matrix_wide(matrix: DataFrame) -> DataFrame:
     Columns are the observed labels in code-point order; buckets where some
     site has no value are dropped, and rows are ordered by bucket.
     """
-    labels = observed_sites(matrix)
+    labels = observed_sites(matrix, MAX_WIDE_SITES)
     wide = matrix.groupBy("bucket").agg(*[
         F.max(F.when(F.col("site") == F.lit(s), F.col("value"))).alias(s) for s in labels
     ])
