@@ -162,3 +162,20 @@ def test_streams_over_an_empty_topic_give_empty_tables(spark, scratch):
     ):
         run(start(stream(spark, empty), os.path.join(scratch, "ck", str(id(start)))))
         assert read().count() == 0
+
+
+def test_site_report_state_survives_restarts(spark, staged, scratch):
+    sites = common.table(spark, data_dir("sf0.01"), "sites")
+    table = os.path.join(scratch, "table")
+    whole = restart_twice(spark, staged, "report", lambda s, ck: jobs.site_report(
+        s, sites, table, ck, start="2021-04-01 00:00:00", end="2021-07-01 00:00:00"), scratch)
+    layout = S.report_layout(S.REPORT_SITES, S.CATCH_ALL)
+    log = sinks.read_batch_log(spark, table, jobs.report_log_schema(len(layout)))
+    got = sinks.latest_per_key(log, ["bucket"])
+    picked = S.report_readings(R.flatten_readings(spark.read.parquet(whole)), "PM25",
+                               "2021-04-01 00:00:00", "2021-07-01 00:00:00")
+    labelled = S.report_labels(S.label_sites(picked, sites), S.REPORT_SITES, S.CATCH_ALL)
+    expected = S.wide_sums(S.bucket_values(labelled), layout)
+    rows = spark_rows(got.select(*expected.columns))
+    assert len(rows) > 0
+    assert_same_rows(rows, spark_rows(expected))
