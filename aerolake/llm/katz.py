@@ -26,20 +26,61 @@ from aerolake.sources.tables import read_table
 
 DISCOUNTED = 5
 WORD_BITS = 22
-FREQUENT_PAIRS = 1 << 21
+FREQUENT_PAIRS = 1 << 20
+TEXTS = 1000
 SMOOTHING = 0.1
-END = np.uint64(xxhash.xxh64_intdigest(b"")).view(np.int64)
+END = 0
+BLOCK = 1 << 17
+# A random number for each byte of a word, the same for both cases; zero for white space.
+BYTES = np.array([0 if b in b" \t\n\v\f\r" else xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
 WORD_KIND, PAIR_KIND, TEXT_KIND = 0, 1, 2
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' tokens as 64-bit hashes, each text closed by ``END``, and where each text ends."""
-    hashed = []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        hashed += [np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64), [END]]
-    sizes = np.array([len(h) for h in hashed], np.int64).reshape(-1, 2).sum(1)
-    return np.concatenate(hashed) if hashed else np.zeros(0, np.int64), np.cumsum(sizes)
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some UTF-8 text start, and their 64-bit hashes, A-Z counting as lower case.
+
+    The text must end with white space.  It is hashed in blocks that fit a
+    processor's cache, each cut where a word begins.
+    """
+    gap = BYTES[data] == 0
+    starts = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
+    ends = np.flatnonzero(gap & np.r_[False, ~gap[:-1]])
+    if not len(starts):
+        return starts, np.zeros(0, np.int64)
+    powers = np.full((ends - starts).max() + 1, 0x9E3779B97F4A7C15, np.uint64).cumprod()
+    hashes, first = [], 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK)))
+        begin, end = starts[first], ends[last - 1]
+        own = starts[first:last] - begin
+        within = np.arange(end - begin) - np.repeat(own, np.diff(np.r_[own, end - begin]))
+        hashes.append(np.add.reduceat(BYTES[data[begin:end]] * powers[np.minimum(within, len(powers) - 1)], own))
+        first = last
+    mixed = np.concatenate(hashes)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return starts, (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+
+
+def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' tokens, each text closed by an end.
+
+    Returns the sorted 64-bit hashes of the distinct tokens, each token's
+    place among them, and where each text ends.
+    """
+    encoded = [(t or "").encode() for t in texts]
+    closed = np.cumsum([len(e) + 1 for e in encoded])
+    starts, words = hash_words(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
+    sizes = np.searchsorted(starts, closed)
+    distinct, numbers = np.unique(np.insert(words, sizes, END), return_inverse=True)
+    return distinct, numbers, sizes + np.arange(1, len(sizes) + 1)
+
+
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of at most ``TEXTS`` rows."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield batch.iloc[at:at + TEXTS]
 
 
 @dataclass
@@ -133,8 +174,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     learnt = docs.where(training).select(F.col(text).alias("text"))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield summed(tokens(batch["text"])[0])
+        for batch in slices(batches):
+            hashes, numbers, _ = tokens(batch["text"])
+            yield pd.DataFrame({"key": hashes, "n": np.bincount(numbers, minlength=len(hashes))})
 
     words = stored(learnt.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     total, distinct, *seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
@@ -145,9 +187,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     listed = spark.sparkContext.broadcast(common)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes, ends = tokens(batch["text"])
-            keys = pair_keys(listed.value.find(hashes), ends, end_word)
+        for batch in slices(batches):
+            hashes, numbers, ends = tokens(batch["text"])
+            keys = pair_keys(listed.value.find(hashes)[numbers], ends, end_word)
             yield summed(keys[keys >= 0])
 
     seen_pairs = Observation("pairs")
@@ -188,36 +230,36 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     top_pairs, lowest_pair = most_frequent(pairs, FREQUENT_PAIRS)
     frequent = spark.sparkContext.broadcast(Lookup(top_pairs.keys, pair_gains(top_pairs.keys, top_pairs.values)))
     rarer = pairs.where(F.col("n") < lowest_pair)
-    rarer_filter = spark.sparkContext.broadcast(key_filters(rarer, found="true")["found"])
+    pair_filter = spark.sparkContext.broadcast(key_filters(pairs, seen="true")["seen"])
 
     def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums for each text, and one for each word or pair that is still to be looked up."""
         known_words, known_pairs = listed.value, frequent.value
-        for batch in batches:
-            hashes, ends = tokens(batch["text"])
-            if not len(hashes):
-                continue
+        for batch in slices(batches):
+            hashes, numbers, ends = tokens(batch["text"])
             begins = np.r_[0, ends[:-1]]
             text_of = np.repeat(np.arange(len(ends)), ends - begins)
-            place = known_words.find(hashes)
-            counts = np.where(place >= 0, known_words.values[place] if len(known_words.keys) else 0, 0)
+            # Everything that depends on a word alone is worked out once for each distinct word.
+            places = known_words.find(hashes)
+            counts = np.where(places >= 0, known_words.values[places] if len(known_words.keys) else 1, 1)
+            base = np.where(places >= 0, np.log10(counts + SMOOTHING), 0)[numbers]
+            score = np.where(places >= 0, word_scores(counts), 0)[numbers]
+            place = places[numbers]
             before = np.r_[end_word, place[:-1]]
             before[ends[:-1]] = end_word
-            score = np.where(place >= 0, word_scores(np.maximum(counts, 1)), 0) + weights.value[before]
-            base = np.where(place >= 0, np.log10(counts + SMOOTHING), 0)
+            score += weights.value[before]
             keys = pair_keys(place, ends, end_word)
-            at = known_pairs.find(keys)
-            score += np.where(at >= 0, known_pairs.values[at] if len(known_pairs.keys) else 0, 0)
+            seen = np.flatnonzero(passes(pair_filter.value, keys) & (keys >= 0))
+            at = known_pairs.find(keys[seen])
+            score[seen[at >= 0]] += known_pairs.values[at[at >= 0]]
+            open_pairs = seen[at < 0]
             sums = pd.DataFrame({"kind": TEXT_KIND, "key": np.arange(len(ends)), "text": np.arange(len(ends)),
                                  "n": ends - begins, "known": np.add.reduceat((place >= 0).astype(np.int64), begins),
                                  "base": np.add.reduceat(base, begins), "score": np.add.reduceat(score, begins)})
-            open_pairs = np.flatnonzero((keys >= 0) & (at < 0))
-            open_pairs = open_pairs[passes(rarer_filter.value, keys[open_pairs])]
-            rows = [sums]
-            for kind, which, what in ((WORD_KIND, np.flatnonzero(place < 0), hashes), (PAIR_KIND, open_pairs, keys)):
-                wanted = pd.DataFrame({"text": text_of[which], "key": what[which]})
-                rows.append(wanted.groupby(["text", "key"], as_index=False).size().rename(columns={"size": "n"})
-                            .assign(kind=kind, known=0, base=0.0, score=0.0))
+            rare = np.flatnonzero(place < 0)
+            rows = [sums, *(pd.DataFrame({"kind": kind, "key": key, "text": text_of[which], "n": 1, "known": 0, "base": 0.0,
+                                          "score": 0.0})
+                            for kind, which, key in ((WORD_KIND, rare, hashes[numbers[rare]]), (PAIR_KIND, open_pairs, keys[open_pairs])))]
             result = pd.concat(rows, ignore_index=True)
             result["doc"] = batch["doc"].to_numpy()[result.pop("text").to_numpy()]
             yield result[["doc", "kind", "key", "n", "known", "base", "score"]]

@@ -25,24 +25,27 @@ from aerolake.sources.tables import read_table
 LENGTH = 100
 GRAM = 32
 SPAN = LENGTH - GRAM + 1
+# Bytes hashed at a time, few enough for a processor's cache, and bytes of pieces compared at a time.
+SCANNED = 1 << 18
 BUFFER = 1 << 22
 POSITION_BITS = 24
-CROWDED = 2000
+# Pieces of one anchor that fit into the buffer.
+CROWDED = BUFFER // (LENGTH + SPAN)
 PIECES = "anchor long, doc long, start long, piece binary"
 RANGES = "doc long, start long, end long"
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of the ``GRAM`` bytes from each position on, built by doubling."""
-    mix, step = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-    h = (data.astype(np.uint64) + np.uint64(1)) * mix
-    h ^= h >> np.uint64(29)
-    n = 1
-    while n < GRAM:
-        right = h[n:]
-        h = (h[:-n] * step + (right ^ (right >> np.uint64(32)))) * mix
-        h ^= h >> np.uint64(31)
-        n *= 2
+def gram_hashes(data: bytes) -> np.ndarray:
+    """Hashes of the ``GRAM`` bytes from each position on, from the 8-byte words they consist of."""
+    words = np.empty(len(data) - 7, np.uint64)
+    for i in range(8):
+        words[i::8] = np.frombuffer(data, np.uint64, (len(data) - i) // 8, i)
+    h = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for i in range(0, GRAM, 8):
+        h += words[i:i + len(h)] * np.uint64(0x9E3779B97F4A7C15 + 2 * i * 0x632BE59BD9B4E019 & (1 << 64) - 1)
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(32)
     return h
 
 
@@ -53,7 +56,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     text, and number of strings.  A run is never longer than ``SPAN``, so equal
     strings are never in one run.  Strings don't cross texts.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    data = b"".join(texts)
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none
@@ -80,17 +83,17 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def buffers(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
-    """Deal documents into lists of at most about ``BUFFER`` bytes; longer ones in slices that overlap by a string."""
+    """Deal documents into lists of at most about ``SCANNED`` bytes; longer ones in slices that overlap by a string."""
     docs, offsets, texts, size = [], [], [], 0
     for batch in batches:
         for doc, text in zip(batch["doc"], batch["text"]):
             data = text.encode()
-            for at in range(0, max(1, len(data) - LENGTH + 1), BUFFER):
+            for at in range(0, max(1, len(data) - LENGTH + 1), SCANNED):
                 docs.append(doc)
                 offsets.append(at)
-                texts.append(data[at:at + BUFFER + LENGTH - 1])
+                texts.append(data[at:at + SCANNED + LENGTH - 1])
                 size += len(texts[-1])
-                if size >= BUFFER:
+                if size >= SCANNED:
                     yield docs, offsets, texts
                     docs, offsets, texts, size = [], [], [], 0
     if texts:
