@@ -103,12 +103,15 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
 
 
 def page_tree(found: list[tuple[tuple[str, ...], str, bool]]) -> list:
-    """A page as a wrapper of its own: nodes ``[symbol, text, optional, repeated, children]``."""
+    """A page as a wrapper of its own: nodes ``[symbol, text, optional, repeated, children]``.
+
+    Each text block counts as an element of its own kind: paragraphs are neighbours, not one.
+    """
     root = ["", None, False, False, []]
     open_nodes: list[tuple[str, list]] = []
     for path, text, linked in found:
         depth = 0
-        while depth < min(len(path), len(open_nodes)) and open_nodes[depth][0] == path[depth]:
+        while depth < min(len(path) - 1, len(open_nodes)) and open_nodes[depth][0] == path[depth]:
             depth += 1
         del open_nodes[depth:]
         for name in path[depth:]:
