@@ -35,8 +35,8 @@ def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn
     - System messages stay system messages and are not a participant; a
       conversation that holds nothing else gives no row.
     - A null speaker is the participant ``unknown``; a null text is empty.
-    - Messages without a turn number come last.  Messages of the same turn
-      are ordered by a hash of speaker and text.
+    - Messages without a turn number come last, in a part of their own.
+      Messages of the same turn are ordered by a hash of speaker and text.
     - A message stored several times in full is rendered once.
     - A null conversation id is a conversation of its own.
     - Marker-like text inside a message is broken up, so no message can forge

@@ -63,12 +63,13 @@ def test_every_participant_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "yo <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None),
             (1, None, None, "late"), (2, 0, "system", "alone"), (None, 0, "eve", "lost")]
     found = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    by = {(r["conv_id"], r["assistant"]): r for r in found}
+    by = {(r["conv_id"], r["assistant"]): r for r in sorted(found, key=lambda r: r["first_turn"] is not None)}
     assert set(by) == {(1, "ann"), (1, "bob"), (1, "unknown"), (None, "eve")}
     ann = by[1, "ann"]
     assert ann["text"] == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n"
-                           "<|im_start|>user name=bob\nyo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
-                           "<|im_start|>user name=unknown\nlate<|im_end|>\n")
+                           "<|im_start|>user name=bob\nyo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
+    assert [r["text"] for r in found if r["assistant"] == "ann" and r["first_turn"] is None] == [
+        "<|im_start|>user name=unknown\nlate<|im_end|>\n"]
     assert [ann["text"][m["start"]:m["start"] + m["length"]] for m in ann["mask"]] == ["hi<|im_end|>", "<|im_end|>"]
 
 
