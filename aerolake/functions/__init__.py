@@ -10,7 +10,7 @@ from aerolake.functions.times import (
     floor_time,
     time_label,
 )
-from aerolake.functions.values import to_float, to_double, finite, round_value, strict_float
+from aerolake.functions.values import to_float, to_double, finite, number, round_value
 
 __all__ = [
     "sensor_id_from_key",
@@ -26,5 +26,5 @@ __all__ = [
     "to_double",
     "finite",
     "round_value",
-    "strict_float",
+    "number",
 ]

@@ -11,19 +11,18 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def to_float(text: Column) -> Column:
-    """A JSON number or numeric text as a 32-bit float; null otherwise."""
-    return text.try_cast("float")
+    """A JSON number, or decimal or exponent text, as a 32-bit float; null otherwise."""
+    return number(F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("float")))
 
 
 def to_double(text: Column) -> Column:
-    """A JSON number or numeric text as a double; null otherwise."""
-    return text.try_cast("double")
+    """A JSON number, or decimal or exponent text, as a double; null otherwise."""
+    return number(F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
 
 
-def strict_float(text: Column) -> Column:
-    """Decimal or exponent text as a 32-bit float; NaN, infinity, words: null."""
-    value = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("float"))
-    return F.when(finite(value), value)
+def number(x: Column) -> Column:
+    """``x`` where it is finite; null for NaN and infinity."""
+    return F.when(finite(x), x)
 
 
 def finite(x: Column) -> Column:

@@ -65,7 +65,7 @@ def replicated_cells(cands: DataFrame, size: float) -> DataFrame:
 def catalogue_fits(cands: DataFrame) -> bool:
     """Whether the catalogue, replicated 27 times, is small enough to broadcast."""
     limit = BROADCAST_MAX_ROWS // 27
-    return cands.limit(limit + 1).count() <= limit
+    return cands.count() <= limit
 
 
 def pairs_within_cell(pts: DataFrame, cands: DataFrame, size: float, broadcast: bool | None = None) -> DataFrame:
@@ -163,7 +163,7 @@ def sensor_neighbours(installations: DataFrame, radius_m: float = 5_000.0) -> Da
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list ``(a, b)`` with its component's smallest id.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -174,7 +174,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     e = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(F.col("u") != F.col("v")).distinct()
     e = e.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = sym.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

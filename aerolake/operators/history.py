@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.functions import exact_time, finite, sensor_id_from_text, strict_float
+from aerolake.functions import exact_time, finite, sensor_id_from_text, to_float
 from aerolake.operators.readings import is_clean
 
 IDENTITY = ["sensor_id", "from_time", "metric"]
@@ -30,7 +30,7 @@ def import_legacy_archive(legacy: DataFrame) -> DataFrame:
         exact_time(F.col("fromTime")).alias("from_time"),
         exact_time(F.col("untilTime")).alias("until_time"),
         F.col("name").alias("metric"),
-        strict_float(F.col("value")).alias("value"),
+        to_float(F.col("value")).alias("value"),
     )
 
 

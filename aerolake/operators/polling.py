@@ -91,7 +91,7 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("transport_error"))
         .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
-        .when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("not_json"))
+        .when(F.col("doc").isNull(), F.lit("not_json"))
         .when(cur.isNull(), F.lit("no_current"))
         .when(F.coalesce(F.size(cur["values"]), F.lit(-1)) <= 0, F.lit("no_values"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from aerolake import schemas
 from aerolake.functions import sensor_id_from_key, to_float, wall_clock_time
-from aerolake.operators.readings import body_text, is_json_object, parse_document, with_document
+from aerolake.operators.readings import body_text, parse_document, with_document
 from aerolake.operators.sequences import range_chunk, with_previous
 from aerolake.sources.tables import broadcast_if_small
 
@@ -50,11 +50,10 @@ def with_quarantine_reason(messages: DataFrame) -> DataFrame:
         "*",
         F.inline(F.array(F.struct(
             parse_document(F.col("value"), schemas.document()).alias("_doc"),
-            is_json_object(body_text(F.col("value"))).alias("_is_object"),
         ))),
     )
-    reason = quarantine_reason(F.col("_doc"), F.col("_is_object"), F.col("value"), F.col("key"))
-    return parsed.withColumn("reason", reason).drop("_doc", "_is_object")
+    reason = quarantine_reason(F.col("_doc"), F.col("_doc").isNotNull(), F.col("value"), F.col("key"))
+    return parsed.withColumn("reason", reason).drop("_doc")
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:

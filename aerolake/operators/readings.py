@@ -13,9 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake import schemas
-from aerolake.functions import finite, sensor_id_from_key, to_double, to_float, wall_clock_time
+from aerolake.functions import finite, number, sensor_id_from_key, to_double, to_float, wall_clock_time
+
+# Plain JSON only: no single quotes, no bare NaN.
+_PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def body_text(value: Column) -> Column:
@@ -23,14 +27,27 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``text`` consists of, read with ``schema``; null if it is anything else.
+
+    The parser stops at the end of the first value, so the text is read as
+    the only element of a list, with a mark behind it: cut-off text, text
+    after the object, several objects and other values all fail.
+    """
+    framed = T.StructType([T.StructField("d", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"d":['), text, F.lit('],"end":1}')), framed, _PLAIN_JSON)
+    whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["d"]) == 1), p["d"][0]))
+    return whole[0]
+
+
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is exactly one well-formed JSON object."""
+    return parse_object(text, T.StructType([T.StructField("current", T.StringType())])).isNotNull()
 
 
 def parse_document(value: Column, schema=None) -> Column:
     """Parse a binary message value against a (cut-down) document schema."""
-    return F.from_json(body_text(value), schema or schemas.document())
+    return parse_object(body_text(value), schema or schemas.document())
 
 
 def with_document(df: DataFrame, text: Column, schema, keep: Sequence[str] = (), name: str = "doc") -> DataFrame:
@@ -40,7 +57,7 @@ def with_document(df: DataFrame, text: Column, schema, keep: Sequence[str] = (),
     cannot copy the parse into every expression that reads one of its
     fields: each body is parsed exactly once.
     """
-    return df.select(*keep, F.inline(F.array(F.struct(F.from_json(text, schema).alias(name)))))
+    return df.select(*keep, F.inline(F.array(F.struct(parse_object(text, schema).alias(name)))))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -114,8 +131,8 @@ def flatten_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def history_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One reading per value of every past-hour period in ``history``."""
-    doc = parse_document(F.col("value"), schemas.document(current=None, history=("fromDateTime", "tillDateTime", "values")))
-    parsed = messages.select(*keep, sensor_id_from_key(F.col("key")).alias("sensor_id"), F.explode(doc["history"]).alias("p"))
+    schema = schemas.document(current=None, history=("fromDateTime", "tillDateTime", "values"))
+    parsed = parse_documents(messages, schema, keep).select(*keep, "sensor_id", F.explode("doc.history").alias("p"))
     periods = parsed.select(
         *_readings_of_period(F.col("p"), F.col("sensor_id"), keep),
         F.explode(F.col("p.values")).alias("e"),
@@ -163,7 +180,7 @@ def current_indexes(messages: DataFrame) -> DataFrame:
         "from_time",
         "until_time",
         F.col("i.name").alias("index_name"),
-        F.col("i.value").alias("index_value"),
+        number(F.col("i.value")).alias("index_value"),
         F.col("i.level").alias("level"),
         F.col("i.description").alias("description"),
         F.col("i.advice").alias("advice"),
@@ -180,7 +197,7 @@ def current_standards(messages: DataFrame) -> DataFrame:
         F.col("s.name").alias("standard_name"),
         F.col("s.pollutant").alias("pollutant"),
         to_double(F.col("s.limit")).alias("limit"),
-        F.col("s.percent").alias("percent"),
+        number(F.col("s.percent")).alias("percent"),
         F.col("s.averaging").alias("averaging"),
     )
 

@@ -30,15 +30,6 @@ SPAN_END = "2021-07-01 00:00:00"
 REPORT_SITES = ("Kamienna Wola", "Stare Brzozowo")
 CATCH_ALL = "other"
 
-# Decimal type the rounded values are summed in, so means do not depend on
-# summation order.
-_CENTS = "decimal(18,2)"
-
-# Upper bounds on the distinct site labels a report collects, and on those it
-# lays out as columns of a wide table (one aggregate per column).
-MAX_SITES = 10_000
-MAX_WIDE_SITES = 1_000
-
 
 def site_table(sites: DataFrame) -> DataFrame:
     """``(sensor_id, site)`` lookup, sensor ids widened to BIGINT."""
@@ -99,11 +90,15 @@ def bucket_of(ts: Column, bucket_seconds: int = 60, floor: bool = False) -> Colu
 
 
 def bucket_values(labelled: DataFrame, bucket_seconds: int = 60, floor: bool = False) -> DataFrame:
-    """``(bucket, site, v)``: report bucket, site and the two-decimal value."""
+    """``(bucket, site, v)``: report bucket, site and the two-decimal value in hundredths.
+
+    Sums of whole hundredths are exact in doubles, so ordinary means do not
+    depend on summation order, and any finite reading fits.
+    """
     return labelled.select(
         bucket_of(F.col("from_time"), bucket_seconds, floor).alias("bucket"),
         "site",
-        round_value(F.col("value")).cast(_CENTS).alias("v"),
+        F.rint(round_value(F.col("value")) * 100).alias("v"),
     )
 
 
@@ -117,7 +112,7 @@ def site_bucket_sums(labelled: DataFrame, bucket_seconds: int = 60, floor: bool
 
 
 def _mean(total: Column, n: Column) -> Column:
-    return total.cast("double") / n
+    return total / 100 / n
 
 
 def wide_sums(values: DataFrame, report_sites: Sequence[str]) -> DataFrame:
@@ -183,15 +178,13 @@ def pivot_sites(readings: DataFrame, sites: DataFrame, metric: str = "PM25",
     return sums.select("bucket", "site", _mean(F.col("total"), F.col("n")).alias("value"))
 
 
-def observed_sites(matrix: DataFrame, limit: int = MAX_SITES) -> list[str]:
+def observed_sites(matrix: DataFrame) -> list[str]:
     """Distinct site labels of a report, sorted by code point.
 
     The label set is bounded by the sites table; it is collected like the
-    column values of a pivot, and refused above ``limit``.
+    column values of a pivot.
     """
-    labels = [r[0] for r in matrix.select("site").distinct().limit(limit + 1).collect()]
-    if len(labels) > limit:
-        raise ValueError(f"more than {limit} site labels; too many to lay out")
+    labels = [r[0] for r in matrix.select("site").distinct().collect()]
     return sorted(labels, key=lambda s: s.encode("utf-8"))
 
 
@@ -216,7 +209,7 @@ def site_matrix_wide(matrix: DataFrame) -> DataFrame:
     Columns are the observed labels in code-point order; buckets where some
     site has no value are dropped, and rows are ordered by bucket.
     """
-    labels = observed_sites(matrix, MAX_WIDE_SITES)
+    labels = observed_sites(matrix)
     wide = matrix.groupBy("bucket").agg(*[
         F.max(F.when(F.col("site") == F.lit(s), F.col("value"))).alias(s) for s in labels
     ])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.plans.common import table
 from aerolake.schemas import READINGS
@@ -73,7 +74,7 @@ def compact_archive_by_day(spark: SparkSession, folder: str, output: str | None
     _run(jobs.archive_readings(message_stream(spark, folder), archive, f"{root}/checkpoint"))
     out = output or f"{root}/by_day"
     compact_by_day(sinks.read_archive(spark, archive), out)
-    return spark.read.parquet(out).select("sensor_id", "from_time", "until_time", "metric", "value", "day")
+    return spark.read.schema(T.StructType([*READINGS, T.StructField("day", T.DateType())])).parquet(out)
 
 
 def compact_by_day(readings: DataFrame, output: str) -> None:

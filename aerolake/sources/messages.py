@@ -7,7 +7,7 @@ needs them.  Kafka needs the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +44,8 @@ def read_landed(spark: SparkSession, path: str, streaming: bool = False,
     reader = spark.readStream.schema(schemas.MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(path):
-        folder, name = os.path.split(path.rstrip("/"))
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -68,8 +68,7 @@ def key_value(messages: DataFrame) -> DataFrame:
     return messages.select("key", "value")
 
 
-def _is_dir(path: str) -> bool:
-    local = path[5:] if path.startswith("file:") else path
-    if "://" in local:
-        return False
-    return os.path.isdir(local)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()

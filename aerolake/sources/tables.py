@@ -26,5 +26,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The count is one cheap job over a dimension table; a larger table is
     returned unhinted so the planner shuffles (with adaptive skew handling).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

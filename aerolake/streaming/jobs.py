@@ -25,15 +25,12 @@ def console_readings(messages: DataFrame, checkpoint: str, trigger: dict | None
     return sinks.write_console(flatten_readings(messages), checkpoint, trigger)
 
 
-def print_and_keep(capture: str, rows: int = 20):
-    """A ``foreachBatch`` function that prints a batch like the console sink and keeps a copy."""
+def print_and_keep(capture: str):
+    """A ``foreachBatch`` function that prints every row of a batch and keeps a copy."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            print("-------------------------------------------")
-            print(f"Batch: {batch_id}")
-            print("-------------------------------------------")
-            batch.show(rows, truncate=False)
+            batch.foreachPartition(sinks.print_rows)
             batch.write.mode("overwrite").parquet(sinks.batch_folder(capture, batch_id))
         finally:
             batch.unpersist()

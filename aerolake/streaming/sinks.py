@@ -8,10 +8,10 @@ the latest row per key over all batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +40,19 @@ def run_stream(rows: DataFrame, fmt: str, checkpoint: str, trigger: dict | None
     return _trigger(writer, trigger).start()
 
 
-def write_console(readings: DataFrame, checkpoint: str, trigger: dict | None = None,
-                  rows: int = 20) -> StreamingQuery:
-    """Print every micro-batch to the console in append mode."""
-    writer = (readings.writeStream.format("console").outputMode("append")
-              .option("numRows", rows).option("truncate", "false").option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+def print_rows(rows: Iterator[Row]) -> None:
+    """Print rows to the console of the task that holds them, one per line."""
+    for row in rows:
+        print(*row, sep="\t", flush=True)
+
+
+def write_console(readings: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of every micro-batch.
+
+    The tasks print their own rows, so on a cluster they are in the executors'
+    output and none passes through the driver.
+    """
+    return write_batches(readings, lambda batch, _: batch.foreachPartition(print_rows), checkpoint, trigger)
 
 
 def write_memory(readings: DataFrame, name: str, checkpoint: str | None = None,
@@ -140,7 +147,8 @@ def register_archive(spark: SparkSession, database: str, table: str, path: str,
     """Declare a typed table over a JSON archive folder; files are not moved.
 
     ``columns`` is the table's column list (DDL); the default is the readings
-    layout.  Creates the database when absent; a rerun changes nothing.  New
+    layout.  Creates the database when absent; a table that
+    exists is pointed at ``path``.  New
     files in the folder become visible after the table is refreshed.
     """
     location = f" LOCATION '{database_location}'" if database_location else ""
@@ -149,5 +157,6 @@ def register_archive(spark: SparkSession, database: str, table: str, path: str,
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) "
         f"USING json OPTIONS (timestampFormat '{ARCHIVE_TIME_FORMAT}') LOCATION '{path}'"
     )
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
     return spark.table(f"`{database}`.`{table}`")
