@@ -27,7 +27,7 @@ from aerolake.sources.tables import read_table
 DISCOUNTED = 5
 WORD_BITS = 22
 FREQUENT_PAIRS = 1 << 20
-TEXTS = 1000
+CHARACTERS = 1 << 20
 SMOOTHING = 0.1
 END = 0
 BLOCK = 1 << 17
@@ -77,10 +77,10 @@ def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches of at most ``TEXTS`` rows."""
+    """Batches of about ``CHARACTERS`` characters of text; a longer text is in one with at most as much besides."""
     for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            yield batch.iloc[at:at + TEXTS]
+        for _, part in batch.groupby(np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64) // CHARACTERS):
+            yield part
 
 
 @dataclass
@@ -253,11 +253,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             at = known_pairs.find(keys[seen])
             score[seen[at >= 0]] += known_pairs.values[at[at >= 0]]
             open_pairs = seen[at < 0]
-            sums = pd.DataFrame({"kind": TEXT_KIND, "key": np.arange(len(ends)), "text": np.arange(len(ends)),
+            spread = pd.util.hash_pandas_object(batch["doc"], index=False).to_numpy().view(np.int64)
+            sums = pd.DataFrame({"kind": TEXT_KIND, "key": spread, "text": np.arange(len(ends)),
                                  "n": ends - begins, "known": np.add.reduceat((place >= 0).astype(np.int64), begins),
                                  "base": np.add.reduceat(base, begins), "score": np.add.reduceat(score, begins)})
             rare = np.flatnonzero(place < 0)
-            rows = [sums, *(pd.DataFrame({"kind": kind, "key": key, "text": text_of[which], "n": 1, "known": 0, "base": 0.0,
+            rows = [sums, *(pd.DataFrame({"kind": kind, "key": key, "text": text_of[which], "n": 0, "known": 0, "base": 0.0,
                                           "score": 0.0})
                             for kind, which, key in ((WORD_KIND, rare, hashes[numbers[rare]]), (PAIR_KIND, open_pairs, keys[open_pairs])))]
             result = pd.concat(rows, ignore_index=True)
@@ -279,16 +280,15 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     table = (words.where(F.col("n") < lowest).withColumn("kind", F.lit(WORD_KIND))
              .unionByName(rarer.withColumn("kind", F.lit(PAIR_KIND)))
              .mapInPandas(priced, "of int, at long, gain double, count long"))
-    looked_up = found.where(F.col("kind") != TEXT_KIND).join(table, (F.col("kind") == F.col("of")) & (F.col("key") == F.col("at")), "left")
+    # One join serves all rows, so every text is evaluated once; the sums of texts match nothing in the table.
     is_word = F.col("kind") == WORD_KIND
-    rest = looked_up.select(
-        "doc", F.lit(0).cast("long").alias("n"), F.when(is_word & F.col("gain").isNotNull(), F.col("n")).otherwise(0).alias("known"),
-        F.when(is_word, F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(0.0).alias("base"),
-        (F.col("n") * F.coalesce("gain", F.when(is_word, F.lit(float(unknown))).otherwise(0.0))).alias("score"))
+    settled = found.join(table, (F.col("kind") == F.col("of")) & (F.col("key") == F.col("at")), "left").select(
+        "doc", "n", F.when(is_word & F.col("gain").isNotNull(), 1).otherwise(F.col("known")).alias("known"),
+        F.when(is_word, F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(F.col("base")).alias("base"),
+        (F.col("score") + F.coalesce("gain", F.when(is_word, float(unknown)).otherwise(0.0))).alias("score"))
     shift = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return (found.where(F.col("kind") == TEXT_KIND).select("doc", "n", "known", "base", "score").unionByName(rest)
-            .groupBy("doc").agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
-                                F.sum("base").alias("base"), F.sum("score").alias("score"))
+    return (settled.groupBy("doc").agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
+                                       F.sum("base").alias("base"), F.sum("score").alias("score"))
             .select(F.col("doc").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * shift).alias("base_score"), "score"))
 
