@@ -29,15 +29,17 @@ WORD_BITS = 22
 FREQUENT_PAIRS = 1 << 20
 CHARACTERS = 1 << 20
 SMOOTHING = 0.1
-END = 0
+# Keys share one number line, so one join on one number looks everything up:
+# words are negative, pairs of words follow from zero, and texts start here.
+END = -(1 << 63)
+TEXT = 1 << 62
 BLOCK = 1 << 17
 # A random number for each byte of a word, the same for both cases; zero for white space.
 BYTES = np.array([0 if b in b" \t\n\v\f\r" else xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
-WORD_KIND, PAIR_KIND, TEXT_KIND = 0, 1, 2
 
 
 def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of some UTF-8 text start, and their 64-bit hashes, A-Z counting as lower case.
+    """Where the words of some UTF-8 text start, and their hashes (negative 64-bit numbers), A-Z counting as lower case.
 
     The text must end with white space.  It is hashed in blocks that fit a
     processor's cache, each cut where a word begins.
@@ -59,13 +61,13 @@ def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mixed = np.concatenate(hashes)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return starts, (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+    return starts, (mixed ^ (mixed >> np.uint64(32))).view(np.int64) | END
 
 
 def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' tokens, each text closed by an end.
 
-    Returns the sorted 64-bit hashes of the distinct tokens, each token's
+    Returns the sorted hashes of the distinct tokens, each token's
     place among them, and where each text ends.
     """
     encoded = [(t or "").encode() for t in texts]
@@ -254,35 +256,33 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             score[seen[at >= 0]] += known_pairs.values[at[at >= 0]]
             open_pairs = seen[at < 0]
             spread = pd.util.hash_pandas_object(batch["doc"], index=False).to_numpy().view(np.int64)
-            sums = pd.DataFrame({"kind": TEXT_KIND, "key": spread, "text": np.arange(len(ends)),
+            sums = pd.DataFrame({"key": spread & (TEXT - 1) | TEXT, "text": np.arange(len(ends)),
                                  "n": ends - begins, "known": np.add.reduceat((place >= 0).astype(np.int64), begins),
                                  "base": np.add.reduceat(base, begins), "score": np.add.reduceat(score, begins)})
             rare = np.flatnonzero(place < 0)
-            rows = [sums, *(pd.DataFrame({"kind": kind, "key": key, "text": text_of[which], "n": 0, "known": 0, "base": 0.0,
-                                          "score": 0.0})
-                            for kind, which, key in ((WORD_KIND, rare, hashes[numbers[rare]]), (PAIR_KIND, open_pairs, keys[open_pairs])))]
-            result = pd.concat(rows, ignore_index=True)
+            wanted = pd.DataFrame({"key": np.r_[hashes[numbers[rare]], keys[open_pairs]],
+                                   "text": text_of[np.r_[rare, open_pairs]], "n": 0, "known": 0, "base": 0.0, "score": 0.0})
+            result = pd.concat([sums, wanted], ignore_index=True)
             result["doc"] = batch["doc"].to_numpy()[result.pop("text").to_numpy()]
-            yield result[["doc", "kind", "key", "n", "known", "base", "score"]]
+            yield result[["doc", "key", "n", "known", "base", "score"]]
 
     doc_type = read.schema["doc"].dataType.simpleString()
-    found = read.mapInPandas(evaluate, f"doc {doc_type}, kind int, key long, n long, known long, base double, score double")
+    found = read.mapInPandas(evaluate, f"doc {doc_type}, key long, n long, known long, base double, score double")
 
     def priced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
             gain = np.zeros(len(n))
-            word = batch["kind"].to_numpy() == WORD_KIND
+            word = keys < 0
             gain[word] = word_scores(n[word])
             gain[~word] = pair_gains(keys[~word], n[~word])
-            yield pd.DataFrame({"of": batch["kind"], "at": keys, "gain": gain, "count": n})
+            yield pd.DataFrame({"at": keys, "gain": gain, "count": n})
 
-    table = (words.where(F.col("n") < lowest).withColumn("kind", F.lit(WORD_KIND))
-             .unionByName(rarer.withColumn("kind", F.lit(PAIR_KIND)))
-             .mapInPandas(priced, "of int, at long, gain double, count long"))
+    table = (words.where(F.col("n") < lowest).unionByName(rarer)
+             .mapInPandas(priced, "at long, gain double, count long"))
     # One join serves all rows, so every text is evaluated once; the sums of texts match nothing in the table.
-    is_word = F.col("kind") == WORD_KIND
-    settled = found.join(table, (F.col("kind") == F.col("of")) & (F.col("key") == F.col("at")), "left").select(
+    is_word = F.col("key") < 0
+    settled = found.join(table, F.col("key") == F.col("at"), "left").select(
         "doc", "n", F.when(is_word & F.col("gain").isNotNull(), 1).otherwise(F.col("known")).alias("known"),
         F.when(is_word, F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(F.col("base")).alias("base"),
         (F.col("score") + F.coalesce("gain", F.when(is_word, float(unknown)).otherwise(0.0))).alias("score"))
