@@ -14,9 +14,10 @@ from aerolake.session import prepare, run_folder
 from aerolake.sources import transport
 
 
-def publish_round(outcomes: DataFrame, servers: str | None = None, path: str | None = None) -> None:
+def publish_round(outcomes: DataFrame, servers: str | None = None, path: str | None = None,
+                  mode: str = "append") -> None:
     """Publish the good responses of a poll round; failures stay as error rows."""
-    transport.publish_messages(outcomes.where(F.col("ok")), servers=servers, path=path)
+    transport.publish_messages(outcomes.where(F.col("ok")), servers=servers, path=path, mode=mode)
 
 
 def poll_and_publish(spark: SparkSession, folder: str, servers: str | None = None,
@@ -43,16 +44,20 @@ def poll_stream(spark: SparkSession, installations: DataFrame, fetch: Callable[[
 
     A one-row-per-trigger rate source drives the rounds; each round's
     responses are written once under ``outcomes_path/batch_id=n`` before
-    being published.
+    being published.  Their ids join the round's number and the sensor's id
+    (below 2^32).  A topic kept as files has a folder ``batch_id=n`` for each
+    round as well, so a round that is repeated after a failure replaces its
+    own messages.
     """
     active = installations.where(F.col("active") == F.lit(True)).select("sensor_id")
 
     def round_(tick: DataFrame, batch_id: int) -> None:
         fetched = transport.fetch_measurements(active, fetch, concurrency).withColumn(
-            "response_id", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.monotonically_increasing_id())
+            "response_id", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("sensor_id"))
         path = f"{outcomes_path.rstrip('/')}/batch_id={batch_id}"
         P.encode_messages(fetched).write.mode("overwrite").parquet(path)
-        publish_round(tick.sparkSession.read.parquet(path), servers=servers, path=topic_path)
+        topic = topic_path and f"{topic_path.rstrip('/')}/batch_id={batch_id}"
+        publish_round(tick.sparkSession.read.parquet(path), servers=servers, path=topic, mode="overwrite")
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (ticks.writeStream.foreachBatch(round_).option("checkpointLocation", checkpoint)

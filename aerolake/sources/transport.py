@@ -78,13 +78,16 @@ def fetch_measurements(sensors: DataFrame, fetch: Callable[[int], dict], concurr
 
 
 def publish_messages(messages: DataFrame, servers: str | None = None, path: str | None = None,
-                     topic: str = TOPIC) -> None:
-    """Publish ``(key, value)`` messages: to Kafka with gzip, or as gzip Parquet under ``path``."""
+                     topic: str = TOPIC, mode: str = "append") -> None:
+    """Publish ``(key, value)`` messages: to Kafka with gzip, or as gzip Parquet under ``path``.
+
+    ``mode`` says what happens to files already under ``path``.
+    """
     rows = messages.select("key", "value")
     if servers:
         (rows.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
          .option("kafka.compression.type", "gzip").save())
     elif path:
-        rows.withColumn("topic", F.lit(topic)).write.mode("append").option("compression", "gzip").parquet(path)
+        rows.withColumn("topic", F.lit(topic)).write.mode(mode).option("compression", "gzip").parquet(path)
     else:
         raise ValueError("give Kafka servers or a path to publish to")

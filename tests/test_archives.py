@@ -80,9 +80,9 @@ def test_poll_stream_with_stub_transport(spark, scratch):
                            every="1 second", concurrency=2)
     import time
 
-    # The rate source always has another round; wait for the first one only.
+    # The rate source always has another round; wait for the first two.
     deadline = time.time() + 120
-    while not os.path.exists(os.path.join(topic, "_SUCCESS")) and time.time() < deadline and q.isActive:
+    while not os.path.exists(os.path.join(topic, "batch_id=1", "_SUCCESS")) and time.time() < deadline and q.isActive:
         time.sleep(0.5)
     q.stop()
     assert q.exception() is None
@@ -90,6 +90,9 @@ def test_poll_stream_with_stub_transport(spark, scratch):
     assert sorted(r.sensor_id for r in rows) == [1, 2, 3, 4, 5]
     assert sorted(r.sensor_id for r in rows if not r.ok) == [2, 3]
     assert all(r.error for r in rows if not r.ok)
-    published = spark.read.parquet(topic).collect()
+    rounds = spark.read.parquet(*(os.path.join(outcomes, f"batch_id={n}") for n in range(2))).collect()
+    assert len({r.response_id for r in rounds}) == len(rounds) == 10
+    published = spark.read.parquet(os.path.join(topic, "batch_id=0")).collect()
+    assert len(published) == 3
     assert {p.key.decode() for p in published} <= {"1", "4", "5"}
     assert {p.key.decode() for p in published} == {"1", "4", "5"}
