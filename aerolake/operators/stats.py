@@ -2,8 +2,7 @@
 
 Inputs are clean readings (distinct, with identity and a finite value).  All
 aggregates are built-in and partially aggregated before their shuffle.  Time
-neighbours (three hours earlier, the week before) are equi-joins on shifted
-keys, and ordered scans use chunked windows, so a hot sensor is spread over
+neighbours (three hours earlier, the week before) meet in one aggregation, and ordered scans use chunked windows, so a hot sensor is spread over
 many tasks.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.sequences import day_chunk, with_gap_runs, with_previous, with_value_runs
@@ -20,6 +19,8 @@ from aerolake.operators.sites import label_sites
 STANDARD_METRICS = ("PM1", "PM25", "PM10", "PRESSURE", "HUMIDITY", "TEMPERATURE")
 # Daily limits per metric, as the documents' 24-hour standards carry them.
 DAILY_LIMITS = {"PM25": 25.0, "PM10": 50.0}
+# Air-quality index levels that count as exceedances.
+HIGH_LEVELS = ("HIGH", "VERY_HIGH")
 
 
 def _dbl(c: str = "value"):
@@ -103,16 +104,29 @@ def daily_limit_exceedances(clean: DataFrame, limits: Mapping[str, float] = DAIL
     return daily.where(F.col("mean") > F.col("limit")).select("sensor_id", "metric", "day", "readings", "mean", "limit")
 
 
+def with_earlier(series: DataFrame, keys: list[str], time: str, later: Column, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the ``value`` of the row whose ``later`` time is this row's ``time``; null if there is none.
+
+    Each row is copied to its later time and both meet in one aggregation, so
+    the series is computed once, where a self-join would compute it twice.
+    ``value`` is never null, and ``keys`` and ``time`` are unique.
+    """
+    nothing = F.lit(None).cast("double")
+    copies = series.select(*keys, F.inline(F.array(
+        F.struct(F.col(time).alias(time), F.col(value).alias(value), nothing.alias(name)),
+        F.struct(later.alias(time), nothing.alias(value), F.col(value).alias(name)),
+    )))
+    met = copies.groupBy(*keys, time).agg(F.max(value).alias(value), F.max(name).alias(name))
+    return met.where(F.col(value).isNotNull())
+
+
 def weekly_site_trend(clean: DataFrame, sites: DataFrame, catch_all: str = "other") -> DataFrame:
     """Week-over-week change of each metric's mean per site (ISO weeks from Monday)."""
     weekly = label_sites(clean, sites, catch_all).groupBy(
         "site", "metric", F.date_trunc("week", "from_time").cast("date").alias("week")
     ).agg(F.avg(_dbl()).alias("mean"))
-    prev = weekly.select(
-        "site", "metric", F.date_add("week", 7).alias("week"), F.col("mean").alias("previous_mean")
-    )
-    joined = weekly.join(prev, ["site", "metric", "week"], "left")
-    return joined.select(
+    paired = with_earlier(weekly, ["site", "metric"], "week", F.date_add("week", 7), "mean", "previous_mean")
+    return paired.select(
         "site", "metric", "week", "mean", "previous_mean", (F.col("mean") - F.col("previous_mean")).alias("change")
     )
 
@@ -124,12 +138,9 @@ def pressure_tendency(clean: DataFrame, hours: int = 3) -> DataFrame:
         .groupBy("sensor_id", F.date_trunc("hour", "from_time").alias("hour"))
         .agg(F.avg(_dbl()).alias("pressure"))
     )
-    earlier = hourly.select(
-        "sensor_id", (F.col("hour") + F.expr(f"INTERVAL {int(hours)} HOURS")).alias("hour"),
-        F.col("pressure").alias("_earlier"),
-    )
-    return hourly.join(earlier, ["sensor_id", "hour"], "left").select(
-        "sensor_id", "hour", "pressure", (F.col("pressure") - F.col("_earlier")).alias(f"tendency_{hours}h")
+    later = F.col("hour") + F.expr(f"INTERVAL {int(hours)} HOURS")
+    return with_earlier(hourly, ["sensor_id"], "hour", later, "pressure", "earlier").select(
+        "sensor_id", "hour", "pressure", (F.col("pressure") - F.col("earlier")).alias(f"tendency_{hours}h")
     )
 
 
@@ -179,6 +190,36 @@ def sensor_uptime_daily(clean: DataFrame, slot_seconds: int = 1800) -> DataFrame
     )
 
 
+def sensor_metric_coverage(clean: DataFrame) -> DataFrame:
+    """Per sensor and standard metric: readings, first and last time, next to those of the sensor as a whole.
+
+    A metric that came later or stopped earlier than its sensor stands out.
+    Metric names count in any case and are written in upper case.
+    """
+    metric = F.upper("metric")
+    spans = clean.where(metric.isin(list(STANDARD_METRICS))).groupBy("sensor_id", metric.alias("metric")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("from_time").alias("since"), F.max("from_time").alias("until")
+    )
+    # At most one row for each standard metric is in a sensor's window.
+    sensor = Window.partitionBy("sensor_id")
+    return spans.select("*", F.min("since").over(sensor).alias("sensor_since"),
+                        F.max("until").over(sensor).alias("sensor_until"))
+
+
+def daily_aqi_exceedance_hours(indexes: DataFrame, sites: DataFrame, catch_all: str = "other") -> DataFrame:
+    """Per site and day: hours with any reported index level, and those with a high one.
+
+    An hour counts once, however many sensors, indexes or repeated messages report it.
+    """
+    known = indexes.where(F.col("sensor_id").isNotNull() & F.col("from_time").isNotNull() & F.col("level").isNotNull())
+    hours = label_sites(known, sites, catch_all).groupBy("site", F.date_trunc("hour", "from_time").alias("hour")).agg(
+        F.bool_or(F.col("level").isin(*HIGH_LEVELS)).alias("high")
+    )
+    return hours.groupBy("site", F.to_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).alias("reported_hours"), F.count_if("high").alias("high_hours")
+    )
+
+
 def correlation(df: DataFrame, keys, x: str, y: str, min_pairs: int = 2, count_name: str = "pairs") -> DataFrame:
     """Pearson correlation of ``x`` and ``y`` per ``keys`` over rows where both exist.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import history as H
 from aerolake.operators import readings as R
-from aerolake.plans.common import messages
+from aerolake.operators import stats as St
+from aerolake.plans.common import messages, table
 from aerolake.plans.readings import DOCUMENTS_SQL, FLATTEN_READINGS_SQL, sensor_id_sql, wall_clock_sql
 
 
@@ -49,6 +50,11 @@ def index_level_daily(spark: SparkSession, folder: str) -> DataFrame:
     return R.index_level_daily(R.current_indexes(messages(spark, folder)))
 
 
+def daily_aqi_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours per site and day with a high reported air-quality index level."""
+    return St.daily_aqi_exceedance_hours(R.current_indexes(messages(spark, folder)), table(spark, folder, "sites"))
+
+
 def _period_values_sql(section: str) -> str:
     return f"""
 WITH c AS ({DOCUMENTS_SQL}),
@@ -97,6 +103,14 @@ FROM ({CURRENT_INDEXES_SQL})
 WHERE sensor_id IS NOT NULL AND from_time IS NOT NULL AND level IS NOT NULL GROUP BY 1, 2, 3
 """
 
+DAILY_AQI_EXCEEDANCE_HOURS_SQL = f"""
+SELECT coalesce(s.site, 'other') AS site, CAST(i.from_time AS DATE) AS day,
+       count(DISTINCT date_trunc('hour', i.from_time)) AS reported_hours,
+       count(DISTINCT date_trunc('hour', i.from_time)) FILTER (i.level IN ('HIGH', 'VERY_HIGH')) AS high_hours
+FROM ({CURRENT_INDEXES_SQL}) i LEFT JOIN sites s ON CAST(i.sensor_id AS BIGINT) = s.sensor_id
+WHERE i.sensor_id IS NOT NULL AND i.from_time IS NOT NULL AND i.level IS NOT NULL GROUP BY 1, 2
+"""
+
 _CLEAN = "sensor_id IS NOT NULL AND from_time IS NOT NULL AND metric IS NOT NULL AND value IS NOT NULL AND isfinite(value)"
 
 BACKFILL_FROM_HISTORY_SQL = f"""

@@ -60,6 +60,11 @@ def top_sensors_by_messages(spark: SparkSession, folder: str, k: int = 20) -> Da
     return St.top_sensors_by_messages(Q.keyed_messages(messages(spark, folder)), k)
 
 
+def sensor_metric_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which standard metrics each sensor reports, since when and until when."""
+    return St.sensor_metric_coverage(clean(spark, folder))
+
+
 def sensor_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Half-hour poll slots with a clean reading per sensor and day."""
     return St.sensor_uptime_daily(clean(spark, folder))
@@ -110,6 +115,14 @@ def _over_clean(body: str) -> str:
            f"LEFT JOIN sites s ON CAST(c.sensor_id AS BIGINT) = s.sensor_id)\n{body}"
 
 
+SENSOR_METRIC_COVERAGE_SQL = f"""
+WITH m AS (SELECT sensor_id, upper(metric) AS metric, count(*) AS readings, min(from_time) AS since,
+                  max(from_time) AS until FROM ({CLEAN_READINGS_SQL})
+           WHERE upper(metric) IN ('PM1', 'PM25', 'PM10', 'PRESSURE', 'HUMIDITY', 'TEMPERATURE') GROUP BY 1, 2)
+SELECT m.*, s.sensor_since, s.sensor_until
+FROM m JOIN (SELECT sensor_id, min(since) AS sensor_since, max(until) AS sensor_until FROM m GROUP BY 1) s USING (sensor_id)
+"""
+
 # Reference SQL (DuckDB) of the statistics over clean readings.
 HOURLY_SENSOR_STATS_SQL = _over_clean("""
 SELECT sensor_id, metric, date_trunc('hour', from_time) AS hour, count(*) AS readings,

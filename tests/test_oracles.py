@@ -32,6 +32,7 @@ CASES = {
     "weekly_site_trend": (stats.weekly_site_trend, stats.WEEKLY_SITE_TREND_SQL),
     "pressure_tendency": (stats.pressure_tendency, stats.PRESSURE_TENDENCY_SQL),
     "sensor_uptime_daily": (stats.sensor_uptime_daily, stats.SENSOR_UPTIME_DAILY_SQL),
+    "sensor_metric_coverage": (stats.sensor_metric_coverage, stats.SENSOR_METRIC_COVERAGE_SQL),
     "spike_outliers": (stats.spike_outliers, stats.SPIKE_OUTLIERS_SQL),
     "sensor_gaps": (stats.sensor_gaps, stats.SENSOR_GAPS_SQL),
     "stuck_values": (stats.stuck_values, stats.STUCK_VALUES_SQL),
@@ -56,6 +57,7 @@ CASES = {
     "current_indexes": (documents.current_indexes, documents.CURRENT_INDEXES_SQL),
     "standard_exceedances": (documents.standard_exceedances, documents.STANDARD_EXCEEDANCES_SQL),
     "index_level_daily": (documents.index_level_daily, documents.INDEX_LEVEL_DAILY_SQL),
+    "daily_aqi_exceedance_hours": (documents.daily_aqi_exceedance_hours, documents.DAILY_AQI_EXCEEDANCE_HOURS_SQL),
     "backfill_from_history": (documents.backfill_from_history, documents.BACKFILL_FROM_HISTORY_SQL),
     "forecast_vs_actual": (documents.forecast_vs_actual, documents.FORECAST_VS_ACTUAL_SQL),
     "import_legacy_archive": (legacy.import_legacy_archive, legacy.IMPORT_LEGACY_ARCHIVE_SQL),
