@@ -2,8 +2,8 @@
 
 Counts are discounted by Good-Turing estimates.  What the pairs seen after a
 word give up goes to all other words in proportion to their own probability,
-so the probabilities after every word sum to one.  As Katz proposed, pairs
-seen once are left to the backoff.
+so the probabilities after every word sum to one.  Pairs seen once keep their
+discounted count like all others.
 
 The tables of word and pair counts are partitioned by key.  Both follow a
 steep frequency curve, so a bounded list of the most frequent entries goes to
@@ -167,9 +167,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     (log10 probability by the model).  Null and empty texts consist of their
     end.  Rows of equal key are scored together as one text.
 
-    Pairs are counted among the ``2 ** WORD_BITS`` most frequent words.  Only a
-    pair seen at least twice matters, so nothing is lost until more words than
-    that occur twice; beyond it, the rarest words are scored by backoff alone.
+    Pairs are counted among the ``2 ** WORD_BITS`` most frequent words; beyond
+    it, the rarest words are scored by backoff alone.
     """
     spark = docs.sparkSession
     read = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -196,8 +195,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     seen_pairs = Observation("pairs")
     pairs = stored(learnt.mapInPandas(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                   .observe(seen_pairs, *(F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)))
-                   .where("n > 1"), "pairs")
+                   .observe(seen_pairs, *(F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2))),
+                   "pairs")
     pair_discount = Discounts.estimate([seen_pairs.get[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
 
     # What discounting takes from all words is the probability of an unknown one.

@@ -114,6 +114,36 @@ def test_katz_counts_and_base_scores(docs, texts):
         assert rows[i]["train_tokens"] == total
 
 
+def katz_scores(tokens: dict[int, list[bytes]], held_out: set[int]) -> dict[int, float]:
+    """Every text's score, worked out pair by pair; a text's tokens end with an empty one."""
+    pairs_of = {i: list(zip([b"", *words], words)) for i, words in tokens.items()}
+    counts = Counter(w for i, words in tokens.items() if i not in held_out for w in words)
+    pairs = Counter(p for i, found in pairs_of.items() if i not in held_out for p in found)
+    total = sum(counts.values())
+    word, pair = ({n: float(katz.Discounts.estimate([list(c.values()).count(r) for r in range(1, 7)])(n)) for n in set(c.values())}
+                  for c in (counts, pairs))
+    single = {w: word[n] / total for w, n in counts.items()}
+    given, covered = Counter(), Counter()
+    for (v, w), n in pairs.items():
+        given[v] += pair[n] / counts[v]
+        covered[v] += single[w]
+
+    def probability(v: bytes, w: bytes) -> float:
+        if (v, w) in pairs:
+            return pair[pairs[v, w]] / counts[v]
+        return (1 - given[v]) / (1 - covered[v]) * single.get(w, 1 - sum(single.values()))
+
+    return {i: sum(math.log10(probability(v, w)) for v, w in found) for i, found in pairs_of.items()}
+
+
+def test_katz_scores_use_every_pair(docs, texts):
+    """Pairs seen once count as well."""
+    held_out = {i for i in texts if i % 4 == 0}
+    expected = katz_scores({i: [*(t or "").encode().lower().split(), b""] for i, t in texts.items()}, held_out)
+    scores = {r["doc_id"]: r["score"] for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    assert scores == pytest.approx(expected, rel=1e-9)
+
+
 def test_katz_probabilities_sum_to_one(spark):
     """After any word, all known words, the end and one unknown word share a probability of one."""
     rng = random.Random(3)
