@@ -7,7 +7,8 @@ discounted count like all others.
 
 The tables of word and pair counts are partitioned by key.  Both follow a
 steep frequency curve, so a bounded list of the most frequent entries goes to
-all tasks and settles most tokens on the spot; only the rest is joined.
+all tasks and settles most tokens on the spot; only the rest is joined.  The
+lists save work and never decide a score.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.tables import key_filters, passes, stored
+from aerolake.llm.tables import stored
 from aerolake.sources.tables import read_table
 
 DISCOUNTED = 5
 WORD_BITS = 22
+FREQUENT_WORDS = 1 << WORD_BITS
 FREQUENT_PAIRS = 1 << 20
 CHARACTERS = 1 << 20
 SMOOTHING = 0.1
@@ -128,6 +130,11 @@ class Lookup:
         at = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, at, -1)
 
+    def names(self, wanted: np.ndarray) -> np.ndarray:
+        """Each key's place in the list, or the key itself, which must be negative."""
+        at = self.find(wanted)
+        return np.where(at >= 0, at, wanted)
+
 
 def most_frequent(table: DataFrame, limit: int) -> tuple[Lookup, int]:
     """The entries of a count table (``key``, ``n``) from the lowest count on that leaves at most ``limit``; that count."""
@@ -141,21 +148,47 @@ def most_frequent(table: DataFrame, limit: int) -> tuple[Lookup, int]:
     return Lookup(keys[order], counts[order]), lowest
 
 
-def summed(keys: np.ndarray) -> pd.DataFrame:
-    """Distinct keys with their numbers of occurrences."""
-    found, n = np.unique(keys, return_counts=True)
-    return pd.DataFrame({"key": found, "n": n})
+def take(values: np.ndarray, places: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """The values at ``places``; ``otherwise`` where a place is negative."""
+    found = np.array(np.broadcast_to(otherwise, len(places)), float)
+    listed = places >= 0
+    found[listed] = values[places[listed]]
+    return found
+
+
+def preceding(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The token before each one, all as places among the distinct tokens.
+
+    A text's first token follows an end, whose hash is the lowest.
+    """
+    before = np.r_[0, numbers[:-1]]
+    before[ends[:-1]] = 0
+    return before
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number below ``TEXT`` for each pair of words.
+
+    A word is its place in the list of frequent words or, if it isn't listed,
+    its hash.  Pairs of listed words have numbers of their own, all others are
+    hashed above those.
+    """
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) + second.view(np.uint64)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    hashed = mixed.view(np.int64) & (TEXT - 1) | 1 << 2 * WORD_BITS
+    return np.where((first >= 0) & (second >= 0), first << WORD_BITS | second, hashed)
 
 
-def pair_keys(words: np.ndarray, ends: np.ndarray, end_word: int) -> np.ndarray:
-    """For each token the key of the pair it closes, or -1 if one of the two words isn't listed.
+def with_unlisted(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """Join ``table`` to the rows whose word in ``column`` isn't listed; the others get nulls.
 
-    ``words`` are places in the list of frequent words.  A text's first token
-    follows an end.
+    Listed words may have very many rows each, unlisted ones have few.
     """
-    before = np.r_[end_word, words[:-1]]
-    before[ends[:-1]] = end_word
-    return np.where((words >= 0) & (before >= 0), (before << WORD_BITS) | words, -1)
+    joined = rows.where(F.col(column) < 0).join(table, column)
+    return rows.where(F.col(column) >= 0).unionByName(joined, allowMissingColumns=True)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,9 +199,6 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     ``base_score`` (log10 probability by smoothed single words) and ``score``
     (log10 probability by the model).  Null and empty texts consist of their
     end.  Rows of equal key are scored together as one text.
-
-    Pairs are counted among the ``2 ** WORD_BITS`` most frequent words; beyond
-    it, the rarest words are scored by backoff alone.
     """
     spark = docs.sparkSession
     read = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -183,18 +213,19 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     total, distinct, *seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
                                        *(F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2))).first()
     word_discount = Discounts.estimate(seen)
-    common, lowest = most_frequent(words, 1 << WORD_BITS)
-    end_word = int(common.find(np.array([END]))[0])
+    common, lowest = most_frequent(words, FREQUENT_WORDS)
     listed = spark.sparkContext.broadcast(common)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             hashes, numbers, ends = tokens(batch["text"])
-            keys = pair_keys(listed.value.find(hashes)[numbers], ends, end_word)
-            yield summed(keys[keys >= 0])
+            found, n = np.unique(preceding(numbers, ends) * len(hashes) + numbers, return_counts=True)
+            named = listed.value.names(hashes)
+            yield pd.DataFrame({"first": named[found // len(hashes)], "second": named[found % len(hashes)], "n": n})
 
     seen_pairs = Observation("pairs")
-    pairs = stored(learnt.mapInPandas(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    pairs = stored(learnt.mapInPandas(count_pairs, "first long, second long, n long").groupBy("first", "second")
+                   .agg(F.sum("n").alias("n"))
                    .observe(seen_pairs, *(F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2))),
                    "pairs")
     pair_discount = Discounts.estimate([seen_pairs.get[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
@@ -209,29 +240,34 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return np.log10(word_discount(counts) / size)
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = listed.value
         for batch in batches:
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-            before, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-            yield pd.DataFrame({"key": before, "pairs": pair_discount(n) / known.values[before],
-                                "words": 10 ** word_scores(known.values[word])}).groupby("key", as_index=False).sum()
-
-    left = (pairs.mapInPandas(parts, "key long, pairs double, words double").groupBy("key")
-            .agg(F.log10((1 - F.sum("pairs")) / (1 - F.sum("words"))).alias("backoff")).toArrow())
-    backoff = np.zeros(len(common.keys) + 1)
-    backoff[left["key"].to_numpy()] = left["backoff"].to_numpy()
-
-    def pair_gains(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How much more than backoff a seen pair scores."""
-        before, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
+            counts = take(listed.value.values, batch["second"].to_numpy(), batch["second_n"].to_numpy(float))
+            yield pd.DataFrame({"first": batch["first"], "n": batch["n"], "pairs": pair_discount(batch["n"].to_numpy()),
+                                "words": 10 ** word_scores(counts)}).groupby("first", as_index=False).sum()
+
+    # Every token is followed by one, so the pairs that a word opens are as many as the word itself.
+    rare = words.where(F.col("n") < lowest).select(F.col("key").alias("second"), F.col("n").alias("second_n"))
+    openers = stored(with_unlisted(pairs, "second", rare)
+                     .mapInPandas(parts, "first long, n long, pairs double, words double").groupBy("first")
+                     .agg(F.sum("n").alias("first_n"),
+                          F.log10((1 - F.sum("pairs") / F.sum("n")) / (1 - F.sum("words"))).alias("backoff")), "openers")
+    left = openers.where(F.col("first") >= 0).select("first", "backoff").toArrow()
+    backoff = np.zeros(len(common.keys))
+    backoff[left["first"].to_numpy()] = left["backoff"].to_numpy()
+    weights = spark.sparkContext.broadcast(backoff)
+
+    def pair_gains(first: np.ndarray, second: np.ndarray, n: np.ndarray, first_n: np.ndarray | float = 0,
+                   first_backoff: np.ndarray | float = 0, second_n: np.ndarray | float = 0) -> np.ndarray:
+        """How much more than backoff a seen pair scores; the last three are for words that aren't listed."""
         counts = listed.value.values
-        return np.log10(pair_discount(n) / counts[before]) - weights.value[before] - word_scores(counts[word])
+        return (np.log10(pair_discount(n) / take(counts, first, first_n)) - take(weights.value, first, first_backoff)
+                - word_scores(take(counts, second, second_n)))
 
-    weights = spark.sparkContext.broadcast(backoff)
-    top_pairs, lowest_pair = most_frequent(pairs, FREQUENT_PAIRS)
-    frequent = spark.sparkContext.broadcast(Lookup(top_pairs.keys, pair_gains(top_pairs.keys, top_pairs.values)))
-    rarer = pairs.where(F.col("n") < lowest_pair)
-    pair_filter = spark.sparkContext.broadcast(key_filters(pairs, seen="true")["seen"])
+    both_listed = (F.col("first") >= 0) & (F.col("second") >= 0)
+    top_pairs, lowest_pair = most_frequent(pairs.where(both_listed).select(
+        F.shiftleft("first", WORD_BITS).bitwiseOR(F.col("second")).alias("key"), "n"), FREQUENT_PAIRS)
+    frequent = spark.sparkContext.broadcast(Lookup(top_pairs.keys, pair_gains(
+        top_pairs.keys >> WORD_BITS, top_pairs.keys & ((1 << WORD_BITS) - 1), top_pairs.values)))
 
     def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums for each text, and one for each word or pair that is still to be looked up."""
@@ -240,20 +276,18 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             hashes, numbers, ends = tokens(batch["text"])
             begins = np.r_[0, ends[:-1]]
             text_of = np.repeat(np.arange(len(ends)), ends - begins)
-            # Everything that depends on a word alone is worked out once for each distinct word.
+            # Everything that depends on a word alone is worked out once for each distinct word.  A text's words, its
+            # end included, each open one pair and close one, so a word's backoff weight is added along with its own score.
             places = known_words.find(hashes)
-            counts = np.where(places >= 0, known_words.values[places] if len(known_words.keys) else 1, 1)
+            counts = take(known_words.values, places, 1)
             base = np.where(places >= 0, np.log10(counts + SMOOTHING), 0)[numbers]
-            score = np.where(places >= 0, word_scores(counts), 0)[numbers]
+            score = np.where(places >= 0, word_scores(counts) + take(weights.value, places, 0), 0)[numbers]
             place = places[numbers]
-            before = np.r_[end_word, place[:-1]]
-            before[ends[:-1]] = end_word
-            score += weights.value[before]
-            keys = pair_keys(place, ends, end_word)
-            seen = np.flatnonzero(passes(pair_filter.value, keys) & (keys >= 0))
-            at = known_pairs.find(keys[seen])
-            score[seen[at >= 0]] += known_pairs.values[at[at >= 0]]
-            open_pairs = seen[at < 0]
+            named = np.where(places >= 0, places, hashes)
+            keys = pair_keys(named[preceding(numbers, ends)], named[numbers])
+            at = known_pairs.find(keys)
+            score += take(known_pairs.values, at, 0)
+            open_pairs = np.flatnonzero(at < 0)
             spread = pd.util.hash_pandas_object(batch["doc"], index=False).to_numpy().view(np.int64)
             sums = pd.DataFrame({"key": spread & (TEXT - 1) | TEXT, "text": np.arange(len(ends)),
                                  "n": ends - begins, "known": np.add.reduceat((place >= 0).astype(np.int64), begins),
@@ -268,17 +302,21 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     doc_type = read.schema["doc"].dataType.simpleString()
     found = read.mapInPandas(evaluate, f"doc {doc_type}, key long, n long, known long, base double, score double")
 
-    def priced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def priced_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"at": batch["first"], "gain": word_scores(batch["first_n"].to_numpy()) + batch["backoff"],
+                                "count": batch["first_n"]})
+
+    def priced_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-            gain = np.zeros(len(n))
-            word = keys < 0
-            gain[word] = word_scores(n[word])
-            gain[~word] = pair_gains(keys[~word], n[~word])
-            yield pd.DataFrame({"at": keys, "gain": gain, "count": n})
-
-    table = (words.where(F.col("n") < lowest).unionByName(rarer)
-             .mapInPandas(priced, "at long, gain double, count long"))
+            first, second, n = (batch[c].to_numpy() for c in ("first", "second", "n"))
+            unlisted = (batch[c].to_numpy(float) for c in ("first_n", "backoff", "second_n"))
+            yield pd.DataFrame({"at": pair_keys(first, second), "gain": pair_gains(first, second, n, *unlisted), "count": n})
+
+    columns = "at long, gain double, count long"
+    rarer = with_unlisted(with_unlisted(pairs.where(~both_listed | (F.col("n") < lowest_pair)), "second", rare), "first", openers)
+    table = (openers.where(F.col("first") < 0).mapInPandas(priced_words, columns)
+             .unionByName(rarer.mapInPandas(priced_pairs, columns)))
     # One join serves all rows, so every text is evaluated once; the sums of texts match nothing in the table.
     is_word = F.col("key") < 0
     settled = found.join(table, F.col("key") == F.col("at"), "left").select(

@@ -144,6 +144,17 @@ def test_katz_scores_use_every_pair(docs, texts):
     assert scores == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize("listed", [0, 40])
+def test_katz_scores_do_not_depend_on_the_frequent_lists(docs, texts, monkeypatch, listed):
+    """Words and pairs beyond the lists are looked up by join, with the same result."""
+    monkeypatch.setattr(katz, "FREQUENT_WORDS", listed)
+    monkeypatch.setattr(katz, "FREQUENT_PAIRS", listed)
+    held_out = {i for i in texts if i % 4 == 0}
+    expected = katz_scores({i: [*(t or "").encode().lower().split(), b""] for i, t in texts.items()}, held_out)
+    scores = {r["doc_id"]: r["score"] for r in katz.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    assert scores == pytest.approx(expected, rel=1e-9)
+
+
 def test_katz_probabilities_sum_to_one(spark):
     """After any word, all known words, the end and one unknown word share a probability of one."""
     rng = random.Random(3)
