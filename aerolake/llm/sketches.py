@@ -1,9 +1,10 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range.
-Its size follows the document's, so the share of common hashes estimates how
-much of one text is in another even when their lengths differ greatly, and
-the sketch of several texts together is the union of their sketches.
+A sketch keeps every shingle hash in a fixed fraction of the hash range, by
+default all of it, so that short texts are compared exactly too.  Its size
+follows the document's, so the share of common hashes tells how much of one
+text is in another even when their lengths differ greatly, and the sketch of
+several texts together is the union of their sketches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from aerolake.llm.tables import range_bounds, with_range_bucket
 from aerolake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1.0
 
 
 def with_sketch(df: DataFrame, text: str, name: str, shingle_words: int = SHINGLE_WORDS,
@@ -32,8 +33,8 @@ def with_sketch(df: DataFrame, text: str, name: str, shingle_words: int = SHINGL
               .withColumn(hashes, F.transform(
                   F.slice(words, 1, F.greatest(F.size(words) - (shingle_words - 1), F.lit(1))),
                   lambda _, i: F.xxhash64(F.slice(words, i + 1, shingle_words)))))
-    limit = int(-(2**63) + fraction * 2**64)
-    low = F.filter(hashes, lambda h: h < limit)
+    highest = int(fraction * 2**64) - 2**63 - 1
+    low = F.filter(hashes, lambda h: h <= highest)
     least = F.when(F.size(hashes) > 0, F.array(F.array_min(hashes))).otherwise(F.slice(hashes, 1, 1))
     return (hashed.withColumn(name, F.array_sort(F.array_distinct(F.concat(low, least))))
             .drop(words, hashes))
@@ -51,7 +52,7 @@ def resemblance(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 if the first is empty."""
+    """Share of the first sketch's hashes that the second has; 1 if the first is empty."""
     return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
@@ -81,21 +82,24 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     from the start of the next document.  Returns ``key``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, the
     resemblance of the text's sketch to the edited text's (``near_edited``)
-    and to the next document's (``near_next``), and the estimated share of the
+    and to the next document's (``near_next``), and the share of the
     text that the edited one contains (``kept_share``).  A null text is empty.
     """
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    paired = with_next(with_sketch(plain, "body", "sketch"), "key", ["body", "sketch"])
+    # Sketches are larger than their texts, so only texts are shuffled.
+    paired = with_next(plain, "key", ["body"])
     quarter = F.floor(F.length("body") / 4).cast("int")
     edited = F.concat(F.substring("body", F.lit(1), F.length("body") - quarter),
                       F.substring(F.coalesce("next_body", F.lit("")), F.lit(1), quarter))
-    both = with_sketch(paired.withColumn("edited", edited), "edited", "edited_sketch")
-    return both.select(
+    sketched = paired.withColumn("edited", edited)
+    for column, name in (("body", "sketch"), ("edited", "edited_sketch"), ("next_body", "next_sketch")):
+        sketched = with_sketch(sketched, column, name)
+    return sketched.select(
         F.col("key").alias(key), F.length("body").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        F.coalesce(resemblance(F.col("sketch"), F.col("next_sketch")), F.lit(0.0)).alias("near_next"),
+        F.when(F.col("next_body").isNull(), 0.0).otherwise(resemblance(F.col("sketch"), F.col("next_sketch"))).alias("near_next"),
         containment(F.col("sketch"), F.col("edited_sketch")).alias("kept_share"))
 
 

@@ -192,6 +192,23 @@ def test_sketches_of_text_and_edited_text(docs, texts):
     assert rows[200]["fingerprint"] == rows[201]["fingerprint"] == rows[21]["fingerprint"] and rows[200]["near_next"] == 1
 
 
+def test_resemblance_of_short_texts_is_exact(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(rng.randint(6, 40))) for _ in range(50)]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+    rows = {r["doc_id"]: r for r in sketches.edited_fingerprints(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        quarter = len(text) // 4
+        a, b = shingles(text), shingles(text[:len(text) - quarter] + texts[(i + 1) % len(texts)][:quarter])
+        assert rows[i]["near_edited"] == pytest.approx(len(a & b) / len(a | b))
+        assert rows[i]["kept_share"] == pytest.approx(len(a & b) / len(a))
+
+
 def test_containment_estimate(spark):
     rng = random.Random(9)
     words = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
