@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake import schemas
+from aerolake.session import run_folder
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -57,11 +58,28 @@ def write_console(readings: DataFrame, checkpoint: str, trigger: dict | None = N
 
 def write_memory(readings: DataFrame, name: str, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep all rows seen so far in the in-memory table ``name`` (for small data)."""
-    writer = readings.writeStream.format("memory").queryName(name).outputMode("append")
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    """Keep all rows seen so far in the table ``name``, cached in the executors' memory.
+
+    The rows are stored beside the checkpoint, batch by batch, so none passes
+    through the driver, what doesn't fit in memory is read from there, and a
+    restart on the same checkpoint goes on with the same table.
+    """
+    spark, schema = readings.sparkSession, readings.schema
+    checkpoint = (checkpoint or run_folder(spark, "live")).rstrip("/")
+    write = batch_log_writer(f"{checkpoint}-rows")
+
+    def show() -> None:
+        read_batch_log(spark, f"{checkpoint}-rows", schema).drop("batch_id").createOrReplaceTempView(name)
+        # Spark takes the folder with a new batch for the same table and would keep the old rows.
+        spark.catalog.uncacheTable(name)
+        spark.catalog.cacheTable(name)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        show()
+
+    show()
+    return write_batches(readings, append, checkpoint, trigger)
 
 
 def write_archive(readings: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,

@@ -147,6 +147,13 @@ def test_memory_table_and_console(spark, capsys):
     assert_same_rows(spark_rows(spark.table("test_live")), expected)
 
 
+def test_live_table_goes_on_after_a_restart(spark, staged, scratch):
+    for upto in (2, 4):
+        folder = grow(staged, "live", upto)
+        run(jobs.live_readings(stream(spark, folder), "test_live_restarted", os.path.join(scratch, "ck")))
+        assert_same_rows(spark_rows(spark.table("test_live_restarted")), spark_rows(R.flatten_readings(spark.read.parquet(folder))))
+
+
 def test_streams_over_an_empty_topic_give_empty_tables(spark, scratch):
     from aerolake import schemas
 
