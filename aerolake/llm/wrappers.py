@@ -16,6 +16,7 @@ from functools import lru_cache
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ NOISE_WORDS = frozenset("ad ads advert adverts advertisement banner sponsor spon
 ARTICLE = ("article", "main")
 TEXT, LINK = "#", "#a"
 MIN_PAGES = 3
+SHORT_TEXT = 80
 
 
 def symbol(tag: str, attributes: str) -> str:
@@ -102,6 +104,11 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     return found
 
 
+def text_mark(text: str) -> str:
+    """What stands for a text in a wrapper: a short text itself, a hash of all of a longer one."""
+    return text if len(text) <= SHORT_TEXT else xxhash.xxh3_128_hexdigest(text.encode())
+
+
 def page_tree(found: list[tuple[tuple[str, ...], str, bool]]) -> list:
     """A page as a wrapper of its own: nodes ``[symbol, text, optional, repeated, children]``.
 
@@ -118,7 +125,7 @@ def page_tree(found: list[tuple[tuple[str, ...], str, bool]]) -> list:
             node = [name, None, False, False, []]
             (open_nodes[-1][1] if open_nodes else root)[4].append(node)
             open_nodes.append((name, node))
-        (open_nodes[-1][1] if open_nodes else root)[4].append([LINK if linked else TEXT, text[:80], False, False, []])
+        (open_nodes[-1][1] if open_nodes else root)[4].append([LINK if linked else TEXT, text_mark(text), False, False, []])
     return fold(root)
 
 

@@ -52,6 +52,15 @@ def test_wrapper_tells_template_text_from_content(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i}" for i in range(5)}
 
 
+def test_texts_with_a_common_opening_are_content(spark):
+    """Only texts that are equal to their end belong to the template."""
+    opening = "The office gives notice of the following change to the timetable of all regional lines: "
+    rows = [(i, "http://notices.example/p", f"<body><div class=top>{opening * 2}</div><div class=text>{opening}line {i}</div></body>")
+            for i in range(5)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{opening}line {i}" for i in range(5)}
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     a, b = (wrappers.page_tree(wrappers.blocks(h)) for h in ("<div><p>a<p>b</div><h2>x</h2>", "<div><p>c</div><ul><li>n</ul><h2>x</h2>"))
     div, ul, h2 = wrappers.align(a, b)[4]
