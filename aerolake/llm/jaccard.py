@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerolake.llm.components import connected_components
 from aerolake.llm.katz import hash_words, slices
 from aerolake.llm.tables import stored
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import broadcast_if_small, read_table
 
 WORDS = 4
 PERCENT = 85
@@ -86,7 +86,7 @@ def with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
     lonely = owners.where("digest = other").groupBy("digest").agg(F.count("*").alias("lonely"))
     promising = (sets.where("n > 0").groupBy("digest").agg(F.max("n").alias("n")).join(lonely, "digest", "left")
                  .where(f"{looked_at} - coalesce(lonely, 0) >= {evidence.format(need)}").select("digest"))
-    return (sets.join(stored(promising, "promising-sets"), "digest")
+    return (sets.join(broadcast_if_small(stored(promising, "promising-sets")), "digest")
             .groupBy("digest").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")))
 
 

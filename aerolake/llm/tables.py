@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.session import run_folder
 
 FILTER_BITS = 1 << 27
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Words are runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,11 +19,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder as Parquet and read it back.
 
     Later steps read the files, so a lost executor never makes Spark repeat
-    the work behind them, and several readers share one computation.
+    the work behind them, and several readers share one computation.  The
+    write's own shuffle files are of no more use then and are removed.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def range_bounds(df: DataFrame, column: str, rows_per_bucket: int, max_buckets: int = 10_000) -> list:
