@@ -6,6 +6,7 @@ from aerolake.functions.times import (
     wall_clock_text,
     parse_time,
     exact_time,
+    zoned_time,
     round_time,
     floor_time,
     time_label,
@@ -19,6 +20,7 @@ __all__ = [
     "wall_clock_text",
     "parse_time",
     "exact_time",
+    "zoned_time",
     "round_time",
     "floor_time",
     "time_label",

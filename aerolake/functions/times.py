@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
+# Groups: date, time, zone, sign, hours and minutes of the offset.
+_ZONED = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?"
+          r"(Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?\z")
 
 
 def wall_clock_text(iso: Column) -> Column:
@@ -35,6 +38,23 @@ def wall_clock_time(iso: Column) -> Column:
     return parse_time(wall_clock_text(iso))
 
 
+def zoned_time(text: Column) -> Column:
+    """Text to TIMESTAMP with its zone offset applied, so that the result is true UTC.
+
+    Reads ``yyyy-MM-dd``, a ``T`` or one space, ``HH:mm:ss``, an optional
+    fraction (cut off) and an optional zone: ``Z``, ``+hh:mm`` or ``-hh:mm``.
+    Without a zone the time is taken for UTC.  Other text and impossible dates
+    give null.
+    """
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, _ZONED, group)
+
+    offset = F.when(part(4) == "", 0).otherwise(
+        F.concat(part(4), F.lit("1")).try_cast("int") * (part(5).try_cast("int") * 3600 + part(6).try_cast("int") * 60))
+    local = F.try_to_timestamp(F.concat(part(1), F.lit(" "), part(2)), F.lit(WALL_CLOCK))
+    return F.when(text.rlike(_ZONED), F.timestamp_seconds(F.unix_seconds(local) - offset))
+
+
 def exact_time(text: Column) -> Column:
     """Text in exactly ``yyyy-MM-dd HH:mm:ss`` form to TIMESTAMP, else null."""
     return F.when(

@@ -9,13 +9,18 @@ never stops the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake import schemas
+from aerolake.functions import floor_time
 from aerolake.operators.readings import is_json_object, with_document
 from aerolake.sources.tables import broadcast_if_small
 
+# Installations are polled at every full and half hour.
+ROUND_SECONDS = 1800
 RESPONSE_REASONS = ("transport_error", "http_error", "not_json", "no_current", "no_values")
 
 
@@ -32,7 +37,19 @@ def polled_requests(installations: DataFrame, responses: DataFrame) -> DataFrame
     return responses.join(broadcast_if_small(active), responses["sensor_id"] == F.col("_active_id"), "left_semi")
 
 
-def encode_messages(requests: DataFrame) -> DataFrame:
+def recorded_answers(installations: DataFrame, responses: DataFrame, rounds: DataFrame, every: int = ROUND_SECONDS) -> DataFrame:
+    """What recorded ``responses`` answer when all active installations are polled in each of ``rounds``.
+
+    An installation's answer in a round is its earliest request of that time,
+    the one with the lowest id among equals; without one it isn't polled.
+    Keeps the columns of ``responses`` and adds ``round``.
+    """
+    placed = polled_requests(installations, responses).withColumn("round", floor_time(F.col("requested_at"), every))
+    first = F.min_by(F.struct(*responses.columns), F.struct("requested_at", "response_id")).alias("answer")
+    return placed.join(rounds, "round", "left_semi").groupBy("round", F.col("sensor_id").alias("of")).agg(first).select("round", "answer.*")
+
+
+def encode_messages(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Good responses as keyed messages; failures as error rows.
 
     ``key`` is the sensor id's decimal text and ``value`` the body, both
@@ -46,7 +63,7 @@ def encode_messages(requests: DataFrame) -> DataFrame:
         .otherwise(F.lit("response body is not a JSON object"))
     )
     return requests.select(
-        "response_id", "sensor_id", ok.alias("ok"),
+        *keep, "response_id", "sensor_id", ok.alias("ok"),
         F.when(ok, F.col("sensor_id").cast("string").cast("binary")).alias("key"),
         F.when(ok, F.col("body").cast("binary")).alias("value"),
         F.when(~ok, error).alias("error"),

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake import schemas
-from aerolake.functions import finite, number, sensor_id_from_key, to_double, to_float, wall_clock_time
+from aerolake.functions import finite, number, sensor_id_from_key, to_double, to_float, wall_clock_time, zoned_time
 
+# White space of any script around a text.
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 # Plain JSON only: no single quotes, no bare NaN.
 _PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,12 +33,15 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     """The JSON object that ``text`` consists of, read with ``schema``; null if it is anything else.
 
     The parser stops at the end of the first value, so the text is read as
-    the only element of a list, with a mark behind it: cut-off text, text
-    after the object, several objects and other values all fail.
+    the first of two list elements.  The second one is a mark made from the
+    text itself, which no text can hold: cut-off text, text after the object,
+    several objects and other values all fail.  The result has one more
+    field, ``end_of_text``.
     """
-    framed = T.StructType([T.StructField("d", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(F.concat(F.lit('{"d":['), text, F.lit('],"end":1}')), framed, _PLAIN_JSON)
-    whole = F.transform(F.array(parsed), lambda p: F.when((p["end"] == 1) & (F.size(p["d"]) == 1), p["d"][0]))
+    framed = T.ArrayType(T.StructType([*schema.fields, T.StructField("end_of_text", T.StringType())]))
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end_of_text":"'), mark, F.lit('"}]')), framed, _PLAIN_JSON)
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["end_of_text"] == mark), p[0]))
     return whole[0]
 
 
@@ -129,6 +134,27 @@ def flatten_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return explode_values(select_current(parse_documents(messages, keep=keep), keep), keep)
 
 
+def canonical_readings(messages: DataFrame) -> DataFrame:
+    """Cleaned readings: true UTC times, upper-case metric names, and one row per sensor, start time and metric.
+
+    ``messages`` carry their ``timestamp``, ``partition`` and ``offset``.  Zone
+    offsets are applied, and white space around metric names goes.  Only
+    readings with a sensor, start time, metric and finite value count; of
+    several for one identity, that of the newest message stays (by broker
+    time, then partition, offset and value).
+    """
+    position = ("timestamp", "partition", "offset")
+    current = F.col("doc.current")
+    values = parse_documents(messages, keep=position).select(
+        *position, "sensor_id", zoned_time(current["fromDateTime"]).alias("from_time"),
+        zoned_time(current["tillDateTime"]).alias("until_time"), F.explode(current["values"]).alias("e"))
+    metric = F.upper(F.regexp_replace(F.col("e.name"), _OUTER_SPACE, ""))
+    rows = values.select(*position, "sensor_id", "from_time", "until_time", metric.alias("metric"), to_float(F.col("e.value")).alias("value"))
+    newest = F.max(F.struct(*position, "value", "until_time")).alias("newest")
+    return (rows.where(is_clean() & (F.col("metric") != "")).groupBy("sensor_id", "from_time", "metric").agg(newest)
+            .select("sensor_id", "from_time", "metric", "newest.until_time", "newest.value"))
+
+
 def history_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One reading per value of every past-hour period in ``history``."""
     schema = schemas.document(current=None, history=("fromDateTime", "tillDateTime", "values"))

@@ -89,13 +89,14 @@ def bucket_of(ts: Column, bucket_seconds: int = 60, floor: bool = False) -> Colu
     return floor_time(ts, bucket_seconds) if floor else round_time(ts, bucket_seconds)
 
 
-def bucket_values(labelled: DataFrame, bucket_seconds: int = 60, floor: bool = False) -> DataFrame:
-    """``(bucket, site, v)``: report bucket, site and the two-decimal value in hundredths.
+def bucket_values(labelled: DataFrame, bucket_seconds: int = 60, floor: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., bucket, site, v)``: report bucket, site and the two-decimal value in hundredths.
 
     Sums of whole hundredths are exact in doubles, so ordinary means do not
     depend on summation order, and any finite reading fits.
     """
     return labelled.select(
+        *keep,
         bucket_of(F.col("from_time"), bucket_seconds, floor).alias("bucket"),
         "site",
         F.rint(round_value(F.col("value")) * 100).alias("v"),
@@ -115,10 +116,10 @@ def _mean(total: Column, n: Column) -> Column:
     return total / 100 / n
 
 
-def wide_sums(values: DataFrame, report_sites: Sequence[str]) -> DataFrame:
+def wide_sums(values: DataFrame, report_sites: Sequence[str], keys: Sequence[str] = ("bucket",)) -> DataFrame:
     """One row per bucket with the exact sum ``t<i>`` and count ``n<i>`` of each site.
 
-    A single ``groupBy(bucket)`` with one conditional aggregate per site:
+    ``keys`` tell the buckets of several reports apart.  A single ``groupBy`` with one conditional aggregate per site:
     partial aggregation runs before the shuffle, and the same aggregate works
     as a streaming aggregation.
     """
@@ -126,11 +127,11 @@ def wide_sums(values: DataFrame, report_sites: Sequence[str]) -> DataFrame:
     for i, s in enumerate(report_sites):
         aggs.append(F.sum(F.when(F.col("site") == F.lit(s), F.col("v"))).alias(f"t{i}"))
         aggs.append(F.count(F.when(F.col("site") == F.lit(s), F.col("v"))).alias(f"n{i}"))
-    return values.groupBy("bucket").agg(*aggs)
+    return values.groupBy(*keys).agg(*aggs)
 
 
-def complete_rows(wide: DataFrame, report_sites: Sequence[str]) -> DataFrame:
-    """Long ``(bucket, site, value)`` rows of the buckets where every site has a value."""
+def complete_rows(wide: DataFrame, report_sites: Sequence[str], keys: Sequence[str] = ("bucket",)) -> DataFrame:
+    """Long ``(keys..., site, value)`` rows of the buckets where every site has a value."""
     complete = F.lit(True)
     for i in range(len(report_sites)):
         complete = complete & (F.col(f"n{i}") > 0)
@@ -138,7 +139,7 @@ def complete_rows(wide: DataFrame, report_sites: Sequence[str]) -> DataFrame:
         F.struct(F.lit(s).alias("site"), _mean(F.col(f"t{i}"), F.col(f"n{i}")).alias("value"))
         for i, s in enumerate(report_sites)
     ])
-    return wide.where(complete).select("bucket", F.inline(cells))
+    return wide.where(complete).select(*keys, F.inline(cells))
 
 
 def report_labels(labelled_raw: DataFrame, report_sites: Sequence[str], catch_all: str) -> DataFrame:
@@ -163,6 +164,24 @@ def compare_sites(readings: DataFrame, sites: DataFrame, metric: str = "PM25",
     return complete_rows(wide, layout).orderBy("bucket", "site")
 
 
+def daily_reports(readings: DataFrame, sites: DataFrame, metrics: Sequence[str], report_sites: Sequence[str] = REPORT_SITES,
+                  catch_all: str = CATCH_ALL, bucket_seconds: int = 60) -> DataFrame:
+    """The site comparisons of several metrics for every day that has readings, in one aggregation.
+
+    Returns ``(day, metric, bucket, site, value)`` by day, metric and bucket.
+    Each day and metric is a report of its own, as ``compare_sites`` gives it
+    from one midnight to the next (both excluded): a bucket counts as complete
+    by the day's own readings, and a reading just before midnight stays in its
+    day although its bucket is the next midnight.
+    """
+    picked = readings.where(F.col("metric").isin(*metrics) & finite(F.col("value"))
+                            & (F.col("from_time") != F.date_trunc("day", "from_time"))).withColumn("day", F.to_date("from_time"))
+    labelled = report_labels(label_sites(picked, sites), report_sites, catch_all)
+    layout, keys = report_layout(report_sites, catch_all), ("day", "metric", "bucket")
+    wide = wide_sums(bucket_values(labelled, bucket_seconds, keep=keys[:2]), layout, keys)
+    return complete_rows(wide, layout, keys).orderBy(*keys, "site")
+
+
 def report_layout(report_sites: Sequence[str], catch_all: str) -> list[str]:
     """The reported sites: the listed ones, then the catch-all."""
     return list(dict.fromkeys([*report_sites, catch_all]))
@@ -203,20 +222,37 @@ def incomplete_buckets(matrix: DataFrame) -> DataFrame:
     )
 
 
+def column_names(labels: Sequence[str]) -> list[str]:
+    """A column name for each label: the label itself, with `` (2)`` and so on where the name is taken.
+
+    Column names differ in more than case, and ``bucket`` is taken from the start.
+    """
+    taken, names = {"bucket"}, []
+    for label in labels:
+        name, n = label, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{label} ({n})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def site_matrix_wide(matrix: DataFrame) -> DataFrame:
     """The comparison as a wide table: one row per bucket, one column per site.
 
-    Columns are the observed labels in code-point order; buckets where some
-    site has no value are dropped, and rows are ordered by bucket.
+    Columns are the observed labels in code-point order, named by
+    ``column_names``; buckets where some site has no value are dropped, and
+    rows are ordered by bucket.
     """
     labels = observed_sites(matrix)
     wide = matrix.groupBy("bucket").agg(*[
-        F.max(F.when(F.col("site") == F.lit(s), F.col("value"))).alias(s) for s in labels
+        F.max(F.when(F.col("site") == F.lit(s), F.col("value"))).alias(f"site{i}") for i, s in enumerate(labels)
     ])
     complete = F.lit(True)
-    for s in labels:
-        complete = complete & F.col(f"`{s}`").isNotNull()
-    return wide.where(complete).orderBy("bucket")
+    for i in range(len(labels)):
+        complete = complete & F.col(f"site{i}").isNotNull()
+    return wide.where(complete).orderBy("bucket").toDF("bucket", *column_names(labels))
 
 
 def ordered_series(readings: DataFrame, sites: DataFrame, metric: str = "PM25",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.operators.readings import canonical_readings as canonical
 from aerolake.operators.readings import flatten_readings as flatten
 from aerolake.plans.common import messages
 from aerolake.session import run_folder
@@ -26,6 +27,13 @@ def flatten_readings(spark: SparkSession, folder: str, output: str | None = None
     return spark.read.parquet(path)
 
 
+def canonical_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned readings (true UTC times, uniform metric names, one row per identity) as a table; return it."""
+    path = output or run_folder(spark, "canonical")
+    write_readings(canonical(messages(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB) for the readings of the landed topic, one row per
 # element of current.values; the other reports' reference SQL builds on it.
 # Besides the reading columns it keeps each message's broker position.
@@ -90,3 +98,30 @@ SELECT *, CASE WHEN json_type(doc -> 'current') = 'OBJECT' THEN doc -> 'current'
               THEN decode(value)::JSON END AS doc
   FROM sensor_messages)
 """
+
+
+def zoned_time_sql(text: str) -> str:
+    zoned = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$")
+    minutes = f"CAST(substr({text}, -5, 2) AS INTEGER) * 60 + CAST(right({text}, 2) AS INTEGER)"
+    return (f"CASE WHEN regexp_matches({text}, '{zoned}') THEN "
+            f"try_strptime(replace(left({text}, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') - to_minutes("
+            f"CASE WHEN regexp_matches({text}, '[+]..:..$') THEN {minutes} "
+            f"WHEN regexp_matches({text}, ':...*-..:..$') THEN -({minutes}) ELSE 0 END) END")
+
+
+CANONICAL_READINGS_SQL = f"""
+WITH elems AS (
+  SELECT k, "partition", "offset", "timestamp", cur ->> 'fromDateTime' AS f, cur ->> 'tillDateTime' AS u,
+         unnest(CASE WHEN json_type(cur -> 'values') = 'ARRAY' THEN (cur -> 'values')::JSON[] END) AS e
+  FROM ({DOCUMENTS_SQL}) WHERE cur IS NOT NULL
+), cleaned AS (
+  SELECT {sensor_id_sql("k")} AS sensor_id, {zoned_time_sql("f")} AS from_time, {zoned_time_sql("u")} AS until_time,
+         upper(trim(e ->> 'name')) AS metric, TRY_CAST(e ->> 'value' AS FLOAT) AS value, "partition", "offset", "timestamp"
+  FROM elems
+)
+SELECT sensor_id, from_time, metric, until_time, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, from_time, metric
+                               ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, value DESC) AS place
+  FROM cleaned WHERE sensor_id IS NOT NULL AND from_time IS NOT NULL AND metric <> '' AND isfinite(value))
+WHERE place = 1
+"""

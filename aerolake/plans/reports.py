@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.operators import sites as S
 from aerolake.plans.common import readings, table
 from aerolake.plans.readings import FLATTEN_READINGS_SQL
+from aerolake.plans.streams import register_archive_table
 
 
 def compare(spark: SparkSession, folder: str, metric: str = "PM25", start: str = S.DAY_START,
@@ -27,6 +28,18 @@ def compare_from_archive(spark: SparkSession, dataset: str, sites_folder: str, m
     return S.compare_sites(readings_by_day, table(spark, sites_folder, "sites"), metric, start, end, **kw)
 
 
+def archive_site_reports(spark: SparkSession, folder: str, table_name: str | None = None,
+                         metrics=("PM1", "PM25", "PRESSURE", "TEMPERATURE", "HUMIDITY")) -> DataFrame:
+    """The site comparisons of all reported metrics for every archived day.
+
+    Reads the registered archive table ``table_name`` and the sites, and never
+    the topic.  Without a name, the topic in ``folder`` is archived and
+    registered first.
+    """
+    archived = spark.table(table_name) if table_name else register_archive_table(spark, folder)
+    return S.daily_reports(archived, table(spark, folder, "sites"), metrics)
+
+
 def compare_pm25(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """PM2.5 (no unit given) by site, per minute, over one day."""
     return compare(spark, folder, "PM25", **kw)
@@ -181,3 +194,19 @@ SELECT bucket, CAST(len(present) AS INTEGER) AS present_sites,
        list_sort(list_filter(all_sites, lambda x: NOT list_contains(present, x))) AS missing_sites
 FROM b CROSS JOIN s WHERE len(present) < len(all_sites)
 """
+
+# Reference SQL (DuckDB): the comparisons of the five reported metrics for every day with readings.
+ARCHIVE_SITE_REPORTS_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(from_time AS DATE) AS day FROM ({FLATTEN_READINGS_SQL})
+  WHERE metric IN ('PM1', 'PM25', 'PRESSURE', 'TEMPERATURE', 'HUMIDITY') AND value IS NOT NULL AND isfinite(value)
+    AND from_time <> date_trunc('day', from_time)
+), m AS (
+  SELECT r.day, r.metric, make_timestamp(CAST(round_even(epoch(from_time) / 60, 0) AS BIGINT) * 60000000) AS bucket,
+         CASE WHEN s.site IN ({_sql_list(S.REPORT_SITES)}) THEN s.site ELSE '{S.CATCH_ALL}' END AS site,
+         CAST(sum(CAST(round_even(CAST(value AS DOUBLE), 2) AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS value
+  FROM r LEFT JOIN sites s ON CAST(r.sensor_id AS BIGINT) = s.sensor_id GROUP BY ALL
+)
+SELECT * FROM m QUALIFY count(*) OVER (PARTITION BY day, metric, bucket) = {len(S.REPORT_SITES) + 1}
+ORDER BY day, metric, bucket, site
+"""

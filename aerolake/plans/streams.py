@@ -26,19 +26,10 @@ def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
                        max_files_per_trigger=max_files_per_trigger)
 
 
-def _run(query) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def console_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Print every micro-batch of readings; return the union of what was printed."""
     root = run_folder(spark, "console")
-    _run(jobs.console_readings_kept(message_stream(spark, folder), f"{root}/printed", f"{root}/checkpoint"))
+    sinks.finish(jobs.console_readings_kept(message_stream(spark, folder), f"{root}/printed", f"{root}/checkpoint"))
     return sinks.read_batch_log(spark, f"{root}/printed", READINGS).drop("batch_id")
 
 
@@ -47,14 +38,14 @@ def archive_readings_stream(spark: SparkSession, folder: str, archive: str | Non
     """Append readings to a JSON Lines archive; return the archive read back."""
     root = run_folder(spark, "archive")
     archive = archive or f"{root}/archive"
-    _run(jobs.archive_readings(message_stream(spark, folder), archive, checkpoint or f"{root}/checkpoint"))
+    sinks.finish(jobs.archive_readings(message_stream(spark, folder), archive, checkpoint or f"{root}/checkpoint"))
     return sinks.read_archive(spark, archive)
 
 
 def live_readings_table(spark: SparkSession, folder: str, name: str = "live_readings") -> DataFrame:
     """Keep all readings in the in-memory table ``name``; return that table."""
     root = run_folder(spark, "live")
-    _run(jobs.live_readings(message_stream(spark, folder), name, f"{root}/checkpoint"))
+    sinks.finish(jobs.live_readings(message_stream(spark, folder), name, f"{root}/checkpoint"))
     return spark.table(name)
 
 
@@ -63,7 +54,7 @@ def register_archive_table(spark: SparkSession, folder: str, database: str = "ae
     """Archive the topic, then declare a typed table over the archive folder."""
     root = run_folder(spark, "registered")
     archive = archive or f"{root}/archive"
-    _run(jobs.archive_readings(message_stream(spark, folder), archive, f"{root}/checkpoint"))
+    sinks.finish(jobs.archive_readings(message_stream(spark, folder), archive, f"{root}/checkpoint"))
     return sinks.register_archive(spark, database, table_name, archive, database_location=f"{root}/database")
 
 
@@ -71,7 +62,7 @@ def compact_archive_by_day(spark: SparkSession, folder: str, output: str | None
     """Rewrite the archive as Parquet partitioned by day; return the dataset read back."""
     root = run_folder(spark, "compact")
     archive = f"{root}/archive"
-    _run(jobs.archive_readings(message_stream(spark, folder), archive, f"{root}/checkpoint"))
+    sinks.finish(jobs.archive_readings(message_stream(spark, folder), archive, f"{root}/checkpoint"))
     out = output or f"{root}/by_day"
     compact_by_day(sinks.read_archive(spark, archive), out)
     return spark.read.schema(T.StructType([*READINGS, T.StructField("day", T.DateType())])).parquet(out)
@@ -95,35 +86,35 @@ def compact_by_day(readings: DataFrame, output: str) -> None:
 def stream_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-sensor metric statistics maintained by a stateful stream."""
     root = run_folder(spark, "hourly")
-    _run(jobs.hourly_means(message_stream(spark, folder), f"{root}/table", f"{root}/checkpoint"))
+    sinks.finish(jobs.hourly_means(message_stream(spark, folder), f"{root}/table", f"{root}/checkpoint"))
     return jobs.read_hourly_means(spark, f"{root}/table")
 
 
 def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of each distinct message once, with repeats suppressed in the stream."""
     root = run_folder(spark, "dedupe")
-    _run(jobs.deduplicated_readings(message_stream(spark, folder), f"{root}/readings", f"{root}/checkpoint"))
+    sinks.finish(jobs.deduplicated_readings(message_stream(spark, folder), f"{root}/readings", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/readings")
 
 
 def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """The latest reading per sensor and metric, merged micro-batch by micro-batch."""
     root = run_folder(spark, "latest")
-    _run(jobs.latest_state(message_stream(spark, folder), f"{root}/table", f"{root}/checkpoint"))
+    sinks.finish(jobs.latest_state(message_stream(spark, folder), f"{root}/table", f"{root}/checkpoint"))
     return jobs.read_latest_state(spark, f"{root}/table")
 
 
 def stream_watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly windows on period time, emitted once the watermark passes them."""
     root = run_folder(spark, "windows")
-    _run(jobs.watermarked_windows(message_stream(spark, folder), f"{root}/windows", f"{root}/checkpoint"))
+    sinks.finish(jobs.watermarked_windows(message_stream(spark, folder), f"{root}/windows", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/windows")
 
 
 def stream_site_report(spark: SparkSession, folder: str) -> DataFrame:
     """The PM2.5 site comparison kept up to date by a stream, read as a finished report."""
     root = run_folder(spark, "report")
-    _run(jobs.site_report(message_stream(spark, folder), table(spark, folder, "sites"),
+    sinks.finish(jobs.site_report(message_stream(spark, folder), table(spark, folder, "sites"),
                           f"{root}/table", f"{root}/checkpoint"))
     return jobs.read_site_report(spark, f"{root}/table")
 
@@ -131,7 +122,7 @@ def stream_site_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the topic into clean readings and quarantined messages; return the quarantine."""
     root = run_folder(spark, "quarantine")
-    _run(jobs.quarantine_split(message_stream(spark, folder), f"{root}/readings", f"{root}/quarantine",
+    sinks.finish(jobs.quarantine_split(message_stream(spark, folder), f"{root}/readings", f"{root}/quarantine",
                                f"{root}/checkpoint"))
     return sinks.read_batch_log(spark, f"{root}/quarantine", jobs.QUARANTINE_LOG).drop("batch_id")
 
@@ -143,6 +134,6 @@ def upsert_latest_readings(spark: SparkSession, folder: str, max_files_per_trigg
     from the newest message that brought it.
     """
     root = run_folder(spark, "upsert")
-    _run(jobs.upsert_readings(message_stream(spark, folder, max_files_per_trigger), f"{root}/table",
+    sinks.finish(jobs.upsert_readings(message_stream(spark, folder, max_files_per_trigger), f"{root}/table",
                               f"{root}/checkpoint"))
     return jobs.read_upserted(spark, f"{root}/table")

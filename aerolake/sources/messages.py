@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from aerolake import schemas
 
@@ -41,7 +42,12 @@ def read_landed(spark: SparkSession, path: str, streaming: bool = False,
     """
     if not streaming:
         return spread(spark.read.schema(schemas.MESSAGES).parquet(path))
-    reader = spark.readStream.schema(schemas.MESSAGES)
+    return stream_table(spark, path, schemas.MESSAGES, max_files_per_trigger)
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file, or a folder of them, as a stream that reads each file once."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not is_folder(spark, path):

@@ -1,8 +1,8 @@
 """Fetching measurements from the REST API, and publishing them to the topic.
 
 Fetching runs inside Spark tasks: the sensor table is spread over ``n``
-partitions (``n`` bounds the number of concurrent requests) and each task
-issues its sensors' requests with ``mapInPandas``.  Every request yields one
+partitions, and each task keeps several of its sensors' requests in flight;
+``n`` times that number bounds the concurrent requests.  Every request yields one
 row, successful or not, so one failing sensor never stops the others.
 Because task retries repeat requests, callers write the fetched rows out
 once before using them.
@@ -14,6 +14,8 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,8 +58,13 @@ def http_fetcher(url_template: str, headers: Mapping[str, str] | None = None,
     return fetch
 
 
-def fetch_measurements(sensors: DataFrame, fetch: Callable[[int], dict], concurrency: int = 8) -> DataFrame:
-    """One response row per sensor id, fetched inside Spark tasks."""
+def fetch_measurements(sensors: DataFrame, fetch: Callable[[int], dict], concurrency: int = 8, in_flight: int = 16) -> DataFrame:
+    """One response row per sensor id, fetched inside Spark tasks.
+
+    ``concurrency`` tasks keep up to ``in_flight`` requests open each, so a
+    slow sensor holds up no other and at most ``concurrency * in_flight``
+    requests are open at once.  Rows come in the order of the answers.
+    """
     def guarded(sensor_id: int) -> dict:
         started = time.monotonic()
         try:
@@ -68,10 +75,14 @@ def fetch_measurements(sensors: DataFrame, fetch: Callable[[int], dict], concurr
                     "error": str(e) or type(e).__name__, "elapsed_ms": int((time.monotonic() - started) * 1000)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [guarded(int(s)) for s in batch["sensor_id"]]
-            yield pd.DataFrame(rows, columns=["sensor_id", "requested_at", "http_status", "content_type", "body",
-                                              "error", "elapsed_ms"])
+        waiting = (int(s) for batch in batches for s in batch["sensor_id"])
+        with ThreadPoolExecutor(in_flight) as pool:
+            open_ = {pool.submit(guarded, s) for s in islice(waiting, in_flight)}
+            while open_:
+                done, open_ = wait(open_, return_when=FIRST_COMPLETED)
+                open_ |= {pool.submit(guarded, s) for s in islice(waiting, len(done))}
+                yield pd.DataFrame([f.result() for f in done], columns=["sensor_id", "requested_at", "http_status", "content_type",
+                                                                        "body", "error", "elapsed_ms"])
 
     ids = sensors.select(F.col("sensor_id").cast("long").alias("sensor_id"))
     return ids.repartition(concurrency).mapInPandas(run, RESPONSE_SCHEMA)

@@ -110,6 +110,16 @@ def write_batches(rows: DataFrame, fn: Callable[[DataFrame, int], None], checkpo
     return _trigger(writer, trigger).start()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait until a stream has ended, and raise its failure if it had one."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 

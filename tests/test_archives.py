@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.plans import common, ingest, streams
+from aerolake.plans import common, streams
 from aerolake.sources.messages import read_landed
+from aerolake.sources.parts import part_names, read_parts
 from aerolake.streaming import jobs
+from aerolake.streaming.ingest import OUTCOMES, PUBLISHED, PollTables, poll_live_rounds
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tests.messages import message_rows, one_value
@@ -75,24 +79,20 @@ def test_poll_stream_with_stub_transport(spark, scratch):
 
     inst = spark.createDataFrame([(i, 50.0, 20.0, True) for i in range(1, 6)] + [(6, 50.0, 20.0, False)],
                                  "sensor_id long, lat double, lon double, active boolean")
-    outcomes, topic = os.path.join(scratch, "outcomes"), os.path.join(scratch, "topic")
-    q = ingest.poll_stream(spark, inst, fetch, os.path.join(scratch, "ck"), outcomes, topic_path=topic,
-                           every="1 second", concurrency=2)
-    import time
+    tables = PollTables(scratch)
+    q = poll_live_rounds(spark, inst, fetch, tables, os.path.join(scratch, "ck"), every=2, concurrency=2)
 
-    # The rate source always has another round; wait for the first two.
+    # The clock always brings another round; wait for the first three.
     deadline = time.time() + 120
-    while not os.path.exists(os.path.join(topic, "batch_id=1", "_SUCCESS")) and time.time() < deadline and q.isActive:
+    while len(part_names(spark, tables.topic)) < 3 and time.time() < deadline and q.isActive:
         time.sleep(0.5)
     q.stop()
     assert q.exception() is None
-    rows = spark.read.parquet(os.path.join(outcomes, "batch_id=0")).collect()
-    assert sorted(r.sensor_id for r in rows) == [1, 2, 3, 4, 5]
-    assert sorted(r.sensor_id for r in rows if not r.ok) == [2, 3]
-    assert all(r.error for r in rows if not r.ok)
-    rounds = spark.read.parquet(*(os.path.join(outcomes, f"batch_id={n}") for n in range(2))).collect()
-    assert len({r.response_id for r in rounds}) == len(rounds) == 10
-    published = spark.read.parquet(os.path.join(topic, "batch_id=0")).collect()
-    assert len(published) == 3
-    assert {p.key.decode() for p in published} <= {"1", "4", "5"}
-    assert {p.key.decode() for p in published} == {"1", "4", "5"}
+    tables.publish(spark)
+    rows = read_parts(spark, tables.outcomes, OUTCOMES).collect()
+    rounds = {r["round"] for r in rows}
+    assert len(rounds) >= 3
+    assert len({r.response_id for r in rows}) == len(rows) == 5 * len(rounds)
+    assert {r.sensor_id for r in rows if not r.ok} == {2, 3} and all(r.error for r in rows if not r.ok)
+    published = Counter(p.key.decode() for p in read_parts(spark, tables.topic, PUBLISHED).collect())
+    assert published == {"1": len(rounds), "4": len(rounds), "5": len(rounds)}

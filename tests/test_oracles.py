@@ -67,6 +67,11 @@ CASES = {
     "poll_error_summary": (polling.poll_error_summary, polling.POLL_ERROR_SUMMARY_SQL),
     "response_quarantine": (polling.response_quarantine, polling.RESPONSE_QUARANTINE_SQL),
     "poll_and_publish": (ingest.poll_and_publish, ingest.POLL_AND_PUBLISH_SQL),
+    "stream_poll_round": (ingest.stream_poll_round, ingest.STREAM_POLL_ROUND_SQL),
+    "poll_to_archive": (ingest.poll_to_archive, ingest.POLL_TO_ARCHIVE_SQL),
+    "land_topic_stream": (ingest.land_topic_stream, ingest.LAND_TOPIC_STREAM_SQL),
+    "archive_site_reports": (reports.archive_site_reports, reports.ARCHIVE_SITE_REPORTS_SQL),
+    "canonical_readings": (readings_plan.canonical_readings, readings_plan.CANONICAL_READINGS_SQL),
     "nearest_sensor": (geo.nearest_sensor, geo.NEAREST_SENSOR_SQL),
     "nearest_k_sensors": (geo.nearest_k_sensors, geo.NEAREST_K_SENSORS_SQL),
     "nearest_sensor_within_radius": (geo.nearest_sensor_within_radius, geo.NEAREST_SENSOR_WITHIN_RADIUS_SQL),
@@ -77,7 +82,7 @@ CASES = {
 }
 
 ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperature", "compare_humidity", "compare_pm10",
-           "top_sensors_by_messages"}
+           "top_sensors_by_messages", "archive_site_reports"}
 # Correlations are compared to fewer digits: the two engines sum in different orders.
 DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8,
           "nearest_sensor": 9, "nearest_k_sensors": 9, "nearest_sensor_within_radius": 9, "sensor_neighbours": 9,

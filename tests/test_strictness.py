@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.functions import to_float
+from aerolake.functions import to_float, zoned_time
 from aerolake.operators import models, quality, sites
 from aerolake.operators.polling import response_ok
 from aerolake.operators.readings import flatten_readings
@@ -18,7 +18,8 @@ from aerolake.streaming import sinks
 GOOD = ('{"current": {"fromDateTime": "2021-05-22T10:00:00Z", "tillDateTime": "2021-05-22T11:00:00Z", '
         '"values": [{"name": "PM25", "value": 7.5}]}}')
 DAMAGED = [GOOD + " x", GOOD + GOOD, f"{GOOD}, {GOOD}", GOOD.replace('"', "'"), GOOD[:-2], f"[{GOOD}]", "null", "OK", "", "7",
-           GOOD.replace("7.5", "NaN")]
+           GOOD.replace("7.5", "NaN"), GOOD + '],"x":[1', GOOD + '],"end":1}', GOOD + ',{"end_of_text":"1"}', GOOD + "]", GOOD + ",",
+           f"{GOOD},null", "{", "1,2"]
 
 
 @pytest.mark.parametrize("body", DAMAGED)
@@ -36,6 +37,25 @@ def test_only_plain_numbers_are_numbers(spark):
     assert [r[0] for r in found] == [1.5, 2.0, -300.0] + [None] * 8
 
 
+def test_wide_report_columns_can_be_told_apart(spark):
+    """Labels that differ in case, hold a backtick or a dot, or are called like the time column."""
+    labels = ["Brzeg", "BRZEG", "a`b", "a.b", "bucket", "Bucket (2)"]
+    rows = [(f"2021-05-22 10:0{m}:00", s, float(i)) for m in range(2) for i, s in enumerate(labels) if m == 0 or i]
+    matrix = spark.createDataFrame(rows, "t string, site string, value double").select(F.to_timestamp("t").alias("bucket"), "site", "value")
+    wide = sites.site_matrix_wide(matrix)
+    assert wide.columns == ["bucket", "BRZEG", "Brzeg (2)", "Bucket (2)", "a.b", "a`b", "bucket (3)"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [(1.0, 0.0, 5.0, 3.0, 2.0, 4.0)]
+
+
+def test_zone_offsets_are_applied(spark):
+    texts = {"2021-05-22T10:00:29.999Z": "2021-05-22 10:00:29", "2021-05-22 10:00:00": "2021-05-22 10:00:00",
+             "2021-05-22T01:30:00+02:00": "2021-05-21 23:30:00", "2021-05-22T23:30:00.5-05:30": "2021-05-23 05:00:00",
+             "2021-13-22T10:00:00Z": None, "2021-02-30T10:00:00": None, "2021-05-22  10:00:00": None, "2021-05-22T10:00:00Z ": None,
+             "2021-05-22T10:00:00+2:00": None, "2021-05-22T10:00": None, "": None, "2021-05-22T10:00:00Z\n": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r[0]: r[1] for r in df.select("t", zoned_time(F.col("t")).cast("string")).collect()} == texts
+
+
 def test_reports_hold_any_finite_value(spark):
     rows = [(1, "2021-05-22 10:00:00", v) for v in (1.0, 2.0)] + [(2, "2021-05-22 10:00:00", v) for v in (1e17, 3e38)]
     readings = (spark.createDataFrame(rows, "sensor_id int, t string, value float")
