@@ -7,25 +7,24 @@ into the 27 cells around their own, so each point or installation joins only
 the candidates of its own cell -- an equi-join, with no cross product.  The
 replicated catalogue is broadcast when a row count shows it fits.
 
-Nearest-neighbour search climbs a ladder of cell sizes: a point is settled
-at the first level where its best candidates lie strictly closer than the
-cell size (so nothing outside the searched block can be closer); the last
-level covers the whole sphere, so every point is settled exactly.
+Nearest-neighbour search goes down a pyramid of such grids.  On every level a
+point keeps the occupied cells that may hold one of its nearest installations,
+judged by the bounds of what is in them, and only those are opened on the next
+one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import chord_of, haversine_m, unit_vector, valid_position
-from aerolake.session import checkpoint_root
 from aerolake.sources.tables import BROADCAST_MAX_ROWS, broadcast_if_small
 
-# Cell sizes (unit-sphere chord) of the nearest-neighbour ladder: about 3,
-# 32 and 320 km, then the whole sphere.
-LEVELS = (0.0005, 0.005, 0.05, 2.0)
-_SETTLE_MARGIN = 1e-9
+# Cells of the top level of the pyramid are as wide as the earth's radius; each level's are an eighth of the one above.
+LEVELS = 5
+FAN = 8
+_MARGIN = 1e-9
 
 
 def candidates(installations: DataFrame) -> DataFrame:
@@ -89,46 +88,59 @@ def pairs_within_cell(pts: DataFrame, cands: DataFrame, size: float, broadcast:
     )
 
 
-def _top_k(pairs: DataFrame, id_col: str, k: int, limit: float) -> DataFrame:
-    """Per point: its ``k`` best pairs and whether they are provably the global best."""
-    if k == 1:
-        best = pairs.groupBy(id_col).agg(F.min(F.struct("distance_m", "s_id", "chord")).alias("b"))
-        return best.select(
-            id_col, F.lit(1).alias("rank"), F.col("b.s_id").alias("s_id"), F.col("b.distance_m").alias("distance_m"),
-            (F.col("b.chord") < F.lit(limit)).alias("settled"),
-        )
-    w = Window.partitionBy(id_col).orderBy("distance_m", "s_id")
-    ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    inside = F.count(F.when(F.col("chord") < F.lit(limit), F.lit(1))).over(Window.partitionBy(id_col))
-    return ranked.select(id_col, "rank", "s_id", "distance_m", (inside >= k).alias("settled"))
+def _cell_number(level: int) -> Column:
+    """One number for the pyramid's cell that holds a unit vector."""
+    x, y, z = (F.floor((F.col(a) + 1) * FAN**level) for a in ("x", "y", "z"))
+    return (x * F.lit(1 << 20) + y) * F.lit(1 << 20) + z
+
+
+def pyramid(cands: DataFrame) -> list[DataFrame]:
+    """The occupied cells of every level, from the widest down to about 1.5 km.
+
+    A cell has its ``above`` (the cell that holds it one level up), its
+    ``cell``, how many installations it has, and their bounds.
+    """
+    levels = []
+    for level in range(LEVELS):
+        above = _cell_number(level - 1) if level else F.lit(0).cast("long")
+        levels.append(cands.groupBy(above.alias("above"), _cell_number(level).alias("cell")).agg(
+            F.count(F.lit(1)).alias("members"), *(f(a).alias(f"{a}_{f.__name__}") for a in ("x", "y", "z") for f in (F.min, F.max))))
+    return levels
 
 
 def nearest_k(points: DataFrame, installations: DataFrame, k: int = 1, id_col: str = "point_id") -> DataFrame:
     """The ``k`` nearest candidates of each valid point: ``(id, rank, sensor_id, distance_m)``.
 
-    Equal distances rank by lower sensor id.  Exact: each level settles only
-    points whose k-th candidate is provably nearer than anything unsearched;
-    each level's result is checkpointed so later levels do not recompute it.
+    Equal distances rank by lower sensor id.  Exact: a cell is left out only
+    if other cells have ``k`` installations that are all nearer than the
+    nearest point of its bounds.  So a point meets the installations of a few
+    small cells, however far away they are.
     """
-    checkpoint_root(points.sparkSession)
     cands = candidates(installations)
-    broadcast = catalogue_fits(cands)
-    pending = located(points, id_col)
-    settled = []
-    for i, size in enumerate(LEVELS):
-        last = i == len(LEVELS) - 1
-        top = _top_k(pairs_within_cell(pending, cands, size, broadcast), id_col, k, size * (1 - _SETTLE_MARGIN))
-        if last:
-            settled.append(top)
-            break
-        top = top.checkpoint()
-        done = top.where("settled")
-        settled.append(done)
-        pending = pending.join(done.select(id_col).distinct(), id_col, "left_anti").checkpoint()
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.select(id_col, F.col("rank").cast("int").alias("rank"), F.col("s_id").alias("sensor_id"), "distance_m")
+    fits = cands.count() <= BROADCAST_MAX_ROWS
+    here = ("x", "y", "z")
+    low = F.sqrt(sum(F.pow(F.greatest(F.col(f"{a}_min") - F.col(a), F.col(a) - F.col(f"{a}_max"), F.lit(0.0)), 2) for a in here))
+    high = F.sqrt(sum(F.pow(F.greatest(F.abs(F.col(a) - F.col(f"{a}_min")), F.abs(F.col(a) - F.col(f"{a}_max"))), 2) for a in here))
+    # The distance within which the cells nearest by their far ends have k installations.
+    enough = F.expr(f"""aggregate(array_sort(cells), named_struct('found', 0L, 'within', CAST('Infinity' AS DOUBLE)),
+        (sum, c) -> IF(sum.found >= {k}, sum, named_struct('found', sum.found + c.members,
+                       'within', IF(sum.found + c.members >= {k}, c.high, CAST('Infinity' AS DOUBLE)))), sum -> sum.within)""")
+    seen = located(points, id_col).withColumn("above", F.lit(0).cast("long"))
+    kept = [id_col, "lat", "lon", *here]
+    for cells in pyramid(cands):
+        met = seen.join(F.broadcast(cells) if fits else cells, "above")
+        judged = met.groupBy(*kept).agg(F.collect_list(F.struct(high.alias("high"), "members", low.alias("low"), "cell")).alias("cells"))
+        seen = (judged.withColumn("within", enough)
+                .select(*kept, F.explode(F.expr(f"filter(cells, c -> c.low <= within + {_MARGIN})")).alias("c"))
+                .select(*kept, F.col("c.cell").alias("above")))
+    members = cands.select(_cell_number(LEVELS - 1).alias("above"), "sensor_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    found = seen.join(F.broadcast(members) if fits else members, "above").select(
+        id_col, "sensor_id", haversine_m(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")).alias("distance_m"))
+    if k == 1:
+        best = found.groupBy(id_col).agg(F.min(F.struct("distance_m", "sensor_id")).alias("b"))
+        return best.select(id_col, F.lit(1).alias("rank"), "b.sensor_id", "b.distance_m")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy(id_col).orderBy("distance_m", "sensor_id")))
+    return ranked.where(F.col("rank") <= k).select(id_col, "rank", "sensor_id", "distance_m")
 
 
 def nearest_sensor(points: DataFrame, installations: DataFrame) -> DataFrame:
