@@ -212,6 +212,12 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop every document that holds a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop every document that holds a benchmark item.
+
+    Documents are told apart by their texts, so ids may be null or repeated.
+    Null and empty texts stay, and all columns of ``docs`` are kept.
+    """
+    content = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    leaks = find_leaks(docs.select(content.alias("content"), "text"), read_table(spark, folder, "benchmark"), "content")
+    found = leaks.select(F.col("doc_id").alias("content")).distinct()
+    return docs.join(found, content == found["content"], "left_anti")

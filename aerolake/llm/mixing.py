@@ -102,6 +102,14 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixed corpus: every chosen document with its number of ``copies`` in the mix."""
-    chosen = mix(docs).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(chosen, "doc_id")
+    """The mixed corpus: every chosen document with its number of ``copies`` in the mix and the words ``taken``.
+
+    Ids may be null or repeated; equal rows are chosen together.  Documents
+    without words are never chosen.  Columns of ``docs`` that are called like an
+    added one are replaced.
+    """
+    kept = docs.drop("copies", "taken")
+    row = F.xxhash64(*(kept[c] for c in ("doc_id", "source", "text")))
+    chosen = mix(docs.select(row.alias("row"), "source", "text"), "row").where("copies > 0")
+    chosen = chosen.groupBy("row").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    return kept.join(chosen, row == chosen["row"]).select(*(kept[f"`{c}`"] for c in kept.columns), "copies", "taken")

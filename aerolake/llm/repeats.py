@@ -33,6 +33,7 @@ POSITION_BITS = 24
 CROWDED = BUFFER // (LENGTH + SPAN)
 PIECES = "anchor long, doc long, start long, piece binary"
 RANGES = "doc long, start long, end long"
+ADDED = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 
 
 def gram_hashes(data: bytes) -> np.ndarray:
@@ -251,7 +252,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a character that was cut through are left out).  Documents are ordered by
     ``key``, an integer; the first copy always stays.  Null texts are empty.
     Rows of equal key are taken for the same document.  Documents without a
-    key keep their text and don't count as earlier text.
+    key keep their text and don't count as earlier text.  Columns of ``docs``
+    that are called like an added one are replaced.
     """
     read = docs.where(F.length(text) > 0).where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -264,11 +266,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         rows = [cut(t or "", r) for t, r in zip(texts, repeats)]
         return pd.DataFrame([(n, removed, spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
                              for n, removed, spans, kept in rows],
-                            columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                            columns=ADDED)
 
-    joined = docs.join(by_doc, F.col(key) == F.col("repeats_in"), "left")
-    return joined.withColumn("trimmed", trimmed(F.col(text), F.col("repeats"))).select(
-        *(F.col(c) for c in docs.columns), "trimmed.*")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    joined = rows.join(by_doc, F.col("row")[key] == F.col("repeats_in"), "left")
+    return joined.withColumn("trimmed", trimmed(F.col("row")[text], F.col("repeats"))).select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in ADDED), "trimmed.*")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +281,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut repeated passages out of the documents; those with nothing left of their text go."""
-    trimmed = remove_repeats(docs).where("n_removed < n_bytes OR n_bytes = 0")
-    return trimmed.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut repeated passages out of the documents; those with nothing left of their text go.
+
+    Documents without an id stay as they are, and so do null and empty texts.
+    All columns of ``docs`` are kept, ``n_chars`` as the new length.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    trimmed = remove_repeats(rows).where("n_removed < n_bytes OR n_bytes = 0")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return trimmed.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -105,7 +105,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every near-duplicate group: the one with the smallest id.
+
+    Repeated rows become one row.  A document without an id stays only if no
+    document with an id is in its group.  All columns of ``docs`` are kept.
+    """
+    row = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"),
+                   F.xxhash64(*(docs[f"`{c}`"] for c in docs.columns)).alias("content"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), "text"), "row")
+    kept = stored(groups.where("row = component_id").groupBy("row").count(), "kept")
+    chosen = docs.join(kept, row == kept["row"], "left_semi")
+    return chosen if kept.where("count > 1").isEmpty() else chosen.dropDuplicates()
