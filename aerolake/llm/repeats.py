@@ -27,10 +27,10 @@ GRAM = 32
 SPAN = LENGTH - GRAM + 1
 # Bytes hashed at a time, few enough for a processor's cache, and bytes of pieces compared at a time.
 SCANNED = 1 << 18
-BUFFER = 1 << 22
+BUFFER = 1 << 21
 POSITION_BITS = 24
-# Pieces of one anchor that fit into the buffer.
-CROWDED = BUFFER // (LENGTH + SPAN)
+# Pieces of one anchor that are compared at a time; most of them are equal and need little room.
+CROWDED = 2 * BUFFER // (LENGTH + SPAN)
 PIECES = "anchor long, doc long, start long, piece binary"
 RANGES = "doc long, start long, end long"
 ADDED = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
