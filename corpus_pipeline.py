@@ -23,7 +23,7 @@ from aerolake.sources.tables import read_table
 
 
 # Texts go to Python so many at a time: long ones would otherwise fill an executor that runs several tasks.
-TEXTS_AT_A_TIME = 1000
+TEXTS_AT_A_TIME = 500
 
 
 def in_small_batches(spark: SparkSession) -> SparkSession:
