@@ -175,6 +175,27 @@ def sensor_neighbours(installations: DataFrame, radius_m: float = 5_000.0) -> Da
     )
 
 
+def neighbour_bias(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """How far each sensor's hourly level lies from its neighbours' in the same hours.
+
+    ``hourly`` has one ``level`` for each ``sensor_id`` and ``hour``,
+    ``neighbours`` pairs of sensors as ``sensor_neighbours`` gives them.  Every
+    level is passed along the pairs and averaged where it arrives, partly before
+    the shuffle.  Hours count in which a sensor and at least one neighbour have
+    a level; ``bias`` is the mean difference over them, ``mean_abs_diff`` its
+    mean size, and ``neighbours`` says how many sensors were used.
+    """
+    pairs = neighbours.select(F.col("sensor_a").alias("neighbour"), F.col("sensor_b").alias("sensor_id"))
+    both = pairs.unionByName(pairs.select(F.col("sensor_id").alias("neighbour"), F.col("neighbour").alias("sensor_id")))
+    passed = (hourly.select(F.col("sensor_id").alias("neighbour"), "hour", F.col("level").alias("theirs"))
+              .join(both, "neighbour").join(hourly, ["sensor_id", "hour"]))
+    apart = passed.groupBy("sensor_id", "hour").agg((F.max("level") - F.avg("theirs")).alias("diff"))
+    biases = apart.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("hours"), F.avg("diff").alias("bias"),
+                                            F.avg(F.abs("diff")).alias("mean_abs_diff"))
+    used = passed.select("sensor_id", "neighbour").distinct().groupBy("sensor_id").agg(F.count(F.lit(1)).alias("neighbours"))
+    return biases.join(used, "sensor_id").select("sensor_id", "hours", "neighbours", "bias", "mean_abs_diff")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list ``(a, b)`` with its component's smallest id.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from aerolake.operators import geo as G
 from aerolake.operators.sequences import day_chunk, with_run_start
 from aerolake.plans.common import clean, table
+from aerolake.plans.documents import BACKFILL_FROM_HISTORY_SQL, backfill_from_history
 from aerolake.plans.readings import CLEAN_READINGS_SQL
-from aerolake.session import checkpoint_root
+from aerolake.session import checkpoint_root, run_folder
 
 
 def nearest_sensor(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +39,18 @@ def installation_clusters(spark: SparkSession, folder: str, link_m: float = 2_00
     return G.installation_clusters(table(spark, folder, "installations"), link_m)
 
 
+def neighbour_bias(spark: SparkSession, folder: str, metric: str = "PM25") -> DataFrame:
+    """Calibration check: each sensor's hourly level against its neighbours', gaps filled from the documents' history.
+
+    The hourly levels are stored first, as they are needed on both sides.
+    """
+    rows = backfill_from_history(spark, folder).where(F.col("metric") == metric)
+    path = run_folder(spark, "hourly-levels")
+    (rows.groupBy(F.col("sensor_id").cast("long").alias("sensor_id"), F.date_trunc("hour", "from_time").alias("hour"))
+     .agg(F.avg(F.col("value").cast("double")).alias("level")).write.parquet(path))
+    return G.neighbour_bias(spark.read.parquet(path), sensor_neighbours(spark, folder))
+
+
 def point_pm25_estimate(spark: SparkSession, folder: str, day: str = "2021-05-22",
                         radius_m: float = 25_000.0) -> DataFrame:
     """Inverse-distance-weighted PM2.5 estimate at every point for one day."""
@@ -168,3 +181,16 @@ best AS (SELECT n.point_id, max(pm.from_time) AS from_time FROM n JOIN pm
 SELECT n.point_id, n.sensor_id, best.from_time, pm.value
 FROM n LEFT JOIN best USING (point_id) LEFT JOIN pm ON pm.sensor_id = n.sensor_id AND pm.from_time = best.from_time
 """
+
+NEIGHBOUR_BIAS_SQL = f"""
+WITH y AS (SELECT CAST(sensor_id AS BIGINT) AS sensor_id, date_trunc('hour', from_time) AS hour, avg(CAST(value AS DOUBLE)) AS level
+           FROM ({BACKFILL_FROM_HISTORY_SQL}) WHERE metric = 'PM25' GROUP BY 1, 2),
+n AS (SELECT sensor_a AS a, sensor_b AS b FROM ({SENSOR_NEIGHBOURS_SQL})
+      UNION ALL SELECT sensor_b, sensor_a FROM ({SENSOR_NEIGHBOURS_SQL})),
+p AS (SELECT s.sensor_id, s.hour, s.level, o.sensor_id AS other, o.level AS theirs
+      FROM y s JOIN n ON n.a = s.sensor_id JOIN y o ON o.sensor_id = n.b AND o.hour = s.hour),
+d AS (SELECT sensor_id, hour, max(level) - avg(theirs) AS diff FROM p GROUP BY 1, 2)
+SELECT sensor_id, count(*) AS hours, (SELECT count(DISTINCT other) FROM p WHERE p.sensor_id = d.sensor_id) AS neighbours,
+       avg(diff) AS bias, avg(abs(diff)) AS mean_abs_diff
+FROM d GROUP BY sensor_id
+"""

@@ -76,6 +76,7 @@ CASES = {
     "nearest_k_sensors": (geo.nearest_k_sensors, geo.NEAREST_K_SENSORS_SQL),
     "nearest_sensor_within_radius": (geo.nearest_sensor_within_radius, geo.NEAREST_SENSOR_WITHIN_RADIUS_SQL),
     "sensor_neighbours": (geo.sensor_neighbours, geo.SENSOR_NEIGHBOURS_SQL),
+    "neighbour_bias": (geo.neighbour_bias, geo.NEIGHBOUR_BIAS_SQL),
     "grid_daily_pm25": (geo.grid_daily_pm25, geo.GRID_DAILY_PM25_SQL),
     "point_pm25_estimate": (geo.point_pm25_estimate, geo.POINT_PM25_ESTIMATE_SQL),
     "point_latest_air": (geo.point_latest_air, geo.POINT_LATEST_AIR_SQL),
@@ -86,7 +87,7 @@ ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperatu
 # Correlations are compared to fewer digits: the two engines sum in different orders.
 DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8,
           "nearest_sensor": 9, "nearest_k_sensors": 9, "nearest_sensor_within_radius": 9, "sensor_neighbours": 9,
-          "point_pm25_estimate": 9}
+          "point_pm25_estimate": 9, "neighbour_bias": 7}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
