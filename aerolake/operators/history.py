@@ -91,6 +91,12 @@ def reconcile_archive_vs_topic(archive: DataFrame, topic: DataFrame) -> DataFram
     )
 
 
+def actual_values(history: DataFrame) -> DataFrame:
+    """What each sensor measured in an hour: the mean of its distinct finite history values."""
+    distinct = history.where(is_clean()).select(*IDENTITY, "value").distinct()
+    return distinct.groupBy(*IDENTITY).agg(F.avg(F.col("value").cast("double")).alias("actual"))
+
+
 def forecast_vs_actual(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """Issued forecasts scored against the later reported value of the same hour.
 
@@ -101,12 +107,7 @@ def forecast_vs_actual(forecasts: DataFrame, history: DataFrame) -> DataFrame:
         F.col("sensor_id").isNotNull() & F.col("issued_time").isNotNull() & F.col("from_time").isNotNull()
         & F.col("metric").isNotNull() & finite(F.col("value"))
     ).select("sensor_id", "issued_time", "from_time", "metric", F.col("value").alias("forecast")).distinct()
-    actual = (
-        history.where(is_clean())
-        .select(*IDENTITY, "value").distinct()
-        .groupBy(*IDENTITY).agg(F.avg(F.col("value").cast("double")).alias("actual"))
-    )
-    joined = f.join(actual, IDENTITY)
+    joined = f.join(actual_values(history), IDENTITY)
     lead = (F.unix_seconds("from_time") - F.unix_seconds("issued_time")) / F.lit(3600.0)
     return joined.select(
         "sensor_id", "issued_time", "from_time", "metric", "forecast", "actual",
@@ -114,6 +115,22 @@ def forecast_vs_actual(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill(scored: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Forecast errors by metric and lead hour, against assuming that the last measured hour persists.
+
+    ``scored`` are rows of ``forecast_vs_actual``; those without a measured
+    value for the hour before their issue don't count.  ``skill`` is positive
+    where forecasts beat persistence, and null where persistence was exact.
+    """
+    last = actuals.select("sensor_id", "metric", (F.col("from_time") + F.expr("INTERVAL 1 HOUR")).alias("issued_hour"),
+                          F.col("actual").alias("baseline"))
+    rows = scored.withColumn("issued_hour", F.date_trunc("hour", "issued_time")).join(last, ["sensor_id", "metric", "issued_hour"])
+    grouped = rows.groupBy("metric", F.floor("lead_hours").cast("int").alias("lead_hour")).agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"))
+    return grouped.withColumn("skill", F.when(F.col("baseline_mae") != 0, 1 - F.col("mae") / F.col("baseline_mae")))
+
+
 def latest_by_version(rows: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """Keep, per key, the row greatest in ``order`` (nulls lowest), with its payload.
 

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from aerolake import schemas
 from aerolake.functions import sensor_id_from_key, to_float, wall_clock_time
-from aerolake.operators.readings import body_text, parse_document, with_document
+from aerolake.operators.polling import response_ok
+from aerolake.operators.readings import body_text, is_clean, parse_document, with_document
 from aerolake.operators.sequences import range_chunk, with_previous
 from aerolake.sources.tables import broadcast_if_small
 
@@ -63,6 +64,39 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     )
 
 
+def installation_scorecard(installations: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every installation with its poll failures, message quality and last clean reading.
+
+    Each count is made for its own table, so many requests never multiply
+    messages; it is 0 where the sensor has no rows.  Each body is parsed once:
+    a message gives a row of its own beside those of its values.
+    """
+    values = F.coalesce(F.col("_doc.current.values"), F.expr("array()"))
+    parsed = messages.select("key", "value", F.inline(F.array(F.struct(parse_document(F.col("value"), schemas.document()).alias("_doc")))))
+    rows = parsed.select(
+        sensor_id_from_key(F.col("key")).alias("sensor_id"),
+        quarantine_reason(F.col("_doc"), F.col("_doc").isNotNull(), F.col("value"), F.col("key")).isNotNull().alias("bad"),
+        wall_clock_time(F.col("_doc.current.fromDateTime")).alias("from_time"),
+        wall_clock_time(F.col("_doc.current.tillDateTime")).alias("until_time"),
+        F.posexplode(F.concat(F.array(F.lit(None)), values)).alias("place", "e"))
+    of_message, of_value = F.col("place") == 0, F.col("place") > 0
+    distinct = rows.groupBy(
+        "sensor_id", of_message.alias("is_message"), F.when(of_value, F.col("from_time")).alias("from_time"),
+        F.when(of_value, F.col("until_time")).alias("until_time"), F.col("e.name").alias("metric"), to_float(F.col("e.value")).alias("value"),
+    ).agg(F.count(F.lit(1)).alias("copies"), F.count_if("bad").alias("bad"))
+    clean = ~F.col("is_message") & is_clean()
+    topic = distinct.groupBy("sensor_id").agg(
+        F.sum(F.when(F.col("is_message"), F.col("copies"))).alias("messages"),
+        F.sum(F.when(F.col("is_message"), F.col("bad"))).alias("quarantined"),
+        F.count_if(clean).alias("readings"), F.max(F.when(clean, F.col("from_time"))).alias("last_from_time"))
+    polls = responses.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~response_ok(F.col("http_status"), F.col("body"))).alias("failed_requests"))
+    counts = ("requests", "failed_requests", "messages", "quarantined", "readings")
+    return (installations.select("sensor_id", "active").join(polls, "sensor_id", "left")
+            .join(topic.withColumn("sensor_id", F.col("sensor_id").cast("long")), "sensor_id", "left")
+            .select("sensor_id", "active", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "last_from_time"))
+
+
 def message_quality_daily(messages: DataFrame) -> DataFrame:
     """Per broker day and sensor: messages received, clean and quarantined."""
     marked = with_quarantine_reason(messages)

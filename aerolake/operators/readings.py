@@ -189,6 +189,28 @@ def forecast_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return _values_to_readings(periods, keep, extra=("issued_time",))
 
 
+def distinct_period_readings(messages: DataFrame) -> DataFrame:
+    """The distinct clean readings of past and coming hours, from one parse of each document.
+
+    ``section`` is ``history`` or ``forecast``; only forecasts have an
+    ``issued_time``, as in ``forecast_readings``.
+    """
+    fields = ("fromDateTime", "tillDateTime", "values")
+
+    def tagged(name: str) -> Column:
+        return F.transform(f"doc.{name}", lambda p: F.struct(F.lit(name).alias("section"), p.alias("period")))
+
+    parsed = parse_documents(messages, schemas.document(current=("tillDateTime",), history=fields, forecast=fields))
+    periods = parsed.select("sensor_id", wall_clock_time(F.col("doc.current.tillDateTime")).alias("issued"),
+                            F.explode(F.flatten(F.array_compact(F.array(tagged("history"), tagged("forecast"))))).alias("s"))
+    issued = F.when(F.col("s.section") == "forecast", F.col("issued"))
+    values = periods.select("sensor_id", "s.section", issued.alias("issued_time"),
+                            wall_clock_time(F.col("s.period.fromDateTime")).alias("from_time"), F.explode("s.period.values").alias("e"))
+    rows = values.select("section", "sensor_id", "issued_time", "from_time", F.col("e.name").alias("metric"),
+                         to_float(F.col("e.value")).alias("value"))
+    return rows.where(is_clean()).distinct()
+
+
 def _current_section(messages: DataFrame, field: str, alias: str) -> DataFrame:
     schema = schemas.document(current=("fromDateTime", "tillDateTime", field))
     parsed = with_document(messages.withColumn("sensor_id", sensor_id_from_key(F.col("key"))),

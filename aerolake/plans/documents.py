@@ -9,6 +9,7 @@ from aerolake.operators import readings as R
 from aerolake.operators import stats as St
 from aerolake.plans.common import messages, table
 from aerolake.plans.readings import DOCUMENTS_SQL, FLATTEN_READINGS_SQL, sensor_id_sql, wall_clock_sql
+from aerolake.session import run_folder
 
 
 def history_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,8 +26,21 @@ def forecast_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts scored against the later reported values."""
-    msgs = messages(spark, folder)
-    return H.forecast_vs_actual(R.forecast_readings(msgs), R.history_readings(msgs))
+    return H.forecast_vs_actual(*_forecasts_and_history(spark, folder))
+
+
+def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """How good forecasts are at each lead time, against assuming that the last measured hour persists."""
+    forecasts, history = _forecasts_and_history(spark, folder)
+    return H.forecast_skill(H.forecast_vs_actual(forecasts, history), H.actual_values(history))
+
+
+def _forecasts_and_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct readings of both sections, stored once so that each document is parsed once."""
+    rows, path = R.distinct_period_readings(messages(spark, folder)), run_folder(spark, "periods")
+    rows.write.partitionBy("section").parquet(path)
+    held = spark.read.schema(rows.schema).parquet(path)
+    return held.where("section = 'forecast'"), held.where("section = 'history'")
 
 
 def backfill_from_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +148,15 @@ SELECT f.sensor_id, f.issued_time, f.from_time, f.metric, f.forecast, a.actual,
        (epoch(f.from_time) - epoch(f.issued_time)) / 3600.0 AS lead_hours, CAST(f.forecast AS DOUBLE) - a.actual AS error
 FROM f JOIN a USING (sensor_id, metric, from_time)
 """
+
+FORECAST_SKILL_SQL = f"""
+WITH a AS (SELECT sensor_id, metric, from_time, avg(CAST(value AS DOUBLE)) AS baseline FROM (
+             SELECT DISTINCT sensor_id, metric, from_time, value FROM ({HISTORY_READINGS_SQL}) WHERE {_CLEAN})
+           GROUP BY 1, 2, 3),
+r AS (SELECT s.metric, CAST(floor(s.lead_hours) AS INTEGER) AS lead_hour, s.error, s.actual, a.baseline
+      FROM ({FORECAST_VS_ACTUAL_SQL}) s JOIN a ON a.sensor_id = s.sensor_id AND a.metric = s.metric
+       AND a.from_time = date_trunc('hour', s.issued_time) - INTERVAL 1 HOUR),
+g AS (SELECT metric, lead_hour, count(*) AS forecasts, avg(error) AS bias, avg(abs(error)) AS mae,
+             avg(abs(baseline - actual)) AS baseline_mae FROM r GROUP BY 1, 2)
+SELECT *, CASE WHEN baseline_mae <> 0 THEN 1 - mae / baseline_mae END AS skill FROM g
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.operators import quality as Q
 from aerolake.operators import readings as R
 from aerolake.plans.common import messages, readings, table
+from aerolake.plans.polling import POLL_ERROR_SUMMARY_SQL
 from aerolake.plans.readings import DOCUMENTS_SQL, FLATTEN_READINGS_SQL, sensor_id_sql, wall_clock_sql
 
 
@@ -20,6 +21,11 @@ def message_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return Q.message_quality_daily(messages(spark, folder))
 
 
+def installation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every installation's poll failures, message quality and last reading, to see which need attention."""
+    return Q.installation_scorecard(table(spark, folder, "installations"), table(spark, folder, "api_responses"), messages(spark, folder))
+
+
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages delivered more than once, with copies and positions."""
     return Q.duplicate_messages(messages(spark, folder))
@@ -156,3 +162,15 @@ SELECT metric, count(*) AS readings, count(value) AS with_value, count(DISTINCT
        min(from_time) AS first_from, max(from_time) AS last_from
 FROM ({FLATTEN_READINGS_SQL}) GROUP BY metric
 """
+
+INSTALLATION_SCORECARD_SQL = f"""
+WITH p AS (SELECT sensor_id, sum(requests) AS requests, sum(requests - ok) AS failed FROM ({POLL_ERROR_SUMMARY_SQL}) GROUP BY 1),
+m AS (SELECT sensor_id, sum(messages) AS messages, sum(quarantined) AS quarantined FROM ({MESSAGE_QUALITY_DAILY_SQL}) GROUP BY 1),
+r AS (SELECT sensor_id, count(*) AS readings, max(from_time) AS last_from_time FROM ({DEDUPE_READINGS_SQL})
+      WHERE from_time IS NOT NULL AND metric IS NOT NULL AND value IS NOT NULL AND isfinite(value) GROUP BY 1)
+SELECT i.sensor_id, i.active, CAST(coalesce(requests, 0) AS BIGINT) AS requests, CAST(coalesce(failed, 0) AS BIGINT) AS failed_requests,
+       CAST(coalesce(messages, 0) AS BIGINT) AS messages, CAST(coalesce(quarantined, 0) AS BIGINT) AS quarantined,
+       coalesce(readings, 0) AS readings, last_from_time
+FROM installations i LEFT JOIN p ON p.sensor_id = i.sensor_id LEFT JOIN m ON m.sensor_id = i.sensor_id
+     LEFT JOIN r ON r.sensor_id = i.sensor_id
+"""

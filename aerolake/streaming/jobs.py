@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators import sites as S
-from aerolake.operators.history import latest_by_version, merge_upserted, upsert_latest_readings
+from aerolake.operators.history import IDENTITY
 from aerolake.operators.quality import with_quarantine_reason
 from aerolake.operators.readings import flatten_readings, is_clean
+from aerolake.sources.merged import merge_rows, read_merged
 from aerolake.streaming import sinks
 
 
@@ -58,29 +59,43 @@ def live_readings(messages: DataFrame, name: str, checkpoint: str | None = None,
 def hourly_means(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain hourly count and mean per sensor and metric, late messages included.
 
-    A stateful aggregation in update mode: each batch writes the changed
-    hours' new totals to the table's log; readers take the latest per key.
+    A stateful aggregation in update mode: each batch merges the changed
+    hours' new totals into the table, which is kept by day.  Counts only grow,
+    so of two totals for an hour, that over more readings is the newer.
     """
     rows = flatten_readings(messages).where(is_clean())
     agg = rows.groupBy("sensor_id", "metric", F.date_trunc("hour", "from_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("value").cast("double")).alias("total")
     )
-    return sinks.write_batches(agg, sinks.batch_log_writer(table), checkpoint, trigger, output_mode="update")
+    return sinks.write_batches(agg, merger(table, HOURLY_TABLE, HOURLY_KEYS, ["readings"], day_of("hour")), checkpoint, trigger,
+                               output_mode="update")
+
+
+def merger(table: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str], range_of: Column):
+    """A ``foreachBatch`` function that merges every micro-batch into a table with one row for each key."""
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_rows(batch, table, schema, keys, order, range_of)
+
+    return merge
+
+
+def day_of(time: str) -> Column:
+    return F.date_format(time, "yyyy-MM-dd")
 
 
 HOURLY_KEYS = ("sensor_id", "metric", "hour")
-HOURLY_LOG = T.StructType([
+HOURLY_TABLE = T.StructType([
     T.StructField("sensor_id", T.IntegerType()), T.StructField("metric", T.StringType()),
     T.StructField("hour", T.TimestampType()), T.StructField("readings", T.LongType()),
     T.StructField("total", T.DoubleType()),
 ])
-LATEST_LOG = T.StructType([
+LATEST_TABLE = T.StructType([
     T.StructField("sensor_id", T.IntegerType()), T.StructField("metric", T.StringType()),
     T.StructField("from_time", T.TimestampType()), T.StructField("timestamp", T.TimestampType()),
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("value", T.FloatType()), T.StructField("until_time", T.TimestampType()),
 ])
-UPSERT_LOG = T.StructType([
+UPSERT_TABLE = T.StructType([
     T.StructField("sensor_id", T.IntegerType()), T.StructField("from_time", T.TimestampType()),
     T.StructField("metric", T.StringType()), T.StructField("until_time", T.TimestampType()),
     T.StructField("value", T.FloatType()), T.StructField("version", T.TimestampType()),
@@ -92,16 +107,15 @@ QUARANTINE_LOG = T.StructType([
 ])
 
 
-def report_log_schema(sites_count: int) -> T.StructType:
+def report_table_schema(sites_count: int) -> T.StructType:
     fields = [T.StructField("bucket", T.TimestampType())]
     for i in range(sites_count):
-        fields += [T.StructField(f"t{i}", T.DecimalType(28, 2)), T.StructField(f"n{i}", T.LongType())]
+        fields += [T.StructField(f"t{i}", T.DoubleType()), T.StructField(f"n{i}", T.LongType())]
     return T.StructType(fields)
 
 
 def read_hourly_means(spark, table: str) -> DataFrame:
-    latest = sinks.latest_per_key(sinks.read_batch_log(spark, table, HOURLY_LOG), HOURLY_KEYS)
-    return latest.select(*HOURLY_KEYS, "readings", (F.col("total") / F.col("readings")).alias("mean"))
+    return read_merged(spark, table, HOURLY_TABLE).select(*HOURLY_KEYS, "readings", (F.col("total") / F.col("readings")).alias("mean"))
 
 
 def message_id(key, value):
@@ -120,27 +134,23 @@ def deduplicated_readings(messages: DataFrame, path: str, checkpoint: str, trigg
 
 
 LATEST_ORDER = ("from_time", "timestamp", "partition", "offset", "value")
+# Sensors report at about the same times, so most batches touch all ranges of the latest readings.
+LATEST_RANGES = 16
 
 
 def latest_state(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge every micro-batch's latest reading per sensor and metric into a state table.
 
-    Each batch contributes its own latest rows; the table is the latest over
-    all batches by the tie order, so batch order and replays do not matter.
+    The table holds one row per sensor and metric, whatever the order of the
+    batches, and replays change nothing.
     """
     rows = flatten_readings(messages, keep=("timestamp", "partition", "offset")).where(is_clean())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = latest_by_version(batch, ["sensor_id", "metric"], list(LATEST_ORDER), ["until_time"])
-        delta.write.mode("overwrite").parquet(sinks.batch_folder(table, batch_id))
-
-    return sinks.write_batches(rows, merge, checkpoint, trigger)
+    sensors = F.pmod(F.hash("sensor_id"), F.lit(LATEST_RANGES)).cast("string")
+    return sinks.write_batches(rows, merger(table, LATEST_TABLE, ["sensor_id", "metric"], LATEST_ORDER, sensors), checkpoint, trigger)
 
 
 def read_latest_state(spark, table: str) -> DataFrame:
-    log = sinks.read_batch_log(spark, table, LATEST_LOG).drop("batch_id")
-    merged = latest_by_version(log, ["sensor_id", "metric"], list(LATEST_ORDER), ["until_time"])
-    return merged.select("sensor_id", "metric", "from_time", "until_time", "value")
+    return read_merged(spark, table, LATEST_TABLE).select("sensor_id", "metric", "from_time", "until_time", "value")
 
 
 def watermarked_windows(messages: DataFrame, path: str, checkpoint: str, delay: str = "2 hours",
@@ -164,15 +174,16 @@ def site_report(messages: DataFrame, sites, table: str, checkpoint: str, metric:
     picked = S.report_readings(flatten_readings(messages), metric, start, end)
     labelled = S.report_labels(S.label_sites(picked, sites), report_sites, catch_all)
     wide = S.wide_sums(S.bucket_values(labelled), S.report_layout(report_sites, catch_all))
-    return sinks.write_batches(wide, sinks.batch_log_writer(table), checkpoint, trigger, output_mode="update")
+    schema = report_table_schema(len(S.report_layout(report_sites, catch_all)))
+    counts = [name for name in schema.names if name.startswith("n")]
+    return sinks.write_batches(wide, merger(table, schema, ["bucket"], counts, day_of("bucket")), checkpoint, trigger, output_mode="update")
 
 
 def read_site_report(spark, table: str, report_sites: Sequence[str] = S.REPORT_SITES,
                      catch_all: str = S.CATCH_ALL) -> DataFrame:
     """The finished report from the stream's table: complete buckets, ordered."""
     layout = S.report_layout(report_sites, catch_all)
-    log = sinks.read_batch_log(spark, table, report_log_schema(len(layout)))
-    return S.complete_rows(sinks.latest_per_key(log, ["bucket"]), layout).orderBy("bucket", "site")
+    return S.complete_rows(read_merged(spark, table, report_table_schema(len(layout))), layout).orderBy("bucket", "site")
 
 
 def quarantine_split(messages: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
@@ -196,19 +207,15 @@ def quarantine_split(messages: DataFrame, readings_path: str, quarantine_path: s
 def upsert_readings(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge every micro-batch of positioned readings into a table keyed by identity.
 
-    Each batch writes its own merged rows; reading the table merges all
-    batches again, which the newest-message-wins rule makes independent of
-    batch order and of replays.
+    The newest message wins, whatever the order of the batches.  The table is
+    kept by day, so a batch rewrites only the days it has news for.
     """
-    rows = flatten_readings(messages, keep=("timestamp", "partition", "offset"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest_readings(None, batch).write.mode("overwrite").parquet(sinks.batch_folder(table, batch_id))
-
-    return sinks.write_batches(rows, merge, checkpoint, trigger)
+    rows = (flatten_readings(messages, keep=("timestamp", "partition", "offset")).withColumnRenamed("timestamp", "version")
+            .dropna(subset=IDENTITY))
+    order = ["version", "partition", "offset", "value"]
+    return sinks.write_batches(rows, merger(table, UPSERT_TABLE, IDENTITY, order, day_of("from_time")), checkpoint, trigger)
 
 
 def read_upserted(spark, table: str) -> DataFrame:
     """The merged readings table: one row per sensor, start time and metric."""
-    log = sinks.read_batch_log(spark, table, UPSERT_LOG).drop("batch_id")
-    return merge_upserted(log).select("sensor_id", "from_time", "metric", "until_time", "value", "version")
+    return read_merged(spark, table, UPSERT_TABLE).select("sensor_id", "from_time", "metric", "until_time", "value", "version")

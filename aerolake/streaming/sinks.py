@@ -146,13 +146,6 @@ def read_batch_log(spark: SparkSession, path: str, schema: T.StructType | None =
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the highest ``batch_id`` for every key of an upsert log."""
-    payload = [c for c in log.columns if c not in (*keys, "batch_id")]
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in payload])).alias("_b")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in payload])
-
-
 def read_archive(spark: SparkSession, table_or_path: str, schema=schemas.READINGS) -> DataFrame:
     """Typed readings of an archive: a registered table name, or a JSON Lines folder.
 

@@ -60,6 +60,8 @@ CASES = {
     "daily_aqi_exceedance_hours": (documents.daily_aqi_exceedance_hours, documents.DAILY_AQI_EXCEEDANCE_HOURS_SQL),
     "backfill_from_history": (documents.backfill_from_history, documents.BACKFILL_FROM_HISTORY_SQL),
     "forecast_vs_actual": (documents.forecast_vs_actual, documents.FORECAST_VS_ACTUAL_SQL),
+    "forecast_skill": (documents.forecast_skill, documents.FORECAST_SKILL_SQL),
+    "installation_scorecard": (quality.installation_scorecard, quality.INSTALLATION_SCORECARD_SQL),
     "import_legacy_archive": (legacy.import_legacy_archive, legacy.IMPORT_LEGACY_ARCHIVE_SQL),
     "legacy_archive_dedupe": (legacy.legacy_archive_dedupe, legacy.LEGACY_ARCHIVE_DEDUPE_SQL),
     "merge_archive_and_topic": (legacy.merge_archive_and_topic, legacy.MERGE_ARCHIVE_AND_TOPIC_SQL),
@@ -87,7 +89,7 @@ ORDERED = {"compare_pm25", "compare_pm1", "compare_pressure", "compare_temperatu
 # Correlations are compared to fewer digits: the two engines sum in different orders.
 DIGITS = {"pm_humidity_correlation": 7, "site_pair_correlation": 7, "spike_outliers": 8,
           "nearest_sensor": 9, "nearest_k_sensors": 9, "nearest_sensor_within_radius": 9, "sensor_neighbours": 9,
-          "point_pm25_estimate": 9, "neighbour_bias": 7}
+          "point_pm25_estimate": 9, "neighbour_bias": 7, "forecast_skill": 7}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

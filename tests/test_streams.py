@@ -12,6 +12,7 @@ from aerolake.operators import readings as R
 from aerolake.operators import sites as S
 from aerolake.operators import stats as St
 from aerolake.plans import common
+from aerolake.sources.merged import read_merged
 from aerolake.sources.messages import read_landed
 from aerolake.streaming import jobs, sinks
 from tests.compare import assert_same_rows, spark_rows
@@ -177,8 +178,7 @@ def test_site_report_state_survives_restarts(spark, staged, scratch):
     whole = restart_twice(spark, staged, "report", lambda s, ck: jobs.site_report(
         s, sites, table, ck, start="2021-04-01 00:00:00", end="2021-07-01 00:00:00"), scratch)
     layout = S.report_layout(S.REPORT_SITES, S.CATCH_ALL)
-    log = sinks.read_batch_log(spark, table, jobs.report_log_schema(len(layout)))
-    got = sinks.latest_per_key(log, ["bucket"])
+    got = read_merged(spark, table, jobs.report_table_schema(len(layout)))
     picked = S.report_readings(R.flatten_readings(spark.read.parquet(whole)), "PM25",
                                "2021-04-01 00:00:00", "2021-07-01 00:00:00")
     labelled = S.report_labels(S.label_sites(picked, sites), S.REPORT_SITES, S.CATCH_ALL)
