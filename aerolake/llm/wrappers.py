@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from aerolake.llm.tables import stored
 from aerolake.sources.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+# A value's quotes count only after an equals sign; no part looks further than the next tag without need.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HOST = re.compile(r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", re.I)
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr img".split())
@@ -38,10 +41,17 @@ NOISE_WORDS = frozenset("ad ads advert adverts advertisement banner sponsor spon
                         "alert popup modal newsletter subscribe signup share sharing social related recommended comment "
                         "comments reply replies discussion disqus login search toolbar pagination pager copyright "
                         "contentinfo complementary dialog".split())
+COMMENT_WORDS = frozenset("comment comments reply replies discussion disqus".split())
+# Class names such as no-sidebar or comments-open tell a page's state, not what an element is.
+STATE_FIRST = frozenset("no not has have with without is hide show".split())
+STATE_LAST = frozenset("open closed enabled disabled active inactive on off".split())
 ARTICLE = ("article", "main")
 TEXT, LINK = "#", "#a"
 MIN_PAGES = 3
 SHORT_TEXT = 80
+MAX_DEPTH = 60
+# How sure a slot is to hold the article: in an article element, in one within a noisy element, outside, or in a form only.
+IN_ARTICLE, IN_ENCLOSED_ARTICLE, OUTSIDE, IN_FORM = range(4)
 
 
 def symbol(tag: str, attributes: str) -> str:
@@ -54,24 +64,33 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """A page's text blocks in order: the elements around each, its text, and whether all of it is links.
 
     References are decoded and white space becomes one space.  Inline tags
-    don't end a block; end tags may be missing, as for paragraphs.
+    don't end a block; end tags may be missing, as for paragraphs.  Below
+    ``MAX_DEPTH`` elements only those that tell what their text is are listed,
+    so the time stays in line with the page's length however deep it nests.
     """
-    found, stack, parts, links, raw = [], [], [], 0, None
-    plain = False
+    found, parts, links, plain, at = [], [], 0, False, 0
+    path: list[str] = []
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
 
-    def close() -> None:
+    def close_block() -> None:
         nonlocal plain
         if text := " ".join(unescape("".join(parts)).split()):
-            found.append((tuple(stack), text, not plain))
+            found.append((tuple(path), text, not plain))
         parts.clear()
         plain = False
 
-    for token in TOKEN.finditer(html):
+    def leave(tag: str) -> None:
+        left = None
+        while left != tag:
+            left, depth = stack.pop()
+            opened[left] -= 1
+            del path[depth:]
+
+    while at < len(html):
+        token = TOKEN.match(html, at)
+        at = token.end()
         end, tag, attributes = token.groups()
-        if raw:
-            if end and tag.lower() == raw:
-                raw = None
-            continue
         if tag is None:
             text = token[0]
             if text[:2] not in ("<!", "<?"):
@@ -86,21 +105,26 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         elif tag in VOID:
             parts.append(" ")
         elif tag in RAW:
-            raw = None if end else tag
+            if not end:
+                closing = RAW_END[tag].search(html, at)
+                at = closing.start() if closing else len(html)
         else:
-            close()
+            close_block()
             links = 0
             if end:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].partition(" ")[0] == tag), None)
-                if at is not None:
-                    del stack[at:]
-            else:
-                if stack and stack[-1].partition(" ")[0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-                    stack.pop()
-                if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1].partition(" ")[0] == tag:
-                    stack.pop()
-                stack.append(symbol(tag, attributes))
-    close()
+                if opened[tag]:
+                    leave(tag)
+                continue
+            if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                leave(stack[-1][0])
+            if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == tag:
+                leave(tag)
+            name = symbol(tag, attributes)
+            stack.append((tag, len(path)))
+            opened[tag] += 1
+            if len(path) < MAX_DEPTH or (len(path) < 2 * MAX_DEPTH and (is_article(name) or is_noise(name, False))):
+                path.append(name)
+    close_block()
     return found
 
 
@@ -171,43 +195,69 @@ def align(a: list, b: list) -> list:
     return fold(node) if any(x[0] == y[0] for x, y in zip(merged, merged[1:])) else node
 
 
+def is_article(name: str) -> bool:
+    return name.partition(" ")[0] in ARTICLE or name.endswith(" main")
+
+
+def class_words(name: str) -> set[str]:
+    """The words of an element's class names, id and role, without names that tell a state."""
+    split = (re.split(r"[^a-z]+", each) for each in name.split(" ")[1:])
+    return {word for words in split if words[0] not in STATE_FIRST and words[-1] not in STATE_LAST for word in words}
+
+
 def is_noise(name: str, within_article: bool) -> bool:
     """Whether an element's tag, class, id or role says that it isn't part of an article's text."""
-    tag, _, words = name.partition(" ")
+    tag = name.partition(" ")[0]
     if tag in NOISE_TAGS or (tag == "header" and not within_article):
         return True
-    return tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    return tag not in ("html", "body") and not NOISE_WORDS.isdisjoint(class_words(name))
 
 
 @lru_cache(1024)
-def content_fields(wrapper: str, pages: int) -> dict[str, bool]:
-    """The wrapper's text slots that may carry content, by path; true for those inside an article element.
+def content_fields(wrapper: str, pages: int, min_pages: int = MIN_PAGES) -> dict[str, int]:
+    """The wrapper's text slots that may carry content, by path, with how sure they are to hold the article.
 
-    Slots in menus, adverts, forms and the like are left out.  So is text
-    outside an article that all of a host's pages share.
+    Slots in menus, adverts and the like are left out.  So is text outside an
+    article that all of a host's pages share, if it has at least ``min_pages``.
+    A form or an element with a noisy class may still enclose the article, so
+    slots of an article within it stay as a second choice.
     """
-    fields: dict[str, bool] = {}
+    fields: dict[str, int] = {}
 
-    def visit(node: list, path: tuple[str, ...], inside: bool) -> None:
+    def visit(node: list, path: tuple[str, ...], inside: bool, enclosed: str) -> None:
         for child in node[4]:
             name = child[0]
             if name in (TEXT, LINK):
-                shared = child[1] is not None and pages >= MIN_PAGES and not child[2]
-                if inside or not (shared or name == LINK):
-                    fields["\n".join((*path, name))] = inside
-            elif not is_noise(name, inside):
-                visit(child, (*path, name), inside or name.partition(" ")[0] in ARTICLE or name.endswith(" main"))
-
-    visit(json.loads(wrapper), (), False)
+                shared = child[1] is not None and pages >= min_pages and not child[2]
+                if inside:
+                    fields["\n".join((*path, name))] = IN_ENCLOSED_ARTICLE if enclosed else IN_ARTICLE
+                elif not (shared or name == LINK) and enclosed in ("", "form"):
+                    fields["\n".join((*path, name))] = IN_FORM if enclosed else OUTSIDE
+                continue
+            around = enclosed
+            if is_noise(name, inside):
+                tag = name.partition(" ")[0]
+                if inside or (tag in NOISE_TAGS and tag != "form") or not COMMENT_WORDS.isdisjoint(class_words(name)):
+                    continue
+                around = "form" if tag == "form" and enclosed in ("", "form") and NOISE_WORDS.isdisjoint(class_words(name)) else "class"
+            visit(child, (*path, name), inside or is_article(name), around)
+
+    visit(json.loads(wrapper), (), False, "")
     return fields
 
 
-def main_text(html: str, fields: dict[str, bool]) -> str:
-    """The page's text in the host's content slots; those inside an article element, if the page has any."""
-    kept = [(fields[key], text) for path, text, linked in blocks(html)
-            if (key := "\n".join((*path, LINK if linked else TEXT))) in fields]
-    inside = any(article for article, _ in kept)
-    return "\n\n".join(text for article, text in kept if article or not inside)
+def main_text(html: str, fields: dict[str, int]) -> str:
+    """The page's text in the host's content slots.
+
+    An article element decides if the page has one in the open.  Otherwise
+    that kind of slot is taken that holds most of the page's text.
+    """
+    kept: dict[int, list[str]] = {}
+    for path, text, linked in blocks(html):
+        if (key := "\n".join((*path, LINK if linked else TEXT))) in fields:
+            kept.setdefault(fields[key], []).append(text)
+    best = kept.get(IN_ARTICLE) or max((kept[kind] for kind in sorted(kept)), key=lambda texts: sum(map(len, texts)), default=[])
+    return "\n\n".join(best)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -240,12 +290,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return second.groupBy("host").applyInPandas(of_wrappers, schema)
 
 
-def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of every page, by its host's wrapper.
 
+    Text outside an article that all pages of a host share is left out from
+    ``min_pages`` pages on; fewer pages may have it in common by chance.
+
     Returns ``key``, ``url``, ``text`` (blocks in page order, an empty line
     between them) and ``n_chars``.  Null and empty pages give an empty text;
-    pages without an address share one wrapper.
+    pages without an address share one wrapper, and rows that repeat an id are
+    pages of their own.
     """
     @F.pandas_udf("string")
     def host_of(urls: pd.Series) -> pd.Series:
@@ -257,7 +312,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
     @F.pandas_udf("string")
     def text_of(htmls: pd.Series, wrapper: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, content_fields(w, c)) if h else "" for h, w, c in zip(htmls, wrapper, n)], dtype=object)
+        return pd.Series([main_text(h, content_fields(w, c, min_pages)) if h else "" for h, w, c in zip(htmls, wrapper, n)], dtype=object)
 
     return (read.join(wrappers, "host", "left").select("key", "url", text_of("html", "wrapper", "pages").alias("text"))
             .select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars")))

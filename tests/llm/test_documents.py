@@ -192,7 +192,7 @@ def test_sketches_of_text_and_edited_text(docs, texts):
     assert rows[200]["fingerprint"] == rows[201]["fingerprint"] == rows[21]["fingerprint"] and rows[200]["near_next"] == 1
 
 
-def test_resemblance_of_short_texts_is_exact(spark):
+def test_full_sketches_are_exact(spark):
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(rng.randint(6, 40))) for _ in range(50)]
 
@@ -201,7 +201,7 @@ def test_resemblance_of_short_texts_is_exact(spark):
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
     rows = {r["doc_id"]: r for r in sketches.edited_fingerprints(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), fraction=1.0).collect()}
     for i, text in enumerate(texts):
         quarter = len(text) // 4
         a, b = shingles(text), shingles(text[:len(text) - quarter] + texts[(i + 1) % len(texts)][:quarter])
@@ -209,6 +209,26 @@ def test_resemblance_of_short_texts_is_exact(spark):
         assert rows[i]["kept_share"] == pytest.approx(len(a & b) / len(a))
 
 
+def test_sketches_estimate_resemblance(spark):
+    """Half of the hashes give the share of common shingles to a few hundredths, without bias."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    full = {r["doc_id"]: r for r in sketches.edited_fingerprints(docs, fraction=1.0).collect()}
+    half = {r["doc_id"]: r for r in sketches.edited_fingerprints(docs).collect()}
+    errors = [half[i]["near_edited"] - full[i]["near_edited"] for i in full]
+    assert max(map(abs, errors)) < 0.12 and abs(sum(errors) / len(errors)) < 0.015
+    assert all(0.35 < len(half[i]["fingerprint"]) / len(full[i]["fingerprint"]) < 0.65 for i in full)
+
+
+def test_next_document_of_very_large_ids(spark):
+    """Ids that are equal as doubles still have the right successor."""
+    ids = [2**60 + 3 * i for i in range(1000)]
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "key long, body string")
+    found = {r["key"]: r["next_body"] for r in sketches.with_next(docs, "key", ["body"], rows_per_bucket=7).collect()}
+    assert found == {i: str(after) for i, after in zip(ids, [*ids[1:], ids[0]])}
+
+
 def test_containment_estimate(spark):
     rng = random.Random(9)
     words = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
@@ -278,6 +298,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert any(r["held_out"] for r in found)
 
 
+def test_every_qualifying_word_is_a_voter(spark):
+    """Made-up words, each in eight toxic texts; a word and the patterns in it are one voter."""
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choices("bcdfghklmnprstvz", k=8)) for _ in range(200)})
+    rows = [(f"some text {w} and {i * 'more '}", 1) for w in words for i in range(8)] + [("some text and more", 0)] * 9000
+    voters = toxicity.mine_voters(spark.createDataFrame(rows, "text string, label int"))
+    assert len(voters) == len(words)
+    assert {t for terms in voters for t in terms if t[0] == toxicity.EDGE} == {f"|{w}|" for w in words}
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import time
+
+import pytest
 
 from aerolake.llm import chat, warc, wrappers
 from aerolake.session import run_folder
@@ -90,3 +94,50 @@ def test_long_and_crowded_dialogues_come_in_parts(spark):
         parts = [r for r in found if r["assistant"] == who]
         assert len(parts) > 2 and sum(r["n_messages"] for r in parts) == 60
         assert all(sum(f"\nm{t}<" in r["text"] for r in parts) == 1 for t in range(60))
+
+
+def text_of(*pages):
+    """Texts of made-up pages of one host, by their common wrapper."""
+    trees = [wrappers.page_tree(wrappers.blocks(page)) for page in pages]
+    whole = trees[0]
+    for tree in trees[1:]:
+        whole = wrappers.align(whole, tree)
+    fields = wrappers.content_fields(json.dumps(whole), len(pages))
+    return [wrappers.main_text(page, fields) for page in pages]
+
+
+@pytest.mark.parametrize("around", [
+    "<div class='no-sidebar'>{}</div>", "<div class='page comments-open'>{}</div>", "<div class='has-banner'>{}</div>",
+    "<form id='page'><input name=q>{}</form>", "<div class='social'>{}</div>"])
+@pytest.mark.parametrize("article", ["<article><p>The whole story</p></article>", "<div class=text><p>The whole story</p></div>"])
+def test_elements_around_an_article_do_not_hide_it(around, article):
+    if "social" in around and "<article>" not in article:
+        pytest.skip("nothing tells this text from a list of shares")
+    assert text_of(f"<body><nav>Menu</nav>{around.format(article)}<footer>(c)</footer></body>") == ["The whole story"]
+
+
+def test_comments_in_article_elements_are_left_out():
+    page = "<body><div class=text><p>Story</p></div><div class=comments><article><p>A long reader comment</p></article></div></body>"
+    assert text_of(page) == ["Story"]
+
+
+def test_other_pages_of_a_host_decide_what_is_content():
+    pages = [f"<body><div class=a><p>Printed in five towns</p></div><div class=b><p>Story {i}</p></div></body>" for i in range(3)]
+    assert text_of(pages[0]) == ["Printed in five towns\n\nStory 0"]
+    assert text_of(*pages) == [f"Story {i}" for i in range(3)]
+
+
+@pytest.mark.parametrize("opening", ["<div>" * 3000, "<div class=x><section>" * 3000, "<ul><li>" * 3000])
+def test_deeply_nested_pages(opening):
+    assert text_of(f"{opening}<article><p>Deep text</p></article>", "<p>Other</p>")[0] == "Deep text"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a x=\"", "<div x='", "<div>x", "<script>", "</p>"])
+def test_time_is_linear_in_broken_markup(piece):
+    start = time.perf_counter()
+    text_of(piece * (300_000 // len(piece)))
+    assert time.perf_counter() - start < 20
+
+
+def test_scripts_do_not_hide_what_follows():
+    assert text_of("<script>document.write(\"<p title='\")</script><p>It's here</p><script>x = '>'</script>") == ["It's here"]
