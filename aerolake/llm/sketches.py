@@ -1,7 +1,7 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
 A sketch keeps every shingle hash in a fixed fraction of the hash range, by
-default all of it, so that short texts are compared exactly too.  Its size
+default half of it.  Its size
 follows the document's, so the share of common hashes tells how much of one
 text is in another even when their lengths differ greatly, and the sketch of
 several texts together is the union of their sketches.
@@ -17,7 +17,7 @@ from aerolake.llm.tables import range_bounds, with_range_bucket
 from aerolake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-FRACTION = 1.0
+FRACTION = 0.5
 
 
 def with_sketch(df: DataFrame, text: str, name: str, shingle_words: int = SHINGLE_WORDS,
@@ -66,16 +66,22 @@ def with_next(docs: DataFrame, key: str, columns: list[str], rows_per_bucket: in
     """
     bounds = range_bounds(docs, key, rows_per_bucket)
     placed = with_range_bucket(docs, key, bounds, "range").withColumn("borrowed", F.lit(False))
-    if bounds:
-        firsts = placed.where(F.col(key).isin(bounds)).withColumn("borrowed", F.lit(True))
-        wrapped = F.when(F.col("range") == 0, F.lit(len(bounds) - 1)).otherwise(F.col("range") - 1)
+    # Ranges are cut by keys as doubles, which can't tell very large ids apart, so each range's first key is looked up.
+    lows = {r["range"]: r["low"] for r in placed.where("range >= 0").groupBy("range").agg(F.min(key).alias("low")).collect()}
+    if lows:
+        firsts = placed.where(F.col(key).isin(list(lows.values()))).withColumn("borrowed", F.lit(True))
+        before = dict(zip(sorted(lows), [max(lows), *sorted(lows)]))
+        gaps = {r: b for r, b in before.items() if b != r - 1}
+        wrapped = F.col("range") - 1
+        for each, previous in gaps.items():
+            wrapped = F.when(F.col("range") == each, previous).otherwise(wrapped)
         placed = placed.unionByName(firsts.withColumn("range", wrapped.cast("int")))
     order = Window.partitionBy("range").orderBy("borrowed", key, *columns)
     ahead = placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
     return ahead.where(~F.col("borrowed")).drop("range", "borrowed")
 
 
-def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", fraction: float = FRACTION) -> DataFrame:
     """Fingerprint every text and an edited version of it, to see how likeness falls with edits.
 
     The edited text has its last quarter of code points replaced by as many
@@ -84,6 +90,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     resemblance of the text's sketch to the edited text's (``near_edited``)
     and to the next document's (``near_next``), and the share of the
     text that the edited one contains (``kept_share``).  A null text is empty.
+    Sketches hold ``fraction`` of the shingle hashes; with 1 all shares are exact.
     """
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     # Sketches are larger than their texts, so only texts are shuffled.
@@ -93,7 +100,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
                       F.substring(F.coalesce("next_body", F.lit("")), F.lit(1), quarter))
     sketched = paired.withColumn("edited", edited)
     for column, name in (("body", "sketch"), ("edited", "edited_sketch"), ("next_body", "next_sketch")):
-        sketched = with_sketch(sketched, column, name)
+        sketched = with_sketch(sketched, column, name, fraction=fraction)
     return sketched.select(
         F.col("key").alias(key), F.length("body").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
