@@ -1,7 +1,7 @@
 """Toxicity by weak supervision: many noisy voters, one label model, one linear classifier.
 
-Voters are single terms: words of a lexicon and character patterns inside
-words, both mined from a labelled sample.  A generative label model estimates
+Voters are terms: words of a lexicon and character patterns inside words, both
+mined from a labelled sample.  Terms that always occur together are one voter.  A generative label model estimates
 from the votes how reliable each voter is and which voters repeat each other.
 Its posterior labels, not the given ones, train the classifier that scores
 texts.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,6 @@ from aerolake.sources.tables import read_table
 
 PATTERN_CHARS = 5
 MAX_LABELLED = 20_000
-MAX_TERMS = 128
 MIN_PRECISION = 0.95
 MIN_EVIDENCE = 10.0
 # Voters of one class that correlate more than this repeat each other.
@@ -41,51 +41,57 @@ def terms_of(text: str) -> set[str]:
     return {f"{EDGE}{w}{EDGE}" for w in words} | {w[i:i + n] for w in words for i in range(len(w) - n + 1)}
 
 
-def mine_terms(sample: DataFrame) -> list[str]:
-    """Terms that mark toxic texts in a labelled ``sample`` (``text``, ``label``), at most ``MAX_TERMS``.
+def mine_voters(sample: DataFrame) -> list[list[str]]:
+    """The terms of every voter for toxic texts in a labelled ``sample`` (``text``, ``label``).
 
-    ``MIN_PRECISION`` of the texts with a term must be toxic.  Terms are
-    ranked by the log-likelihood gain over the overall share of toxic texts;
-    ``MIN_EVIDENCE`` is more than chance gives the best of thousands of terms.
+    ``MIN_PRECISION`` of the texts with a term must be toxic, and its
+    log-likelihood gain over the overall share of toxic texts be at least
+    ``MIN_EVIDENCE``, more than chance gives the best of thousands of terms.
+    Terms of the same texts, such as a word and the patterns in it, share a voter.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts: dict[str, list[int]] = {}
             for text, label in zip(batch["text"], batch["label"]):
+                mark = crc32(text.encode())
                 for term in terms_of(text):
-                    counts.setdefault(term, [0, 0])[label] += 1
-            yield pd.DataFrame([(t, *c) for t, c in counts.items()], columns=["term", "clean", "toxic"])
+                    count = counts.setdefault(term, [0, 0, 0])
+                    count[label] += 1
+                    count[2] += mark
+            yield pd.DataFrame([(t, *c) for t, c in counts.items()], columns=["term", "clean", "toxic", "texts"])
 
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(precision * ((toxic + clean) / max(1, toxic)))
-    found = (sample.mapInPandas(counted, "term string, clean long, toxic long").groupBy("term")
-             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where((precision >= MIN_PRECISION) & (evidence >= MIN_EVIDENCE)).orderBy(F.desc(evidence), "term").limit(MAX_TERMS))
-    return [r["term"] for r in found.collect()]
+    found = (sample.mapInPandas(counted, "term string, clean long, toxic long, texts long").groupBy("term")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+             .where((precision >= MIN_PRECISION) & (evidence >= MIN_EVIDENCE))
+             .groupBy("clean", "toxic", "texts").agg(F.sort_array(F.collect_list("term")).alias("terms")))
+    return sorted(r["terms"] for r in found.collect())
 
 
 class Votes:
-    """Finds which voters' terms a text has, in one pass over it."""
+    """Finds which voters have a term in a text, in one pass over it."""
 
-    def __init__(self, terms: list[str]) -> None:
-        self.terms = terms
+    def __init__(self, voters: list[list[str]]) -> None:
+        self.voters = voters
         self.finder = ahocorasick.Automaton()
-        for i, term in enumerate(terms):
-            bare = term.strip(EDGE)
-            self.finder.add_word(bare, (*self.finder.get(bare, ()), i))
-        if terms:
+        for i, terms in enumerate(voters):
+            for term in terms:
+                bare = term.strip(EDGE)
+                self.finder.add_word(bare, (*self.finder.get(bare, ()), (i, len(bare) if term[0] == EDGE else 0)))
+        if voters:
             self.finder.make_automaton()
 
     def __call__(self, text: str | None) -> set[int]:
         found: set[int] = set()
-        if not self.terms or not text:
+        if not self.voters or not text:
             return found
         text = text.lower()
-        for end, voters in self.finder.iter(text):
-            for i in voters:
-                if i not in found and (self.terms[i][0] != EDGE or self._is_word(text, end, len(self.terms[i]) - 2)):
+        for end, terms in self.finder.iter(text):
+            for i, word_length in terms:
+                if i not in found and (not word_length or self._is_word(text, end, word_length)):
                     found.add(i)
         return found
 
@@ -121,29 +127,29 @@ def label_model(votes: np.ndarray, copies: np.ndarray, rounds: int = 50) -> np.n
     return toxic
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[str], np.ndarray, float]:
-    """Learn the terms, their weights and the intercept from ``docs`` (``doc_id``, ``text``) and ``labels``.
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[list[str]], np.ndarray, float]:
+    """Learn the voters, their weights and the intercept from ``docs`` (``doc_id``, ``text``) and ``labels``.
 
     At most about ``max_labelled`` labelled texts are used, chosen by a hash
     of their id.  Null labels are left out.  Without any toxic label there are
-    no terms, and the intercept alone gives a low score.
+    no voters, and the intercept alone gives a low score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     share = min(1.0, max_labelled / max(1, known.count()))
     chosen = known.where(F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5 <= share)
     sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL").select("text", "label"),
                     "toxicity-sample")
-    terms = mine_terms(sample)
-    if not terms:
+    voters = mine_voters(sample)
+    if not voters:
         return [], np.zeros(0), -3.0
-    finder = Votes(terms)
+    finder = Votes(voters)
 
     @F.pandas_udf("array<int>")
     def votes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(finder(t)))
 
     seen = sample.groupBy(votes("text").alias("votes")).count().collect()
-    matrix = np.zeros((len(seen), len(terms)))
+    matrix = np.zeros((len(seen), len(voters)))
     for row, r in zip(matrix, seen):
         row[r["votes"]] = 1
     copies = np.array([r["count"] for r in seen], float)
@@ -153,13 +159,13 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     rows = docs.sparkSession.createDataFrame(soft, "votes array<double>, label double, weight double")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, standardization=False).fit(
         rows.select(array_to_vector("votes").alias("features"), "label", "weight"))
-    return terms, model.coefficients.toArray(), model.intercept
+    return voters, model.coefficients.toArray(), model.intercept
 
 
-def score(text: Column, model: tuple[list[str], np.ndarray, float]) -> Column:
+def score(text: Column, model: tuple[list[list[str]], np.ndarray, float]) -> Column:
     """Probability that a text is toxic; null and empty texts get the score of a text without any term."""
-    terms, weights, intercept = model
-    finder = Votes(terms)
+    voters, weights, intercept = model
+    finder = Votes(voters)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
