@@ -2,8 +2,7 @@
 
 ``foreachBatch`` sinks write micro-batch ``n`` to its own ``batch_id=n``
 folder with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it.  Merged tables ("upsert logs") are read as
-the latest row per key over all batch folders.
+output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
