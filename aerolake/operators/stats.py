@@ -226,14 +226,15 @@ def correlation(df: DataFrame, keys, x: str, y: str, min_pairs: int = 2, count_n
     Groups need at least ``min_pairs`` pairs; r is null when either side has
     zero variance.
     """
+    # The built-in corr fails in ANSI mode on a group without variance, so its parts are divided here.
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     agg = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.corr(x, y).alias("_r"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_cov"),
+        F.stddev_pop(x).alias("_sx"),
+        F.stddev_pop(y).alias("_sy"),
     )
-    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
+    r = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / F.col("_sx") / F.col("_sy"))
     return agg.where(F.col(count_name) >= min_pairs).select(*keys, count_name, r.alias("r"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.functions import to_float, zoned_time
-from aerolake.operators import models, quality, sites
+from aerolake.operators import models, quality, sites, stats
 from aerolake.operators.polling import response_ok
 from aerolake.operators.readings import flatten_readings
 from aerolake.sources.messages import read_landed
@@ -65,6 +65,13 @@ def test_reports_hold_any_finite_value(spark):
     assert found == {"a": 1.5, "b": pytest.approx(1.5e38, rel=1e-6)}
 
 
+def test_correlation_with_a_constant_side_is_null(spark):
+    rows = [(1, 5.0, 60.0), (1, 7.0, 60.0), (2, 5.0, 60.0), (2, 5.0, 70.0), (3, 5.0, 60.0), (3, 7.0, 50.0), (4, 5.0, 60.0)]
+    wide = spark.createDataFrame(rows, "sensor_id int, pm25 double, humidity double")
+    found = {r["sensor_id"]: (r["pairs"], r["r"]) for r in stats.pm_humidity_correlation(wide).collect()}
+    assert found == {1: (2, None), 2: (2, None), 3: (2, pytest.approx(-1.0))}
+
+
 def test_every_sensor_gets_a_cluster(spark):
     """One reading is enough; the other hours count as average."""
     clean = spark.range(9).select(F.col("id").cast("int").alias("sensor_id"), F.lit("PM25").alias("metric"),
