@@ -40,8 +40,8 @@ def quarantine_reason(doc: Column, is_object: Column, value: Column, key: Column
     )
 
 
-def with_quarantine_reason(messages: DataFrame) -> DataFrame:
-    """Messages with a ``reason`` column, null for clean messages.
+def _checked(messages: DataFrame) -> DataFrame:
+    """Messages with their parsed document as ``_doc`` and a ``reason``, null for clean messages.
 
     The parsed document passes through a one-element generator, which
     Catalyst cannot inline into the checks: each body is parsed once, not
@@ -54,7 +54,25 @@ def with_quarantine_reason(messages: DataFrame) -> DataFrame:
         ))),
     )
     reason = quarantine_reason(F.col("_doc"), F.col("_doc").isNotNull(), F.col("value"), F.col("key"))
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return parsed.withColumn("reason", reason)
+
+
+def with_quarantine_reason(messages: DataFrame) -> DataFrame:
+    """Messages with a ``reason`` column, null for clean messages."""
+    return _checked(messages).drop("_doc")
+
+
+def checked_periods(messages: DataFrame) -> DataFrame:
+    """Every message's position, key and ``reason`` with its current period instead of its body.
+
+    The period is as ``select_current`` gives it, so nothing has to be parsed
+    again, and the rows are small enough to be kept.
+    """
+    current = F.col("_doc.current")
+    return _checked(messages).select(
+        "partition", "offset", "key", "reason", sensor_id_from_key(F.col("key")).alias("sensor_id"),
+        wall_clock_time(current["fromDateTime"]).alias("from_time"), wall_clock_time(current["tillDateTime"]).alias("until_time"),
+        current["values"].alias("values"))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:

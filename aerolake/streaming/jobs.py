@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators import sites as S
 from aerolake.operators.history import IDENTITY
-from aerolake.operators.quality import with_quarantine_reason
-from aerolake.operators.readings import flatten_readings, is_clean
+from aerolake.operators.quality import checked_periods
+from aerolake.operators.readings import explode_values, flatten_readings, is_clean
 from aerolake.sources.merged import merge_rows, read_merged
 from aerolake.streaming import sinks
 
@@ -188,20 +188,22 @@ def read_site_report(spark, table: str, report_sites: Sequence[str] = S.REPORT_S
 
 def quarantine_split(messages: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Send clean messages' readings to one sink and bad messages, with reasons, to another."""
-    marked = with_quarantine_reason(messages)
+    """Send clean messages' readings to one sink and bad messages, with reasons, to another.
+
+    Each body is parsed once, and only its current period is kept while both sinks are written.
+    """
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason")
             bad.write.mode("overwrite").parquet(sinks.batch_folder(quarantine_path, batch_id))
-            good = flatten_readings(batch.where(F.col("reason").isNull()))
+            good = explode_values(batch.where(F.col("reason").isNull()))
             good.write.mode("overwrite").parquet(sinks.batch_folder(readings_path, batch_id))
         finally:
             batch.unpersist()
 
-    return sinks.write_batches(marked, split, checkpoint, trigger)
+    return sinks.write_batches(checked_periods(messages), split, checkpoint, trigger)
 
 
 def upsert_readings(messages: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

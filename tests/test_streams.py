@@ -118,6 +118,13 @@ def test_quarantine_stream_splits_every_message(spark, staged, scratch):
                      spark_rows(R.flatten_readings(clean_msgs)))
 
 
+def test_quarantine_stream_keeps_no_bodies(spark, staged, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sinks, "write_batches", lambda rows, *_: kept.extend(rows.columns))
+    jobs.quarantine_split(stream(spark, grow(staged, "bodies", 1)), "good", "bad", "checkpoint")
+    assert "reason" in kept and "value" not in kept
+
+
 def test_site_report_stream_equals_batch(spark, scratch):
     folder = data_dir("sf0.1")
     sites = common.table(spark, folder, "sites")
