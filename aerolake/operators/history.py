@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.functions import exact_time, finite, sensor_id_from_text, to_float
+from aerolake.functions import exact_time, sensor_id_from_text, to_float
 from aerolake.operators.readings import is_clean
 
 IDENTITY = ["sensor_id", "from_time", "metric"]
@@ -91,41 +91,43 @@ def reconcile_archive_vs_topic(archive: DataFrame, topic: DataFrame) -> DataFram
     )
 
 
-def actual_values(history: DataFrame) -> DataFrame:
-    """What each sensor measured in an hour: the mean of its distinct finite history values."""
-    distinct = history.where(is_clean()).select(*IDENTITY, "value").distinct()
-    return distinct.groupBy(*IDENTITY).agg(F.avg(F.col("value").cast("double")).alias("actual"))
+def with_actuals(readings: DataFrame) -> DataFrame:
+    """Add ``actual``, what the sensor measured in the reading's hour; readings of hours without any go.
+
+    ``readings`` are ``distinct_period_readings``.  ``actual`` is the mean of
+    the distinct history values for the sensor, metric and start time.
+    """
+    measured = F.when(F.col("section") == "history", F.col("value").cast("double"))
+    return readings.withColumn("actual", F.avg(measured).over(Window.partitionBy(*IDENTITY))).where(F.col("actual").isNotNull())
 
 
-def forecast_vs_actual(forecasts: DataFrame, history: DataFrame) -> DataFrame:
+def forecast_vs_actual(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Issued forecasts scored against the later reported value of the same hour.
 
-    actual is the mean of the distinct finite history values for the sensor,
-    metric and start time; each distinct forecast with an actual is one row.
+    ``readings`` are those of ``with_actuals``; each distinct forecast is one row.
     """
-    f = forecasts.where(
-        F.col("sensor_id").isNotNull() & F.col("issued_time").isNotNull() & F.col("from_time").isNotNull()
-        & F.col("metric").isNotNull() & finite(F.col("value"))
-    ).select("sensor_id", "issued_time", "from_time", "metric", F.col("value").alias("forecast")).distinct()
-    joined = f.join(actual_values(history), IDENTITY)
     lead = (F.unix_seconds("from_time") - F.unix_seconds("issued_time")) / F.lit(3600.0)
-    return joined.select(
-        "sensor_id", "issued_time", "from_time", "metric", "forecast", "actual",
-        lead.alias("lead_hours"), (F.col("forecast").cast("double") - F.col("actual")).alias("error"),
+    return readings.where((F.col("section") == "forecast") & F.col("issued_time").isNotNull()).select(
+        "sensor_id", "issued_time", "from_time", "metric", F.col("value").alias("forecast"), "actual",
+        lead.alias("lead_hours"), (F.col("value").cast("double") - F.col("actual")).alias("error"), *keep,
     )
 
 
-def forecast_skill(scored: DataFrame, actuals: DataFrame) -> DataFrame:
+def forecast_skill(readings: DataFrame) -> DataFrame:
     """Forecast errors by metric and lead hour, against assuming that the last measured hour persists.
 
-    ``scored`` are rows of ``forecast_vs_actual``; those without a measured
+    ``readings`` are those of ``with_actuals``; forecasts without a measured
     value for the hour before their issue don't count.  ``skill`` is positive
     where forecasts beat persistence, and null where persistence was exact.
     """
-    last = actuals.select("sensor_id", "metric", (F.col("from_time") + F.expr("INTERVAL 1 HOUR")).alias("issued_hour"),
-                          F.col("actual").alias("baseline"))
-    rows = scored.withColumn("issued_hour", F.date_trunc("hour", "issued_time")).join(last, ["sensor_id", "metric", "issued_hour"])
-    grouped = rows.groupBy("metric", F.floor("lead_hours").cast("int").alias("lead_hour")).agg(
+    issued, measured = F.date_trunc("hour", "issued_time"), F.col("section") == "history"
+    # Forecasts meet the hour measured last before their issue in one window.
+    meeting = F.when(measured, F.col("from_time") + F.expr("INTERVAL 1 HOUR")).otherwise(issued)
+    baseline = F.max(F.when(measured, F.col("actual"))).over(Window.partitionBy("sensor_id", "metric", "issued_hour"))
+    rows = readings.withColumn("issued_hour", meeting).where(F.col("issued_hour").isNotNull()).withColumn("baseline", baseline)
+    known = rows.where(F.col("baseline").isNotNull())
+    scored = forecast_vs_actual(known, ["baseline"])
+    grouped = scored.groupBy("metric", F.floor("lead_hours").cast("int").alias("lead_hour")).agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"),
         F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"))
     return grouped.withColumn("skill", F.when(F.col("baseline_mae") != 0, 1 - F.col("mae") / F.col("baseline_mae")))

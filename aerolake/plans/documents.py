@@ -9,7 +9,6 @@ from aerolake.operators import readings as R
 from aerolake.operators import stats as St
 from aerolake.plans.common import messages, table
 from aerolake.plans.readings import DOCUMENTS_SQL, FLATTEN_READINGS_SQL, sensor_id_sql, wall_clock_sql
-from aerolake.session import run_folder
 
 
 def history_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,21 +25,12 @@ def forecast_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts scored against the later reported values."""
-    return H.forecast_vs_actual(*_forecasts_and_history(spark, folder))
+    return H.forecast_vs_actual(H.with_actuals(R.distinct_period_readings(messages(spark, folder))))
 
 
 def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
     """How good forecasts are at each lead time, against assuming that the last measured hour persists."""
-    forecasts, history = _forecasts_and_history(spark, folder)
-    return H.forecast_skill(H.forecast_vs_actual(forecasts, history), H.actual_values(history))
-
-
-def _forecasts_and_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct readings of both sections, stored once so that each document is parsed once."""
-    rows, path = R.distinct_period_readings(messages(spark, folder)), run_folder(spark, "periods")
-    rows.write.partitionBy("section").parquet(path)
-    held = spark.read.schema(rows.schema).parquet(path)
-    return held.where("section = 'forecast'"), held.where("section = 'history'")
+    return H.forecast_skill(H.with_actuals(R.distinct_period_readings(messages(spark, folder))))
 
 
 def backfill_from_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from aerolake.plans import documents, legacy, polling, quality, reports, stats
 from tests.conftest import data_dir
+from tests.messages import messages_df, one_value
 
 JOBS = [
     reports.compare_pm25, reports.compare_sites_daily, reports.pivot_sites, reports.ordered_series,
@@ -24,3 +25,31 @@ def test_each_body_parsed_once_per_scan(spark, job):
     scans = plan.count("sensor_messages.parquet") + plan.count("api_responses.parquet")
     assert plan.count("from_json") <= scans
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def planned(df, capsys) -> tuple[int, int]:
+    """How often a job parses the documents, and how often it shuffles rows by key."""
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    return plan.count("from_json("), plan.count("hashpartitioning(")
+
+
+@pytest.mark.parametrize("job, shuffles", [
+    (documents.forecast_vs_actual, 1), (documents.forecast_skill, 3)])
+def test_documents_are_parsed_once_and_readings_stay_in_place(spark, scratch, capsys, job, shuffles):
+    messages_df(spark, [("1", one_value())]).write.parquet(f"{scratch}/sensor_messages.parquet")
+    assert planned(job(spark, scratch), capsys) == (1, shuffles)
+
+
+def test_forecasts_meet_the_distinct_values_measured_for_their_hour(spark, scratch):
+    """Two messages report an hour differently, and one of them comes twice (all invented for the test)."""
+    def period(hour, value):
+        return {"fromDateTime": f"2021-05-22T{hour}:00:00Z", "tillDateTime": None, "values": [{"name": "PM25", "value": value}, None]}
+
+    issue = one_value(till="2021-05-22T10:30:00Z") | {"forecast": [period(11, 9.0), period(12, 1.0)], "history": [period("09", 5.0)]}
+    later = [one_value() | {"history": [period(11, v)]} for v in (6.0, 8.0, 8.0)]
+    messages_df(spark, [("1", issue), *(("1", d) for d in later), ("2", later[0])]).write.parquet(f"{scratch}/sensor_messages.parquet")
+    scored = documents.forecast_vs_actual(spark, scratch).select("sensor_id", "forecast", "actual", "lead_hours", "error").collect()
+    assert [tuple(r) for r in scored] == [(1, 9.0, 7.0, 0.5, 2.0)]
+    assert [tuple(r) for r in documents.forecast_skill(spark, scratch).collect()] == [("PM25", 0, 1, 2.0, 2.0, 2.0, 0.0)]
