@@ -46,9 +46,14 @@ def prefer_source(preferred: DataFrame, fallback: DataFrame, preferred_name: str
     the greatest.  Both inputs are limited to clean identity rows first.
     """
     cols = [*IDENTITY, "until_time", "value"]
-    a = preferred.where(is_clean()).select(*cols, F.lit(True).alias("_pref"))
-    b = fallback.where(is_clean()).select(*cols, F.lit(False).alias("_pref"))
-    agg = a.unionByName(b).groupBy(*IDENTITY).agg(
+    a = preferred.select(*cols, F.lit(True).alias("_pref"))
+    b = fallback.select(*cols, F.lit(False).alias("_pref"))
+    return prefer_marked(a.unionByName(b), preferred_name, fallback_name)
+
+
+def prefer_marked(rows: DataFrame, preferred_name: str, fallback_name: str) -> DataFrame:
+    """``prefer_source`` for readings of both sources in one table, where ``_pref`` marks the preferred one's."""
+    agg = rows.where(is_clean()).groupBy(*IDENTITY).agg(
         F.max("_pref").alias("_has_pref"),
         F.max(F.when(F.col("_pref"), F.col("value"))).alias("_pv"),
         F.max(F.when(F.col("_pref"), F.col("until_time"))).alias("_pu"),
@@ -63,9 +68,12 @@ def prefer_source(preferred: DataFrame, fallback: DataFrame, preferred_name: str
     )
 
 
-def backfill_from_history(current: DataFrame, history: DataFrame) -> DataFrame:
-    """Current readings, completed by history periods no current reading covers."""
-    return prefer_source(current, history, "current", "history")
+def backfill_from_history(readings: DataFrame) -> DataFrame:
+    """Current readings, completed by history periods no current reading covers.
+
+    ``readings`` hold both, told apart by ``section``.
+    """
+    return prefer_marked(readings.withColumn("_pref", F.col("section") == "current"), "current", "history")
 
 
 def merge_archive_and_topic(archive: DataFrame, topic: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def forecast_skill(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """Current readings completed by history periods."""
-    msgs = messages(spark, folder)
-    return H.backfill_from_history(R.flatten_readings(msgs), R.history_readings(msgs))
+    return H.backfill_from_history(R.period_readings(messages(spark, folder), ["current", "history"]))
 
 
 def current_indexes(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def planned(df, capsys) -> tuple[int, int]:
 
 
 @pytest.mark.parametrize("job, shuffles", [
-    (documents.forecast_vs_actual, 1), (documents.forecast_skill, 3)])
+    (documents.backfill_from_history, 1), (documents.forecast_vs_actual, 1), (documents.forecast_skill, 3)])
 def test_documents_are_parsed_once_and_readings_stay_in_place(spark, scratch, capsys, job, shuffles):
     messages_df(spark, [("1", one_value())]).write.parquet(f"{scratch}/sensor_messages.parquet")
     assert planned(job(spark, scratch), capsys) == (1, shuffles)
