@@ -9,17 +9,22 @@ The tables of word and pair counts are partitioned by key.  Both follow a
 steep frequency curve, so a bounded list of the most frequent entries goes to
 all tasks and settles most tokens on the spot; only the rest is joined.  The
 lists save work and never decide a score.
+
+There are nearly as many different pairs as tokens.  They travel in buckets,
+each row holding many pairs as packed numbers, which takes a fraction of the
+space of a row for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.tables import stored
@@ -30,11 +35,14 @@ WORD_BITS = 22
 FREQUENT_WORDS = 1 << WORD_BITS
 FREQUENT_PAIRS = 1 << 20
 CHARACTERS = 1 << 20
+CEILING = 1 << 20
+# Text bytes for each bucket of pairs, and the count from which a word's pairs are spread over all buckets.
+BUCKET_BYTES = 1 << 23
+SPREAD = 1 << 14
 SMOOTHING = 0.1
 # Keys share one number line, so one join on one number looks everything up:
-# words are negative, pairs of words follow from zero, and texts start here.
+# words are negative, pairs of words follow from zero.
 END = -(1 << 63)
-TEXT = 1 << 62
 BLOCK = 1 << 17
 # A random number for each byte of a word, the same for both cases; zero for white space.
 BYTES = np.array([0 if b in b" \t\n\v\f\r" else xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
@@ -136,16 +144,55 @@ class Lookup:
         return np.where(at >= 0, at, wanted)
 
 
-def most_frequent(table: DataFrame, limit: int) -> tuple[Lookup, int]:
-    """The entries of a count table (``key``, ``n``) from the lowest count on that leaves at most ``limit``; that count."""
-    ceiling = 1 << 20
-    by_count = table.groupBy(F.least("n", F.lit(ceiling)).alias("n")).count().orderBy(F.desc("n")).toPandas()
-    fitting = by_count[by_count["count"].cumsum() <= limit]
-    lowest = int(fitting["n"].min()) if len(fitting) else ceiling + 1
-    rows = table.where(F.col("n") >= lowest).select("key", "n").toArrow()
-    keys, counts = rows["key"].to_numpy(), rows["n"].to_numpy()
+def lowest_listed(by_count: DataFrame, limit: int) -> int:
+    """The lowest count from which on at most ``limit`` entries remain; ``by_count`` has the number of entries for each ``n``."""
+    levels = (by_count.groupBy(F.least("n", F.lit(CEILING)).alias("n")).agg(F.sum("entries").alias("entries"))
+              .orderBy(F.desc("n")).toPandas())
+    fitting = levels[levels["entries"].cumsum() <= limit]
+    return int(fitting["n"].min()) if len(fitting) else CEILING + 1
+
+
+def listing(table: DataFrame) -> Lookup:
+    """All entries of a small table of keys with one value each."""
+    rows = table.toArrow()
+    keys = rows[0].to_numpy()
     order = np.argsort(keys)
-    return Lookup(keys[order], counts[order]), lowest
+    keys = keys[order]
+    return Lookup(keys, rows[1].to_numpy()[order])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, the lowest bytes of all first, then the next ones.
+
+    Sorted numbers compress well so, and high bytes that are zero in all are
+    left out.  The first byte tells how many bytes a number has.
+    """
+    width = max(1, -(-int(numbers.view(np.uint64).max(initial=0)).bit_length() // 8))
+    return bytes([width]) + numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def packed_sizes(parts: Iterable[bytes]) -> list[int]:
+    """How many numbers each packed part has."""
+    return [(len(part) - 1) // part[0] for part in parts]
+
+
+def unpacked(parts: Iterable[bytes], kind: type = np.int64) -> np.ndarray:
+    """The numbers of all packed parts."""
+    ends = np.cumsum(packed_sizes(parts), dtype=np.int64)
+    numbers = np.zeros((ends[-1] if len(ends) else 0, 8), np.uint8)
+    for part, end in zip(parts, ends):
+        columns = np.frombuffer(part, np.uint8, offset=1).reshape(part[0], -1)
+        numbers[end - columns.shape[1]:end, :part[0]] = columns.T
+    return numbers.view(kind).ravel()
+
+
+def by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """A row for each bucket, with its share of every column packed."""
+    order = np.argsort(buckets, kind="stable")
+    found, starts = np.unique(buckets[order], return_index=True)
+    return pd.DataFrame({"bucket": found.astype(np.int32)} | {
+        name: [packed(part) for part in np.split(values[order], starts[1:])] if len(found) else []
+        for name, values in columns.items()})
 
 
 def take(values: np.ndarray, places: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
@@ -167,7 +214,7 @@ def preceding(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number below ``TEXT`` for each pair of words.
+    """One number from zero for each pair of words.
 
     A word is its place in the list of frequent words or, if it isn't listed,
     its hash.  Pairs of listed words have numbers of their own, all others are
@@ -178,7 +225,7 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
-    hashed = mixed.view(np.int64) & (TEXT - 1) | 1 << 2 * WORD_BITS
+    hashed = mixed.view(np.int64) & ((1 << 62) - 1) | 1 << 2 * WORD_BITS
     return np.where((first >= 0) & (second >= 0), first << WORD_BITS | second, hashed)
 
 
@@ -201,7 +248,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     end.  Rows of equal key are scored together as one text.
     """
     spark = docs.sparkSession
-    read = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    read = docs.select(F.col(key).cast("string").alias("doc"), F.col(text).alias("text"))
     learnt = docs.where(training).select(F.col(text).alias("text"))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,22 +260,58 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     total, distinct, *seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
                                        *(F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2))).first()
     word_discount = Discounts.estimate(seen)
-    common, lowest = most_frequent(words, FREQUENT_WORDS)
-    listed = spark.sparkContext.broadcast(common)
+    lowest = lowest_listed(words.groupBy("n").agg(F.count("*").alias("entries")), FREQUENT_WORDS)
+    common = listing(words.where(F.col("n") >= lowest).select("key", "n"))
+    # Tasks read the lists from the broadcast; the driver keeps no copy of its own.
+    listed, backoff = spark.sparkContext.broadcast(common), np.zeros(len(common.keys))
+    del common
+    size_of_texts = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = min(1 + size_of_texts // BUCKET_BYTES, 1 << 16)
+
+    def bucket_of(keys: np.ndarray) -> np.ndarray:
+        """The pairs that a listed word opens share a bucket, unless they are very many."""
+        first = keys >> WORD_BITS
+        opened = np.where((first >= 0) & (first < 1 << WORD_BITS), first, -1)
+        shared = np.where(take(listed.value.values, opened, SPREAD) < SPREAD, first, keys)
+        mixed = shared.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             hashes, numbers, ends = tokens(batch["text"])
             found, n = np.unique(preceding(numbers, ends) * len(hashes) + numbers, return_counts=True)
             named = listed.value.names(hashes)
-            yield pd.DataFrame({"first": named[found // len(hashes)], "second": named[found % len(hashes)], "n": n})
+            first, second = named[found // len(hashes)], named[found % len(hashes)]
+            yield by_bucket(bucket_of(pair_keys(first, second)), first=first, second=second, n=n)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """All pairs of a bucket with their counts, sorted by key."""
+        first, second, n = (unpacked(rows[c]) for c in ("first", "second", "n"))
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        one = order[starts]
+        return pd.DataFrame({"first": [packed(first[one])], "second": [packed(second[one])],
+                             "n": [packed(np.add.reduceat(n[order], starts))]})
+
+    pairs = stored(learnt.mapInPandas(count_pairs, "bucket int, first binary, second binary, n binary").groupBy("bucket")
+                   .applyInPandas(add_up, "first binary, second binary, n binary"), "pairs")
+
+    def unpacked_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row in zip(batch["first"], batch["second"], batch["n"]):
+                yield tuple(unpacked([column]) for column in row)
+
+    def pair_levels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in batch["n"]:
+                found, entries = np.unique(unpacked([part]), return_counts=True)
+                yield pd.DataFrame({"n": found, "entries": entries})
 
-    seen_pairs = Observation("pairs")
-    pairs = stored(learnt.mapInPandas(count_pairs, "first long, second long, n long").groupBy("first", "second")
-                   .agg(F.sum("n").alias("n"))
-                   .observe(seen_pairs, *(F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2))),
-                   "pairs")
-    pair_discount = Discounts.estimate([seen_pairs.get[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
+    by_count = stored(pairs.select("n").mapInPandas(pair_levels, "n long, entries long").groupBy("n")
+                      .agg(F.sum("entries").alias("entries")), "levels")
+    levels = {r["n"]: r["entries"] for r in by_count.where(F.col("n") <= DISCOUNTED + 1).collect()}
+    pair_discount = Discounts.estimate([levels.get(r, 0) for r in range(1, DISCOUNTED + 2)])
 
     # What discounting takes from all words is the probability of an unknown one.
     size = max(1, total)
@@ -239,22 +322,39 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def word_scores(counts: np.ndarray) -> np.ndarray:
         return np.log10(word_discount(counts) / size)
 
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(first: np.ndarray, second: np.ndarray, n: np.ndarray, second_n: np.ndarray | float = 0) -> pd.DataFrame:
+        """What the pairs after each word take of its probability, and what their second words have by themselves."""
+        counts = take(listed.value.values, second, second_n)
+        return pd.DataFrame({"first": first, "n": n, "pairs": pair_discount(n),
+                             "words": 10 ** word_scores(counts)}).groupby("first", as_index=False).sum()
+
+    def listed_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first, second, n in unpacked_pairs(batches):
+            known = second >= 0
+            yield parts(first[known], second[known], n[known])
+
+    def unlisted_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = take(listed.value.values, batch["second"].to_numpy(), batch["second_n"].to_numpy(float))
-            yield pd.DataFrame({"first": batch["first"], "n": batch["n"], "pairs": pair_discount(batch["n"].to_numpy()),
-                                "words": 10 ** word_scores(counts)}).groupby("first", as_index=False).sum()
+            yield parts(*(batch[c].to_numpy() for c in ("first", "second", "n", "second_n")))
+
+    def unlisted_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first, second, n in unpacked_pairs(batches):
+            open_pairs = (first < 0) | (second < 0)
+            yield pd.DataFrame({"first": first[open_pairs], "second": second[open_pairs], "n": n[open_pairs]})
 
     # Every token is followed by one, so the pairs that a word opens are as many as the word itself.
     rare = words.where(F.col("n") < lowest).select(F.col("key").alias("second"), F.col("n").alias("second_n"))
-    openers = stored(with_unlisted(pairs, "second", rare)
-                     .mapInPandas(parts, "first long, n long, pairs double, words double").groupBy("first")
+    rarer = stored(pairs.mapInPandas(unlisted_pairs, "first long, second long, n long"), "rarer")
+    columns = "first long, n long, pairs double, words double"
+    openers = stored(pairs.mapInPandas(listed_parts, columns)
+                     .unionByName(rarer.where(F.col("second") < 0).join(rare, "second").mapInPandas(unlisted_parts, columns))
+                     .groupBy("first")
                      .agg(F.sum("n").alias("first_n"),
                           F.log10((1 - F.sum("pairs") / F.sum("n")) / (1 - F.sum("words"))).alias("backoff")), "openers")
-    left = openers.where(F.col("first") >= 0).select("first", "backoff").toArrow()
-    backoff = np.zeros(len(common.keys))
-    backoff[left["first"].to_numpy()] = left["backoff"].to_numpy()
+    for part in openers.where(F.col("first") >= 0).select("first", "backoff").toArrow().to_batches():
+        backoff[part["first"].to_numpy()] = part["backoff"].to_numpy(zero_copy_only=False)
     weights = spark.sparkContext.broadcast(backoff)
+    del backoff
 
     def pair_gains(first: np.ndarray, second: np.ndarray, n: np.ndarray, first_n: np.ndarray | float = 0,
                    first_backoff: np.ndarray | float = 0, second_n: np.ndarray | float = 0) -> np.ndarray:
@@ -263,16 +363,20 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return (np.log10(pair_discount(n) / take(counts, first, first_n)) - take(weights.value, first, first_backoff)
                 - word_scores(take(counts, second, second_n)))
 
-    both_listed = (F.col("first") >= 0) & (F.col("second") >= 0)
-    top_pairs, lowest_pair = most_frequent(pairs.where(both_listed).select(
-        F.shiftleft("first", WORD_BITS).bitwiseOR(F.col("second")).alias("key"), "n"), FREQUENT_PAIRS)
-    frequent = spark.sparkContext.broadcast(Lookup(top_pairs.keys, pair_gains(
-        top_pairs.keys >> WORD_BITS, top_pairs.keys & ((1 << WORD_BITS) - 1), top_pairs.values)))
+    lowest_pair = lowest_listed(by_count, FREQUENT_PAIRS)
+
+    def frequent_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first, second, n in unpacked_pairs(batches):
+            top = (first >= 0) & (second >= 0) & (n >= lowest_pair)
+            first, second, n = first[top], second[top], n[top]
+            yield pd.DataFrame({"key": pair_keys(first, second), "gain": pair_gains(first, second, n)})
+
+    frequent = spark.sparkContext.broadcast(listing(pairs.mapInPandas(frequent_pairs, "key long, gain double")))
 
     def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row of sums for each text, and one for each word or pair that is still to be looked up."""
+        """For each slice, a row with the sums of its texts, and one for each bucket where words or pairs are still to be looked up."""
         known_words, known_pairs = listed.value, frequent.value
-        for batch in slices(batches):
+        for number, batch in enumerate(slices(batches)):
             hashes, numbers, ends = tokens(batch["text"])
             begins = np.r_[0, ends[:-1]]
             text_of = np.repeat(np.arange(len(ends)), ends - begins)
@@ -288,45 +392,81 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             at = known_pairs.find(keys)
             score += take(known_pairs.values, at, 0)
             open_pairs = np.flatnonzero(at < 0)
-            spread = pd.util.hash_pandas_object(batch["doc"], index=False).to_numpy().view(np.int64)
-            sums = pd.DataFrame({"key": spread & (TEXT - 1) | TEXT, "text": np.arange(len(ends)),
-                                 "n": ends - begins, "known": np.add.reduceat((place >= 0).astype(np.int64), begins),
-                                 "base": np.add.reduceat(base, begins), "score": np.add.reduceat(score, begins)})
             rare = np.flatnonzero(place < 0)
-            wanted = pd.DataFrame({"key": np.r_[hashes[numbers[rare]], keys[open_pairs]],
-                                   "text": text_of[np.r_[rare, open_pairs]], "n": 0, "known": 0, "base": 0.0, "score": 0.0})
-            result = pd.concat([sums, wanted], ignore_index=True)
-            result["doc"] = batch["doc"].to_numpy()[result.pop("text").to_numpy()]
-            yield result[["doc", "key", "n", "known", "base", "score"]]
-
-    doc_type = read.schema["doc"].dataType.simpleString()
-    found = read.mapInPandas(evaluate, f"doc {doc_type}, key long, n long, known long, base double, score double")
+            wanted = np.r_[hashes[numbers[rare]], keys[open_pairs]]
+            task = TaskContext.get().partitionId()
+            sums = by_bucket(np.full(len(ends), (task + number) % buckets), text=np.arange(len(ends)), n=ends - begins,
+                             known=np.add.reduceat((place >= 0).astype(np.int64), begins),
+                             base=np.add.reduceat(base, begins), score=np.add.reduceat(score, begins))
+            sums["docs"] = [batch["doc"].tolist()]
+            rows = pd.concat([sums, by_bucket(bucket_of(wanted), text=text_of[np.r_[rare, open_pairs]], key=wanted)])
+            rows["slice"] = task << 32 | number
+            yield rows[["slice", "bucket", "docs", "text", "key", "n", "known", "base", "score"]].replace({np.nan: None})
+
+    found = read.mapInPandas(evaluate, "slice long, bucket int, docs array<string>, text binary, key binary, "
+                                       "n binary, known binary, base binary, score binary")
 
     def priced_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"at": batch["first"], "gain": word_scores(batch["first_n"].to_numpy()) + batch["backoff"],
-                                "count": batch["first_n"]})
+            keys, n = batch["first"].to_numpy(), batch["first_n"].to_numpy()
+            yield by_bucket(bucket_of(keys), at=keys, gain=word_scores(n) + batch["backoff"].to_numpy(), count=n)
 
     def priced_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             first, second, n = (batch[c].to_numpy() for c in ("first", "second", "n"))
             unlisted = (batch[c].to_numpy(float) for c in ("first_n", "backoff", "second_n"))
-            yield pd.DataFrame({"at": pair_keys(first, second), "gain": pair_gains(first, second, n, *unlisted), "count": n})
-
-    columns = "at long, gain double, count long"
-    rarer = with_unlisted(with_unlisted(pairs.where(~both_listed | (F.col("n") < lowest_pair)), "second", rare), "first", openers)
+            keys = pair_keys(first, second)
+            yield by_bucket(bucket_of(keys), at=keys, gain=pair_gains(first, second, n, *unlisted), count=n)
+
+    def listed_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Pairs of listed words have their gains worked out where they are found, as counts take less space."""
+        for first, second, n in unpacked_pairs(batches):
+            left = (first >= 0) & (second >= 0) & (n < lowest_pair)
+            keys = pair_keys(first[left], second[left])
+            yield by_bucket(bucket_of(keys), at=keys, gain=np.zeros(len(keys)), count=n[left])
+
+    columns = "bucket int, at binary, gain binary, count binary"
+    unlisted = with_unlisted(with_unlisted(rarer, "second", rare), "first", openers)
     table = (openers.where(F.col("first") < 0).mapInPandas(priced_words, columns)
-             .unionByName(rarer.mapInPandas(priced_pairs, columns)))
-    # One join serves all rows, so every text is evaluated once; the sums of texts match nothing in the table.
-    is_word = F.col("key") < 0
-    settled = found.join(table, F.col("key") == F.col("at"), "left").select(
-        "doc", "n", F.when(is_word & F.col("gain").isNotNull(), 1).otherwise(F.col("known")).alias("known"),
-        F.when(is_word, F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(F.col("base")).alias("base"),
-        (F.col("score") + F.coalesce("gain", F.when(is_word, float(unknown)).otherwise(0.0))).alias("score"))
+             .unionByName(unlisted.mapInPandas(priced_pairs, columns)).unionByName(pairs.mapInPandas(listed_pairs, columns)))
+
+    def look_up(wanted: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        """For each slice, what the words and pairs of one bucket add to its texts; the sums of texts pass unchanged."""
+        at, gains, counts = unpacked(known["at"]), unpacked(known["gain"], float), unpacked(known["count"])
+        order = np.argsort(at)
+        at, gains, counts = at[order], gains[order], counts[order]
+        sums, open_rows = wanted[wanted["docs"].notna()], wanted[wanted["docs"].isna()]
+        keys = unpacked(open_rows["key"])
+        text = np.repeat(np.arange(len(open_rows)), packed_sizes(open_rows["key"])) << 32 | unpacked(open_rows["text"])
+        places, is_word = Lookup(at, counts).find(keys), keys < 0
+        count, score = take(counts, places, 0), take(gains, places, np.where(is_word, unknown, 0))
+        priced = np.flatnonzero((places >= 0) & ~is_word & (keys < 1 << 2 * WORD_BITS))
+        score[priced] = pair_gains(keys[priced] >> WORD_BITS, keys[priced] & ((1 << WORD_BITS) - 1), count[priced])
+
+        matter = np.flatnonzero(is_word | (places >= 0))
+        matter = matter[np.argsort(text[matter], kind="stable")]
+        starts = np.flatnonzero(np.diff(text[matter], prepend=-1))
+        known_word, base = is_word & (places >= 0), np.where(is_word, np.log10(count + SMOOTHING), 0)
+        texts = text[matter[starts]]
+        added = by_bucket(texts >> 32, text=texts & ((1 << 32) - 1), n=np.zeros(len(texts), np.int64),
+                          **{name: np.add.reduceat(values[matter], starts) for name, values in
+                             (("known", known_word.astype(np.int64)), ("base", base), ("score", score))})
+        added["slice"], added["docs"] = open_rows["slice"].to_numpy()[added["bucket"]], None
+        return pd.concat([sums, added])[["slice", "docs", "text", "n", "known", "base", "score"]]
+
+    def add_slice(rows: pd.DataFrame) -> pd.DataFrame:
+        text = unpacked(rows["text"])
+        sums = {c: np.bincount(text, unpacked(rows[c], kind)) for c, kind in
+                (("n", np.int64), ("known", np.int64), ("base", float), ("score", float))}
+        return pd.DataFrame({"doc": rows["docs"].dropna().iloc[0], **sums}).astype({"n": np.int64, "known": np.int64})
+
+    settled = (found.groupBy("bucket").cogroup(table.groupBy("bucket"))
+               .applyInPandas(look_up, "slice long, docs array<string>, text binary, n binary, known binary, base binary, score binary")
+               .groupBy("slice").applyInPandas(add_slice, "doc string, n long, known long, base double, score double"))
     shift = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return (settled.groupBy("doc").agg(F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
                                        F.sum("base").alias("base"), F.sum("score").alias("score"))
-            .select(F.col("doc").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+            .select(F.col("doc").cast(docs.schema[key].dataType).alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * shift).alias("base_score"), "score"))
 
 

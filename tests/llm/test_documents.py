@@ -155,6 +155,26 @@ def test_katz_scores_do_not_depend_on_the_frequent_lists(docs, texts, monkeypatc
     assert scores == pytest.approx(expected, rel=1e-9)
 
 
+def test_katz_look_ups_take_little_disk(spark, monkeypatch):
+    """Shuffling the pairs of random made-up words takes about as much disk as the texts, not several times as much."""
+    monkeypatch.setattr(katz, "FREQUENT_PAIRS", 1000)
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(20_000)]
+    rows = [(i, " ".join(rng.choices(words, k=500))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).localCheckpoint()
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        found = files.getAllFiles()
+        return {found.apply(i).getName(): found.apply(i).length() for i in range(found.size())}
+
+    before = shuffled()
+    scored = katz.score_texts(docs, F.col("doc_id") % 10 != 0)
+    assert len(scored.collect()) == len(rows)
+    written = sum(size for name, size in shuffled().items() if name not in before)
+    assert written < 1.2 * sum(len(text) for _, text in rows)
+
+
 def test_katz_probabilities_sum_to_one(spark):
     """After any word, all known words, the end and one unknown word share a probability of one."""
     rng = random.Random(3)
