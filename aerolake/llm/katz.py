@@ -18,16 +18,18 @@ space of a row for each.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.tables import stored
+from aerolake.llm.tables import in_batches_of, stored
+from aerolake.session import checkpoint_root
 from aerolake.sources.tables import read_table
 
 DISCOUNTED = 5
@@ -35,6 +37,10 @@ WORD_BITS = 22
 FREQUENT_WORDS = 1 << WORD_BITS
 FREQUENT_PAIRS = 1 << 20
 CHARACTERS = 1 << 20
+# What Spark hands to Python at once; a longer text comes alone.
+BATCH_BYTES = 1 << 23
+# Packed words and pairs that a task looks up at once.
+LOOKED_UP_BYTES = 1 << 20
 CEILING = 1 << 20
 # Text bytes for each bucket of pairs, and the count from which a word's pairs are spread over all buckets.
 BUCKET_BYTES = 1 << 23
@@ -246,8 +252,25 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     ``base_score`` (log10 probability by smoothed single words) and ``score``
     (log10 probability by the model).  Null and empty texts consist of their
     end.  Rows of equal key are scored together as one text.
+
+    The scores are worked out at once and kept in the checkpoint folder, so
+    that executors need not hold the model's lists any longer.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
+    with in_batches_of(spark, BATCH_BYTES), ExitStack() as lists:
+        return katz_scores(docs, training, key, text, lists).checkpoint()
+
+
+def katz_scores(docs: DataFrame, training: Column, key: str, text: str, lists: ExitStack) -> DataFrame:
+    """The scores of ``score_texts``, which can be read until ``lists`` is closed."""
+    spark = docs.sparkSession
+
+    def sent(value: Lookup | np.ndarray) -> Broadcast:
+        broadcast = spark.sparkContext.broadcast(value)
+        lists.callback(broadcast.destroy)
+        return broadcast
+
     read = docs.select(F.col(key).cast("string").alias("doc"), F.col(text).alias("text"))
     learnt = docs.where(training).select(F.col(text).alias("text"))
 
@@ -262,8 +285,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     word_discount = Discounts.estimate(seen)
     lowest = lowest_listed(words.groupBy("n").agg(F.count("*").alias("entries")), FREQUENT_WORDS)
     common = listing(words.where(F.col("n") >= lowest).select("key", "n"))
-    # Tasks read the lists from the broadcast; the driver keeps no copy of its own.
-    listed, backoff = spark.sparkContext.broadcast(common), np.zeros(len(common.keys))
+    # Tasks read the lists from the broadcasts; the driver keeps no copy of its own.
+    word_keys, backoff = sent(common.keys), np.zeros(len(common.keys))
+    word_counts = sent(common.values.astype(np.min_scalar_type(common.values.max(initial=0))))
     del common
     size_of_texts = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = min(1 + size_of_texts // BUCKET_BYTES, 1 << 16)
@@ -272,7 +296,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         """The pairs that a listed word opens share a bucket, unless they are very many."""
         first = keys >> WORD_BITS
         opened = np.where((first >= 0) & (first < 1 << WORD_BITS), first, -1)
-        shared = np.where(take(listed.value.values, opened, SPREAD) < SPREAD, first, keys)
+        shared = np.where(take(word_counts.value, opened, SPREAD) < SPREAD, first, keys)
         mixed = shared.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
 
@@ -280,7 +304,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         for batch in slices(batches):
             hashes, numbers, ends = tokens(batch["text"])
             found, n = np.unique(preceding(numbers, ends) * len(hashes) + numbers, return_counts=True)
-            named = listed.value.names(hashes)
+            named = Lookup(word_keys.value, word_counts.value).names(hashes)
             first, second = named[found // len(hashes)], named[found % len(hashes)]
             yield by_bucket(bucket_of(pair_keys(first, second)), first=first, second=second, n=n)
 
@@ -324,7 +348,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def parts(first: np.ndarray, second: np.ndarray, n: np.ndarray, second_n: np.ndarray | float = 0) -> pd.DataFrame:
         """What the pairs after each word take of its probability, and what their second words have by themselves."""
-        counts = take(listed.value.values, second, second_n)
+        counts = take(word_counts.value, second, second_n)
         return pd.DataFrame({"first": first, "n": n, "pairs": pair_discount(n),
                              "words": 10 ** word_scores(counts)}).groupby("first", as_index=False).sum()
 
@@ -353,13 +377,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                           F.log10((1 - F.sum("pairs") / F.sum("n")) / (1 - F.sum("words"))).alias("backoff")), "openers")
     for part in openers.where(F.col("first") >= 0).select("first", "backoff").toArrow().to_batches():
         backoff[part["first"].to_numpy()] = part["backoff"].to_numpy(zero_copy_only=False)
-    weights = spark.sparkContext.broadcast(backoff)
+    weights = sent(backoff)
     del backoff
 
     def pair_gains(first: np.ndarray, second: np.ndarray, n: np.ndarray, first_n: np.ndarray | float = 0,
                    first_backoff: np.ndarray | float = 0, second_n: np.ndarray | float = 0) -> np.ndarray:
         """How much more than backoff a seen pair scores; the last three are for words that aren't listed."""
-        counts = listed.value.values
+        counts = word_counts.value
         return (np.log10(pair_discount(n) / take(counts, first, first_n)) - take(weights.value, first, first_backoff)
                 - word_scores(take(counts, second, second_n)))
 
@@ -371,11 +395,11 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             first, second, n = first[top], second[top], n[top]
             yield pd.DataFrame({"key": pair_keys(first, second), "gain": pair_gains(first, second, n)})
 
-    frequent = spark.sparkContext.broadcast(listing(pairs.mapInPandas(frequent_pairs, "key long, gain double")))
+    frequent = sent(listing(pairs.mapInPandas(frequent_pairs, "key long, gain double")))
 
     def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """For each slice, a row with the sums of its texts, and one for each bucket where words or pairs are still to be looked up."""
-        known_words, known_pairs = listed.value, frequent.value
+        known_words, known_pairs = Lookup(word_keys.value, word_counts.value), frequent.value
         for number, batch in enumerate(slices(batches)):
             hashes, numbers, ends = tokens(batch["text"])
             begins = np.r_[0, ends[:-1]]
@@ -435,11 +459,16 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         at, gains, counts = unpacked(known["at"]), unpacked(known["gain"], float), unpacked(known["count"])
         order = np.argsort(at)
         at, gains, counts = at[order], gains[order], counts[order]
-        sums, open_rows = wanted[wanted["docs"].notna()], wanted[wanted["docs"].isna()]
-        keys = unpacked(open_rows["key"])
-        text = np.repeat(np.arange(len(open_rows)), packed_sizes(open_rows["key"])) << 32 | unpacked(open_rows["text"])
-        places, is_word = Lookup(at, counts).find(keys), keys < 0
-        count, score = take(counts, places, 0), take(gains, places, np.where(is_word, unknown, 0))
+        settled_rows, open_rows = [wanted[wanted["docs"].notna()]], wanted[wanted["docs"].isna()]
+        for _, rows in open_rows.groupby(open_rows["key"].map(len).cumsum() // LOOKED_UP_BYTES):
+            settled_rows.append(look_up_rows(rows, Lookup(at, counts), gains))
+        return pd.concat(settled_rows)[["slice", "docs", "text", "n", "known", "base", "score"]]
+
+    def look_up_rows(rows: pd.DataFrame, known: Lookup, gains: np.ndarray) -> pd.DataFrame:
+        keys = unpacked(rows["key"])
+        text = np.repeat(np.arange(len(rows)), packed_sizes(rows["key"])) << 32 | unpacked(rows["text"])
+        places, is_word = known.find(keys), keys < 0
+        count, score = take(known.values, places, 0), take(gains, places, np.where(is_word, unknown, 0))
         priced = np.flatnonzero((places >= 0) & ~is_word & (keys < 1 << 2 * WORD_BITS))
         score[priced] = pair_gains(keys[priced] >> WORD_BITS, keys[priced] & ((1 << WORD_BITS) - 1), count[priced])
 
@@ -451,8 +480,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         added = by_bucket(texts >> 32, text=texts & ((1 << 32) - 1), n=np.zeros(len(texts), np.int64),
                           **{name: np.add.reduceat(values[matter], starts) for name, values in
                              (("known", known_word.astype(np.int64)), ("base", base), ("score", score))})
-        added["slice"], added["docs"] = open_rows["slice"].to_numpy()[added["bucket"]], None
-        return pd.concat([sums, added])[["slice", "docs", "text", "n", "known", "base", "score"]]
+        added["slice"], added["docs"] = rows["slice"].to_numpy()[added["bucket"]], None
+        return added
 
     def add_slice(rows: pd.DataFrame) -> pd.DataFrame:
         text = unpacked(rows["text"])

@@ -175,6 +175,21 @@ def test_katz_look_ups_take_little_disk(spark, monkeypatch):
     assert written < 1.2 * sum(len(text) for _, text in rows)
 
 
+def test_katz_tasks_get_few_texts_at_once(spark, monkeypatch):
+    """However long the texts are, a task never holds more than a few megabytes of them."""
+    split = katz.slices
+
+    def small(batches):
+        for batch in batches:
+            assert batch["text"].map(len).sum() < 10_000_000
+            yield from split(iter([batch]))
+
+    monkeypatch.setattr(katz, "slices", small)
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('w', id % 7, ' '), 5000)").alias("text"))
+    scored = katz.score_texts(docs, F.col("doc_id") % 10 != 0)
+    assert {r["n_tokens"] for r in scored.collect()} == {5001} and scored.count() == 2000
+
+
 def test_katz_probabilities_sum_to_one(spark):
     """After any word, all known words, the end and one unknown word share a probability of one."""
     rng = random.Random(3)
