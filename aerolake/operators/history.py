@@ -103,21 +103,28 @@ def with_actuals(readings: DataFrame) -> DataFrame:
     """Add ``actual``, what the sensor measured in the reading's hour; readings of hours without any go.
 
     ``readings`` are ``distinct_period_readings``.  ``actual`` is the mean of
-    the distinct history values for the sensor, metric and start time.
+    the distinct history values for the sensor, metric and start time.  Of
+    these values only the least stays as a row, so an hour is passed on once
+    however many values were reported for it.
     """
-    measured = F.when(F.col("section") == "history", F.col("value").cast("double"))
-    return readings.withColumn("actual", F.avg(measured).over(Window.partitionBy(*IDENTITY))).where(F.col("actual").isNotNull())
+    hour, measured = Window.partitionBy(*IDENTITY), F.when(F.col("section") == "history", F.col("value"))
+    known = readings.withColumns({"actual": F.avg(measured.cast("double")).over(hour), "least": F.min(measured).over(hour)})
+    return known.where(F.col("actual").isNotNull() & ((F.col("section") == "forecast") | (F.col("value") == F.col("least")))).drop("least")
 
 
-def forecast_vs_actual(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def forecast_vs_actual(readings: DataFrame, measured: bool = False) -> DataFrame:
     """Issued forecasts scored against the later reported value of the same hour.
 
     ``readings`` are those of ``with_actuals``; each distinct forecast is one row.
+    With ``measured``, each measured hour is one more row, which has no
+    ``issued_time``, ``forecast``, ``lead_hours`` and ``error``.
     """
+    issued = (F.col("section") == "forecast") & F.col("issued_time").isNotNull()
+    forecast = F.when(F.col("section") == "forecast", F.col("value"))
     lead = (F.unix_seconds("from_time") - F.unix_seconds("issued_time")) / F.lit(3600.0)
-    return readings.where((F.col("section") == "forecast") & F.col("issued_time").isNotNull()).select(
-        "sensor_id", "issued_time", "from_time", "metric", F.col("value").alias("forecast"), "actual",
-        lead.alias("lead_hours"), (F.col("value").cast("double") - F.col("actual")).alias("error"), *keep,
+    return readings.where(issued | (F.col("section") == "history") if measured else issued).select(
+        "sensor_id", "issued_time", "from_time", "metric", forecast.alias("forecast"), "actual",
+        lead.alias("lead_hours"), (forecast.cast("double") - F.col("actual")).alias("error"),
     )
 
 
@@ -128,14 +135,13 @@ def forecast_skill(readings: DataFrame) -> DataFrame:
     value for the hour before their issue don't count.  ``skill`` is positive
     where forecasts beat persistence, and null where persistence was exact.
     """
-    issued, measured = F.date_trunc("hour", "issued_time"), F.col("section") == "history"
-    # Forecasts meet the hour measured last before their issue in one window.
-    meeting = F.when(measured, F.col("from_time") + F.expr("INTERVAL 1 HOUR")).otherwise(issued)
-    baseline = F.max(F.when(measured, F.col("actual"))).over(Window.partitionBy("sensor_id", "metric", "issued_hour"))
-    rows = readings.withColumn("issued_hour", meeting).where(F.col("issued_hour").isNotNull()).withColumn("baseline", baseline)
-    known = rows.where(F.col("baseline").isNotNull())
-    scored = forecast_vs_actual(known, ["baseline"])
-    grouped = scored.groupBy("metric", F.floor("lead_hours").cast("int").alias("lead_hour")).agg(
+    # Forecasts meet the hour measured last before their issue in one window; only what is averaged goes there.
+    meeting = F.coalesce(F.date_trunc("hour", "issued_time"), F.col("from_time") + F.expr("INTERVAL 1 HOUR"))
+    rows = forecast_vs_actual(readings, measured=True).select(
+        "sensor_id", "metric", meeting.alias("issued_hour"), F.floor("lead_hours").alias("lead_hour"), "error", "actual")
+    persisted = F.max(F.when(F.col("lead_hour").isNull(), F.col("actual"))).over(Window.partitionBy("sensor_id", "metric", "issued_hour"))
+    known = rows.withColumn("baseline", persisted).where(F.col("lead_hour").isNotNull() & F.col("baseline").isNotNull())
+    grouped = known.groupBy("metric", F.col("lead_hour").cast("int").alias("lead_hour")).agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"),
         F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"))
     return grouped.withColumn("skill", F.when(F.col("baseline_mae") != 0, 1 - F.col("mae") / F.col("baseline_mae")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from aerolake.operators import history, readings
 from aerolake.plans import documents, legacy, polling, quality, reports, stats
 from tests.conftest import data_dir
 from tests.messages import messages_df, one_value
@@ -42,14 +43,26 @@ def test_documents_are_parsed_once_and_readings_stay_in_place(spark, scratch, ca
     assert planned(job(spark, scratch), capsys) == (1, shuffles)
 
 
+def period(hour, value):
+    """An hour with one value and one null element (invented for the tests)."""
+    return {"fromDateTime": f"2021-05-22T{hour}:00:00Z", "tillDateTime": None, "values": [{"name": "PM25", "value": value}, None]}
+
+
 def test_forecasts_meet_the_distinct_values_measured_for_their_hour(spark, scratch):
     """Two messages report an hour differently, and one of them comes twice (all invented for the test)."""
-    def period(hour, value):
-        return {"fromDateTime": f"2021-05-22T{hour}:00:00Z", "tillDateTime": None, "values": [{"name": "PM25", "value": value}, None]}
-
     issue = one_value(till="2021-05-22T10:30:00Z") | {"forecast": [period(11, 9.0), period(12, 1.0)], "history": [period("09", 5.0)]}
     later = [one_value() | {"history": [period(11, v)]} for v in (6.0, 8.0, 8.0)]
     messages_df(spark, [("1", issue), *(("1", d) for d in later), ("2", later[0])]).write.parquet(f"{scratch}/sensor_messages.parquet")
     scored = documents.forecast_vs_actual(spark, scratch).select("sensor_id", "forecast", "actual", "lead_hours", "error").collect()
     assert [tuple(r) for r in scored] == [(1, 9.0, 7.0, 0.5, 2.0)]
     assert [tuple(r) for r in documents.forecast_skill(spark, scratch).collect()] == [("PM25", 0, 1, 2.0, 2.0, 2.0, 0.0)]
+
+
+def test_a_measured_hour_is_passed_on_once(spark):
+    """Messages report an hour differently or twice; some forecasts have no issue time, sensor or measured hour (all invented for the test)."""
+    issued = one_value() | {"forecast": [period(13, 9.0), period(14, 1.0)]}
+    measured = [one_value() | {"history": [period(13, v)]} for v in (6.0, 8.0, 8.0, "none")]
+    rows = messages_df(spark, [("1", issued), ("1", issued), ("1", {"forecast": [period(13, 2.0)]}), (None, issued), *(("1", d) for d in measured)])
+    known = history.with_actuals(readings.distinct_period_readings(rows))
+    assert sorted(tuple(r) for r in known.select("section", "value", "actual").collect()) == [("forecast", 9.0, 7.0), ("history", 6.0, 7.0)]
+    assert history.forecast_skill(known).count() == 0
