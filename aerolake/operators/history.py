@@ -103,26 +103,28 @@ def with_actuals(readings: DataFrame) -> DataFrame:
     """Add ``actual``, what the sensor measured in the reading's hour; readings of hours without any go.
 
     ``readings`` are ``distinct_period_readings``.  ``actual`` is the mean of
-    the distinct history values for the sensor, metric and start time.  Of
-    these values only the least stays as a row, so an hour is passed on once
-    however many values were reported for it.
+    the distinct history values for the sensor, metric and start time, and
+    ``least`` the least of them.
     """
     hour, measured = Window.partitionBy(*IDENTITY), F.when(F.col("section") == "history", F.col("value"))
-    known = readings.withColumns({"actual": F.avg(measured.cast("double")).over(hour), "least": F.min(measured).over(hour)})
-    return known.where(F.col("actual").isNotNull() & ((F.col("section") == "forecast") | (F.col("value") == F.col("least")))).drop("least")
+    return readings.withColumns({"actual": F.avg(measured.cast("double")).over(hour), "least": F.min(measured).over(hour)}).where(
+        F.col("actual").isNotNull())
 
 
 def forecast_vs_actual(readings: DataFrame, measured: bool = False) -> DataFrame:
     """Issued forecasts scored against the later reported value of the same hour.
 
     ``readings`` are those of ``with_actuals``; each distinct forecast is one row.
-    With ``measured``, each measured hour is one more row, which has no
-    ``issued_time``, ``forecast``, ``lead_hours`` and ``error``.
+    With ``measured``, each measured hour is one more row, however many values
+    were reported for it.  It has no ``issued_time``, ``forecast``,
+    ``lead_hours`` and ``error``.
     """
-    issued = (F.col("section") == "forecast") & F.col("issued_time").isNotNull()
+    wanted = (F.col("section") == "forecast") & F.col("issued_time").isNotNull()
+    if measured:
+        wanted = wanted | (F.col("section") == "history") & (F.col("value") == F.col("least"))
     forecast = F.when(F.col("section") == "forecast", F.col("value"))
     lead = (F.unix_seconds("from_time") - F.unix_seconds("issued_time")) / F.lit(3600.0)
-    return readings.where(issued | (F.col("section") == "history") if measured else issued).select(
+    return readings.where(wanted).select(
         "sensor_id", "issued_time", "from_time", "metric", forecast.alias("forecast"), "actual",
         lead.alias("lead_hours"), (forecast.cast("double") - F.col("actual")).alias("error"),
     )

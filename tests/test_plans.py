@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from aerolake.operators import history, readings
@@ -43,6 +45,15 @@ def test_documents_are_parsed_once_and_readings_stay_in_place(spark, scratch, ca
     assert planned(job(spark, scratch), capsys) == (1, shuffles)
 
 
+@pytest.mark.parametrize("job", [documents.forecast_vs_actual, documents.forecast_readings], ids=lambda j: j.__name__)
+def test_periods_are_listed_without_a_copy_of_their_document(spark, scratch, capsys, job):
+    messages_df(spark, [("1", one_value())]).write.parquet(f"{scratch}/sensor_messages.parquet")
+    capsys.readouterr()
+    job(spark, scratch).explain()
+    beside = re.findall(r"\[([^\[\]]*)\], (?:true|false), \[p#", capsys.readouterr().out)
+    assert [re.sub(r"#\w+", "", columns) for columns in beside] == ["sensor_id, issued"]
+
+
 def period(hour, value):
     """An hour with one value and one null element (invented for the tests)."""
     return {"fromDateTime": f"2021-05-22T{hour}:00:00Z", "tillDateTime": None, "values": [{"name": "PM25", "value": value}, None]}
@@ -64,5 +75,6 @@ def test_a_measured_hour_is_passed_on_once(spark):
     measured = [one_value() | {"history": [period(13, v)]} for v in (6.0, 8.0, 8.0, "none")]
     rows = messages_df(spark, [("1", issued), ("1", issued), ("1", {"forecast": [period(13, 2.0)]}), (None, issued), *(("1", d) for d in measured)])
     known = history.with_actuals(readings.distinct_period_readings(rows))
-    assert sorted(tuple(r) for r in known.select("section", "value", "actual").collect()) == [("forecast", 9.0, 7.0), ("history", 6.0, 7.0)]
+    passed_on = history.forecast_vs_actual(known, measured=True).select("forecast", "actual").collect()
+    assert sorted(map(tuple, passed_on), key=str) == [(9.0, 7.0), (None, 7.0)]
     assert history.forecast_skill(known).count() == 0
