point_latest_air: the nearest sensor is found without lists of cells, and messages are read once

Symptom: point_latest_air spilled 1 MB to disk for 0.07 GB of input and took 771 JVM CPU seconds per GB.
Evidence: The spill and 27 task seconds fell in the search for the nearest sensor. For each of its five grid levels a task gathered all cells near its points into lists, and past a few points it sorted them all at once. The last values were also joined in from a second reading of all messages.
Fix: For one nearest sensor only the least distance counts, so a window over each point replaces the lists. Points are shuffled once and stay in order through all levels, so a task holds one point's cells at a time. The timeline of values and requests now carries the values, which saves the second reading and its join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 658 -> 375 s, shuffle 0.23 -> 0.12 GB, spill 2.64 -> 0.00 GB, read 1.34 -> 0.69 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 136 -> 91 MB; at 6 GB of input CPU 3140 -> 1078 s, shuffle 1.23 -> 0.62 GB, spill 32.83 -> 0.00 GB, read 8.07 -> 4.14 GB, longest task 154 -> 18 s, peak JVM execution memory of a task 235 -> 169 MB; with hot keys, at 1 GB of input CPU 795 -> 348 s, shuffle 0.23 -> 0.12 GB, spill 2.64 -> 0.00 GB, read 1.34 -> 0.69 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 136 -> 91 MB.

@@ -127,8 +127,17 @@ def nearest_k(points: DataFrame, installations: DataFrame, k: int = 1, id_col: s
                        'within', IF(sum.found + c.members >= {k}, c.high, CAST('Infinity' AS DOUBLE)))), sum -> sum.within)""")
     seen = located(points, id_col).withColumn("above", F.lit(0).cast("long"))
     kept = [id_col, "lat", "lon", *here]
+    # The nearest one alone needs no list of cells, only their least far end.  Broadcast joins leave a point's rows in
+    # their place and order, so one shuffle serves all levels and a task holds the cells of one point at a time.
+    streamed = k == 1 and fits
+    if streamed:
+        seen = seen.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), id_col)
     for cells in pyramid(cands):
         met = seen.join(F.broadcast(cells) if fits else cells, "above")
+        if streamed:
+            bounded = met.select(*kept, "cell", low.alias("low"), F.min(high).over(Window.partitionBy(id_col)).alias("within"))
+            seen = bounded.where(F.col("low") <= F.col("within") + _MARGIN).select(*kept, F.col("cell").alias("above"))
+            continue
         judged = met.groupBy(*kept).agg(F.collect_list(F.struct(high.alias("high"), "members", low.alias("low"), "cell")).alias("cells"))
         seen = (judged.withColumn("within", enough)
                 .select(*kept, F.explode(F.expr(f"filter(cells, c -> c.low <= within + {_MARGIN})")).alias("c"))

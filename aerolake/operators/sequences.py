@@ -65,7 +65,8 @@ def with_run_start(df: DataFrame, keys: Sequence[str], order: str, is_start: str
     start_value = F.when(F.col(is_start), F.col(order))
     w = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = chunked.withColumn("_in_chunk", F.max(start_value).over(w))
-    summary = inner.groupBy(*keys, _CHUNK).agg(F.max(start_value).alias("_chunk_start"))
+    # Aggregated from the window output, so both sides of the join read one shuffle and the rows are made once.
+    summary = inner.groupBy(*keys, _CHUNK).agg(F.max("_in_chunk").alias("_chunk_start"))
     ws = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, _CHUNK, F.max("_chunk_start").over(ws).alias("_carry"))
     joined = inner.join(summary, [*keys, _CHUNK], "left")

@@ -83,23 +83,17 @@ def latest_before(probes: DataFrame, series: DataFrame) -> DataFrame:
     Probes and series points are merged into one timeline per sensor; the
     last series point at or before each probe is found by a chunked scan
     (per day, with the previous days' last point carried in), so a hot
-    sensor's history is never one task's work.
+    sensor's history is never one task's work.  A series point's ``order``
+    holds its value, so what the scan finds is the answer.
     """
-    t = series.select(
-        "sensor_id", F.col("from_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("point_id"),
-        "from_time", "value",
-    )
-    p = probes.select(
-        "sensor_id", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "point_id",
-        F.lit(None).cast("timestamp").alias("from_time"), F.lit(None).cast("float").alias("value"),
-    )
-    timeline = t.unionByName(p).withColumn("order", F.struct("t", "kind", "point_id"))
-    timeline = timeline.withColumn("_is_point", F.col("kind") == 0)
-    marked = with_run_start(timeline, ["sensor_id"], "order", "_is_point", day_chunk(F.col("t")), "_last")
-    series_keyed = t.select("sensor_id", F.struct("t", "kind", "point_id").alias("_last"),
-                            F.col("from_time").alias("_ft"), F.col("value").alias("_v"))
-    found = marked.where(F.col("kind") == 1).join(series_keyed, ["sensor_id", "_last"], "left")
-    return found.select("point_id", "sensor_id", F.col("_ft").alias("from_time"), F.col("_v").alias("value"))
+    measured = series.select("sensor_id", F.struct(
+        F.col("from_time").alias("t"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("point_id"), "value").alias("order"))
+    asked = probes.select("sensor_id", F.struct(
+        F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "point_id", F.lit(None).cast("float").alias("value")).alias("order"))
+    timeline = measured.unionByName(asked).withColumn("is_measured", F.col("order.kind") == 0)
+    marked = with_run_start(timeline, ["sensor_id"], "order", "is_measured", day_chunk(F.col("order.t")), "last")
+    return marked.where(F.col("order.kind") == 1).select(
+        "order.point_id", "sensor_id", F.col("last.t").alias("from_time"), F.col("last.value").alias("value"))
 
 
 def grid_daily_pm25(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pyarrow.parquet as pq
@@ -44,6 +45,28 @@ def test_ties_go_to_lowest_id_and_antimeridian_is_short(spark):
     assert [r[2] for r in sorted(top, key=lambda r: r[1])] == [sid for _, sid in ranked[:3]]
 
 
+def test_the_nearest_one_is_found_without_lists_of_cells(spark, capsys):
+    # Positions invented for the test; point 1 is requested from two places.
+    pts, inst = frames(spark, [(7, 50.001, 20.0, True), (9, 10.0, 179.9, True)], [(1, 50.0, 20.0), (1, 10.0, 179.9), (2, 49.0, 20.0)])
+    found = G.nearest_sensor(pts, inst)
+    capsys.readouterr()
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert sorted(r[:2] for r in spark_rows(found)) == [(1, 9), (1, 9), (2, 7)]
+
+
+def test_latest_value_before_a_request(spark):
+    # Sensor 1 has values on two days, sensor 2 none; all invented for the test.
+    def at(day, hour):
+        return dt.datetime(2021, 5, day, hour)
+
+    series = spark.createDataFrame([(1, at(1, 9), 5.0), (1, at(1, 12), 3.0), (1, at(4, 9), 8.0)], "sensor_id long, from_time timestamp, value float")
+    asked = [(1, 1, at(1, 8)), (2, 1, at(1, 12)), (3, 1, at(3, 1)), (4, 1, at(4, 8)), (5, 1, at(4, 9)), (6, 2, at(4, 9))]
+    probes = spark.createDataFrame(asked, "point_id long, sensor_id long, requested_at timestamp")
+    assert sorted(spark_rows(geo_plan.latest_before(probes, series))) == [
+        (1, 1, None, None), (2, 1, at(1, 12), 3.0), (3, 1, at(1, 12), 3.0), (4, 1, at(1, 12), 3.0), (5, 1, at(4, 9), 8.0), (6, 2, None, None)]
+
+
 def test_neighbours_within_radius_include_shared_positions(spark):
     installations = [(1, 50.0, 20.0, True), (2, 50.0, 20.0, True), (3, 50.03, 20.0, True), (4, 51.0, 20.0, True)]
     _, inst = frames(spark, installations, [])

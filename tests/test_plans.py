@@ -7,7 +7,7 @@ import re
 import pytest
 
 from aerolake.operators import history, readings
-from aerolake.plans import documents, legacy, polling, quality, reports, stats
+from aerolake.plans import documents, geo, legacy, polling, quality, reports, stats
 from tests.conftest import data_dir
 from tests.messages import messages_df, one_value
 
@@ -45,6 +45,14 @@ def test_documents_are_parsed_once_and_readings_stay_in_place(spark, scratch, ca
     assert planned(job(spark, scratch), capsys) == (1, shuffles)
 
 
+def test_latest_air_reads_the_messages_once(spark, capsys):
+    found = geo.point_latest_air(spark, data_dir("sf0.001"))
+    found.collect()
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("from_json(") == 1
+
+
 @pytest.mark.parametrize("job", [documents.forecast_vs_actual, documents.forecast_readings], ids=lambda j: j.__name__)
 def test_periods_are_listed_without_a_copy_of_their_document(spark, scratch, capsys, job):
     messages_df(spark, [("1", one_value())]).write.parquet(f"{scratch}/sensor_messages.parquet")
